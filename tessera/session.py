@@ -43,7 +43,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     executor recomputes from the last checkpoint rather than from round one.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Persisting first lets the checkpoint write reuse the computed partitions
+    # instead of recomputing them in a second job.
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = df.checkpoint(eager=True)
+    df.unpersist(blocking=False)
+    return kept
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -60,35 +65,24 @@ def is_committed(spark: SparkSession, path: str) -> bool:
 
 
 class RoundKeeper:
-    """Holds the latest state of an iterative job and bounds its lineage.
+    """Holds the latest state of an iterative job and cuts its lineage every round.
 
-    Every round's state is persisted (memory, spilling to disk) so the next
-    round and the convergence test read it once; every ``checkpoint_every``
-    rounds it is written to the reliable checkpoint folder instead, which
-    cuts the plan and is what a lost executor recomputes from.
+    Each round's state is checkpointed into the reliable checkpoint folder:
+    plans stay one round deep, and a lost executor recomputes at most one
+    round.  (Persist-and-unpersist chains are avoided on purpose: dropping an
+    older cached plan makes Spark rebuild every cache derived from it.)
     """
 
-    def __init__(self, checkpoint_every: int = 8) -> None:
-        self.checkpoint_every = max(1, checkpoint_every)
+    def __init__(self) -> None:
         self.rounds = 0
-        self._held: DataFrame | None = None
 
     def keep(self, df: DataFrame) -> DataFrame:
-        """Persist or checkpoint ``df`` as the new state (call an action on it next)."""
+        """Materialise ``df`` as the new state."""
         self.rounds += 1
-        if self.rounds % self.checkpoint_every == 0:
-            kept = cut_lineage(df)
-        else:
-            kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-        return kept
+        return cut_lineage(df)
 
     def settle(self, kept: DataFrame) -> None:
-        """Release the previous state once ``kept`` has been materialised by an action."""
-        if self._held is not None and self._held is not kept:
-            self._held.unpersist(blocking=False)
-        self._held = kept
+        """Hook called once the round's result has been inspected."""
 
     def release(self) -> None:
-        if self._held is not None:
-            self._held.unpersist(blocking=False)
-            self._held = None
+        """Nothing is held in memory between rounds."""
