@@ -82,14 +82,15 @@ def matmul_vector(m: DataFrame, x: DataFrame) -> DataFrame:
 def gram_matrix(m: DataFrame, *, rows_per_salt: int = 2_000_000) -> DataFrame:
     """``M^T M``: ``G[a, b] = sum_i M[i, a] * M[i, b]``, columns ``(a, b, v)``.
 
-    Repeated coordinates are summed first (the product distributes over the
-    repeats), then only pairs with ``a <= b`` are formed and the upper
-    triangle is mirrored, which halves the rows that reach the final
-    aggregation.
+    Every ordered pair of stored rows sharing ``i`` contributes its product
+    (repeated rows pair separately; summing repeats first would turn
+    ``-inf + inf`` pairs into a signed infinity).  Only pairs with
+    ``a <= b`` are formed and the upper triangle is mirrored, which halves
+    the rows that reach the final aggregation.
     """
-    cells = sum_cells(m).where(F.col("v").isNotNull())
-    left = cells.select(F.col("i").alias("__i"), F.col("j").alias("a"), F.col("v").alias("__va"))
-    right = cells.select(F.col("i").alias("__i2"), F.col("j").alias("b"), F.col("v").alias("__vb"))
+    rows = m.select("i", "j", "v")
+    left = rows.select(F.col("i").alias("__i"), F.col("j").alias("a"), F.col("v").alias("__va"))
+    right = rows.select(F.col("i").alias("__i2"), F.col("j").alias("b"), F.col("v").alias("__vb"))
     pairs = (skew_safe_join(left, right, ["__i"], ["__i2"], rows_per_salt=rows_per_salt)
              .where(F.col("a") <= F.col("b"))
              .select("a", "b", (F.col("__va") * F.col("__vb")).alias("v")))

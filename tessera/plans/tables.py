@@ -379,3 +379,73 @@ def approx_distinct_keys_per_day(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_heavy_keys(spark: SparkSession, root: str) -> DataFrame:
     return R.approx_heavy_keys(_meas(spark, root))
+
+
+# -- file-to-file jobs over the landed lines ------------------------------------------------
+
+def _landed(spark: SparkSession, root: str, prefix: str) -> DataFrame:
+    lines = _lines(spark, root)
+    return lines.where(F.col("path").startswith(prefix))
+
+
+def multiply_matrix_files(spark: SparkSession, root: str) -> DataFrame:
+    """The product job on the landed ``matrix/m/`` and ``matrix/n/`` lines, read back from its text."""
+    from tessera.plans import jobs
+    out = scratch_path(spark, "product")
+    jobs.multiply_matrix_files(spark, _landed(spark, root, "matrix/m/"), _landed(spark, root, "matrix/n/"),
+                               scratch_path(spark, "product-stage"), out)
+    return jobs.read_keyed_cells(spark, out)
+
+
+def multiply_matrix_files_tuples(spark: SparkSession, root: str) -> DataFrame:
+    from tessera.plans import jobs
+    out = scratch_path(spark, "product-tuples")
+    jobs.multiply_matrix_files_tuples(spark, _landed(spark, root, "matrix/m/"),
+                                      _landed(spark, root, "matrix/n/"), out)
+    return jobs.read_tuple_cells(spark, out)
+
+
+def multiply_matrix_vector_files(spark: SparkSession, root: str) -> DataFrame:
+    from tessera.plans import jobs
+    out = scratch_path(spark, "product-vector")
+    jobs.multiply_matrix_vector_files(spark, _landed(spark, root, "matrix/m/"),
+                                      _landed(spark, root, "matrix/v/"),
+                                      scratch_path(spark, "product-vector-stage"), out)
+    return jobs.read_keyed_cells(spark, out)
+
+
+def group_sizes_files(spark: SparkSession, root: str) -> DataFrame:
+    from tessera.plans import jobs
+    out = scratch_path(spark, "group-sizes")
+    jobs.group_sizes_files(spark, _landed(spark, root, "graph/"), scratch_path(spark, "group-stage"), out)
+    return jobs.read_group_sizes(spark, out)
+
+
+def _join_files(spark: SparkSession, root: str, layout: str) -> DataFrame:
+    """Run the join job on the landed ``emp/`` and ``dept/`` lines; returns its pairs and lines."""
+    from tessera.plans import jobs
+    out = scratch_path(spark, f"join-{layout}")
+    return jobs.join_departments_files(spark, _landed(spark, root, "emp/"), _landed(spark, root, "dept/"),
+                                       out, layout=layout)
+
+
+def join_departments_files(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs written as ``dno <TAB>ename dname``."""
+    return _join_files(spark, root, "keyed").select("dno", "ename", "dname", "line")
+
+
+def join_departments_pairs_files(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs written as ``ename dname``."""
+    return _join_files(spark, root, "pairs").select("ename", "dname", "line")
+
+
+def join_departments_double_space_files(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs written as ``ename  dname`` (two spaces)."""
+    return _join_files(spark, root, "double_space").select("ename", "dname", "line")
+
+
+def mean_per_key_files(spark: SparkSession, root: str) -> DataFrame:
+    from tessera.plans import jobs
+    out = scratch_path(spark, "means")
+    jobs.mean_per_key_files(spark, _landed(spark, root, "meas/"), out)
+    return jobs.read_means(spark, out)
