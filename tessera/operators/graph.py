@@ -446,3 +446,24 @@ def pagerank(graph: DataFrame, damping: float = 0.85, tolerance: float = 1e-11,
         if summary["delta"] is None or summary["delta"] < tolerance:
             break
     return scores.select("vid", "score")
+
+
+def converge_from(state: DataFrame, edges: DataFrame, max_rounds: int = 100_000) -> DataFrame:
+    """Run rounds from a ``(vid, label, changed)`` state until no label changes.
+
+    Used to update labels incrementally: only the vertices marked
+    ``changed`` send their labels in the first round.
+    """
+    keeper = RoundKeeper()
+    for _ in range(max_rounds):
+        if state.where("changed").limit(1).count() == 0:
+            break
+        labels = state.select("vid", "label")
+        frontier = state.where("changed").select("vid", "label")
+        state = keeper.keep(_round(labels, frontier, edges))
+    return state.select("vid", "label")
+
+
+def prepared_edges(graph: DataFrame) -> DataFrame:
+    """Distinct edges without self-loops, partitioned by source and checkpointed."""
+    return _prepared_edges(graph)

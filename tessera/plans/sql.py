@@ -358,6 +358,23 @@ FROM {_DISTINCT_READINGS}
 WHERE epoch_us(ingested_at) - epoch_us(recorded_at) > 3600000000
 """
 
+# -- streaming results once every input has arrived ------------------------------------------------
+
+STREAMED_MEAN_PER_KEY = f"""
+SELECT key, count(*) AS readings, avg(value) AS mean FROM {_DISTINCT_READINGS} GROUP BY key
+"""
+
+STREAMED_HOURLY_MEAN_WITHOUT_LATE = f"""
+SELECT key, date_trunc('hour', recorded_at) AS window_start, count(*) AS readings, avg(value) AS mean
+FROM {_DISTINCT_READINGS}
+WHERE epoch_us(ingested_at) - epoch_us(recorded_at) <= 7200000000
+GROUP BY key, date_trunc('hour', recorded_at)
+"""
+
+STREAMED_LINE_VERDICTS = JUDGED_LINES_CTE + """
+SELECT line_id, path, line_no, reason IS NULL AS accepted, reason FROM judged
+"""
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "validate_landing_lines": VALIDATE_LANDING_LINES,
@@ -415,4 +432,8 @@ BY_QUERY = {
     "mean_per_key_deduped": DEDUPLICATED_MEAN_PER_KEY,
     "hourly_mean_per_key": HOURLY_MEAN_PER_KEY,
     "late_arrivals": LATE_ARRIVALS,
+    "streaming_mean_per_key": STREAMED_MEAN_PER_KEY,
+    "streaming_hourly_mean_with_lateness": STREAMED_HOURLY_MEAN_WITHOUT_LATE,
+    "streaming_component_sizes": CONVERGED_SIZES,
+    "streaming_load_landing_lines": STREAMED_LINE_VERDICTS,
 }
