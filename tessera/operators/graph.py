@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.joins import fits_broadcast, skew_safe_join
-from tessera.session import RoundKeeper, cut_lineage, is_committed
+from tessera.session import RoundKeeper, bucketed, cut_lineage, is_committed
 
 # -- edges, vertices and cleaning -------------------------------------------------
 
@@ -177,13 +177,21 @@ class Propagation:
         return len(self.changed_per_round)
 
 
+def iteration_table(df: DataFrame, key: str) -> DataFrame:
+    """Materialise a table that every round of an iterative job joins on ``key``.
+
+    A table within the broadcast threshold is checkpointed and broadcast to
+    the joins; a larger one is written bucketed by ``key``, so rounds shuffle
+    only the state joined with it.
+    """
+    if fits_broadcast(df):
+        return cut_lineage(df)
+    return bucketed(df, key, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _prepared_edges(graph: DataFrame) -> DataFrame:
-    """Distinct edges without self-loops, hash-partitioned by source and materialised once."""
-    spark = graph.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    edges = (distinct_edges(graph).where(F.col("src") != F.col("dst"))
-             .repartition(parts, "src"))
-    return cut_lineage(edges)
+    """Distinct edges without self-loops, materialised once for the rounds."""
+    return iteration_table(distinct_edges(graph).where(F.col("src") != F.col("dst")), "src")
 
 
 def _round(labels: DataFrame, frontier: DataFrame, edges: DataFrame) -> DataFrame:
@@ -309,9 +317,7 @@ def undirected_components(graph: DataFrame, max_rounds: int = 10_000) -> DataFra
     label (``L(v) <- min(L(v), L(L(v)))``), which is always an id of the same
     component, so long chains close in far fewer rounds.
     """
-    spark = graph.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    edges = cut_lineage(symmetrized_edges(graph).repartition(parts, "src"))
+    edges = iteration_table(symmetrized_edges(graph), "src")
     state = cut_lineage(vertices(graph).select("vid", F.col("vid").alias("label"),
                                                F.lit(True).alias("changed")))
     keeper = RoundKeeper()
@@ -342,8 +348,7 @@ def hop_distances(graph: DataFrame, sources: list[int], max_rounds: int = 100_00
     reached vertices with the edges and keeps ids not seen before.
     """
     spark = graph.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    edges = cut_lineage(distinct_edges(graph).where(F.col("src") != F.col("dst")).repartition(parts, "src"))
+    edges = iteration_table(distinct_edges(graph).where(F.col("src") != F.col("dst")), "src")
     wanted = spark.createDataFrame([(int(s),) for s in sources], "vid bigint")
     present = vertices(graph).join(F.broadcast(wanted), "vid")
     seen = cut_lineage(present.select("vid", F.lit(0).alias("hops")))
@@ -406,46 +411,67 @@ def triangle_counts(graph: DataFrame) -> DataFrame:
 
 
 def pagerank(graph: DataFrame, damping: float = 0.85, tolerance: float = 1e-11,
-             max_iterations: int = 1000) -> DataFrame:
+             max_iterations: int = 1000, steps_per_checkpoint: int = 8) -> DataFrame:
     """Stationary PageRank over the distinct listed edges, by power iteration.
 
     Vertices without edges spread their score evenly over all ``n``
-    vertices.  Each iteration is one Spark job: a join of scores with the
-    edges, a sum per target and a merge with the vertex table, plus a
-    two-number aggregate (next dangling mass, L1 change) returned to the
-    driver.  Iteration stops when the L1 change falls below ``tolerance``.
+    vertices.  Because that spread and the teleport are both uniform, the
+    scores are the solution ``y`` of ``y = 1/n + damping * P y`` (``P`` moves
+    each vertex's value evenly along its out-edges; dangling vertices send
+    nothing) divided by its sum, so no scalar has to come back to the driver
+    between steps.
+
+    Vertices without in-edges keep ``y = 1/n``, so their shares are summed
+    once into a fixed per-target table; the state holds only the vertices
+    with in-edges, and the edges kept for the rounds are those leaving them.
+    A step joins those edges (materialised once, broadcast or bucketed by
+    source by :func:`iteration_table`) with ``y``, adds the fixed shares and
+    sums per target; that sum comes out hash-partitioned by vertex, matching
+    a bucketed edge table.  ``steps_per_checkpoint`` steps run as one plan,
+    then the state is checkpointed and the L1 change of the last step
+    (relative to the total) is the one number returned to the driver;
+    iteration stops below ``tolerance``.
     """
     spark = graph.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     e = distinct_edges(graph)
-    outdeg = e.groupBy(F.col("src").alias("vid")).agg(F.count(F.lit(1)).alias("out"))
-    verts = vertices(graph).join(outdeg, "vid", "left").select(
-        "vid", F.coalesce("out", F.lit(0)).alias("out"))
-    verts = cut_lineage(verts.repartition(parts, "vid"))
-    n = verts.count()
+    n = vertices(graph).count()
     if n == 0:
         return spark.createDataFrame([], "vid bigint, score double")
-    edges = cut_lineage(e.repartition(parts, "src"))
-    scores = cut_lineage(verts.select("vid", "out", F.lit(1.0 / n).alias("score")))
-    dangling = scores.where(F.col("out") == 0).agg(F.sum("score")).collect()[0][0] or 0.0
+    teleport = F.lit(1.0 / n)
+    outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
+    weighted = e.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("out")).alias("wt"))
+    targets = e.select(F.col("dst").alias("src")).distinct()
+    from_targets = weighted.join(targets, "src", "left_semi")
+    from_sources = weighted.join(targets, "src", "left_anti")
+    edges = iteration_table(from_targets, "src")
+    fixed = cut_lineage(from_sources.groupBy("dst").agg((F.sum("wt") * teleport).alias("share")))
+
+    def step(y: DataFrame) -> DataFrame:
+        moved = edges.join(y.select(F.col("vid").alias("src"), "y"), "src").select(
+            "dst", (F.col("y") * F.col("wt")).alias("share"))
+        inc = moved.unionByName(fixed).groupBy(F.col("dst").alias("vid")).agg(F.sum("share").alias("inc"))
+        return inc.select("vid", (teleport + F.lit(damping) * F.col("inc")).alias("y"))
+
+    y = cut_lineage(targets.select(F.col("src").alias("vid"), teleport.alias("y")))
+    stored = y.count()
     keeper = RoundKeeper()
-    for _ in range(max_iterations):
-        share = scores.where(F.col("out") > 0).select(
-            F.col("vid").alias("src"), (F.col("score") / F.col("out")).alias("w"))
-        incoming = edges.join(share, "src").groupBy(F.col("dst").alias("vid")).agg(F.sum("w").alias("inc"))
-        base = (1.0 - damping) / n + damping * dangling / n
-        nxt = (scores.join(incoming, "vid", "left")
-               .select("vid", "out", F.col("score").alias("old"),
-                       (F.lit(base) + F.lit(damping) * F.coalesce("inc", F.lit(0.0))).alias("score")))
-        nxt = keeper.keep(nxt)
-        summary = nxt.agg(F.sum(F.abs(F.col("score") - F.col("old"))).alias("delta"),
-                          F.sum(F.when(F.col("out") == 0, F.col("score"))).alias("dangling")).collect()[0]
-        keeper.settle(nxt)
-        scores = nxt.select("vid", "out", "score")
-        dangling = summary["dangling"] or 0.0
-        if summary["delta"] is None or summary["delta"] < tolerance:
+    done, total = 0, 1.0
+    while done < max_iterations:
+        batch = min(steps_per_checkpoint, max_iterations - done)
+        before = y
+        for _ in range(batch - 1):
+            before = step(before)
+        after = step(before).join(before.select("vid", F.col("y").alias("old")), "vid")
+        state = keeper.keep(after)
+        done += batch
+        summary = state.agg(F.sum(F.abs(F.col("y") - F.col("old"))).alias("delta"),
+                            F.sum("y").alias("stored")).collect()[0]
+        y = state.select("vid", "y")
+        total = (summary["stored"] or 0.0) + (n - stored) / n
+        if (summary["delta"] or 0.0) <= tolerance * total:
             break
-    return scores.select("vid", "score")
+    scores = vertices(graph).join(y, "vid", "left")
+    return scores.select("vid", (F.coalesce("y", teleport) / F.lit(total)).alias("score"))
 
 
 def converge_from(state: DataFrame, edges: DataFrame, max_rounds: int = 100_000) -> DataFrame:

@@ -51,6 +51,24 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return kept
 
 
+def bucketed(df: DataFrame, key: str, buckets: int | None = None) -> DataFrame:
+    """Write ``df`` as a table bucketed and sorted by ``key`` below the checkpoint root; read it back.
+
+    A checkpoint forgets how its rows were partitioned, so a table that every
+    round joins on the same key would be shuffled again in every round.  A
+    bucketed table keeps that layout on disk: joins on ``key`` shuffle only
+    the other side, and not at all when it is already hash-partitioned the
+    same way.  ``buckets`` defaults to ``spark.sql.shuffle.partitions``.
+    """
+    spark = df.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"tessera_{key}_{uuid.uuid4().hex[:12]}"
+    path = scratch_path(spark, name)
+    (df.repartition(n, key).write.bucketBy(n, key).sortBy(key)
+     .option("path", path).saveAsTable(name))
+    return spark.table(name)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system (local, HDFS, S3...)."""
     jvm = spark.sparkContext._jvm
