@@ -325,11 +325,18 @@ def undirected_components(graph: DataFrame, max_rounds: int = 10_000) -> DataFra
         labels = state.select("vid", "label")
         frontier = state.where("changed").select("vid", "label")
         step = _round(labels, frontier, edges).select("vid", "label", "changed")
-        # pointer jumping: join each label with the label of that label's vertex
-        parent = step.select(F.col("vid").alias("__p"), F.col("label").alias("__pl"))
-        jumped = skew_safe_join(step, parent, ["label"], ["__p"])
+        # Pointer jumping: look up the label of each distinct label's vertex.
+        # The lookup has one row per distinct label, so a label shared by a
+        # third of all vertices is still one row; it is broadcast when its
+        # size allows, otherwise adaptive execution splits the hot partition.
+        used = step.select(F.col("label").alias("__p")).distinct()
+        lookup = used.join(step.select(F.col("vid").alias("__p"), F.col("label").alias("__pl")), "__p")
+        lookup = lookup.withColumnRenamed("__p", "label")
+        side = F.broadcast(lookup) if fits_broadcast(lookup) else lookup
+        jumped = step.join(side, "label", "left")
+        better = F.coalesce(F.col("__pl") < F.col("label"), F.lit(False))
         nxt = jumped.select("vid", F.least("label", "__pl").alias("label"),
-                            (F.col("changed") | (F.col("__pl") < F.col("label"))).alias("changed"))
+                            (F.col("changed") | better).alias("changed"))
         state = keeper.keep(nxt)
         moved = state.where("changed").count()
         keeper.settle(state)
