@@ -10,10 +10,12 @@ sum, and a hot shared index is salted rather than funnelled into one task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.joins import fits_broadcast, skew_safe_join
+from tessera.operators.joins import broadcast_threshold, fits_broadcast, skew_safe_join
 from tessera.session import RoundKeeper, cut_lineage
 
 # -- sums ---------------------------------------------------------------------
@@ -203,45 +205,67 @@ def _finite_cells(m: DataFrame) -> DataFrame:
 
 
 def dominant_singular_value(m: DataFrame, *, tolerance: float = 1e-12,
-                            max_iterations: int = 500) -> DataFrame:
+                            max_iterations: int = 500, steps_per_checkpoint: int = 4) -> DataFrame:
     """Largest singular value of M by power iteration on ``M^T M``; one row ``sigma``.
 
-    Each iteration is two distributed sparse matrix-vector products
-    (``u = M x``, ``y = M^T u``); the vector is checkpointed every round and
-    only its norm returns to the driver.  Absent cells are zero; cells that
-    are null or not finite are left out.
+    Each step is two distributed sparse matrix-vector products
+    (``u = M x``, ``y = M^T u``).  M is first divided by its Frobenius norm,
+    which bounds every singular value by one, so ``steps_per_checkpoint``
+    steps run as one plan without overflow and without a scalar from the
+    driver; the vector is then checkpointed, renormalised, and the growth of
+    the last step gives the estimate.  Absent cells are zero; cells that are
+    null or not finite are left out.
     """
     spark = m.sparkSession
-    cells = _finite_cells(m).persist()
-    x = (cells.select("j").distinct()
-         .select(F.col("j"), (F.lit(1.0) + (F.pmod(F.xxhash64("j"), F.lit(997)) / F.lit(997.0))).alias("x")))
-    x = cut_lineage(x)
-    norm0 = x.agg(F.sqrt(F.sum(F.col("x") * F.col("x"))).alias("n")).collect()[0]["n"]
-    if norm0:
-        x = cut_lineage(x.select("j", (F.col("x") / F.lit(norm0)).alias("x")))
+    stored = cut_lineage(_finite_cells(m))
+    # The vectors hold one row per distinct column (x) or row (u) of M, so
+    # their size is known before the loop: broadcast them when that bound
+    # is within the threshold and the cells are never shuffled.
+    dims = stored.agg(F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("fro"),
+                      F.count_distinct("i").alias("rows"), F.count_distinct("j").alias("cols")).collect()[0]
+    fro = dims["fro"]
+    if not fro or not math.isfinite(fro):
+        return spark.createDataFrame([(0.0 if not fro else float(fro),)], "sigma double")
+    cells = stored.select("i", "j", (F.col("v") / F.lit(fro)).alias("v"))
+    x = cut_lineage(
+        cells.select("j").distinct()
+        .select(F.col("j"), (F.lit(1.0) + (F.pmod(F.xxhash64("j"), F.lit(997)) / F.lit(997.0))).alias("x")))
+    limit = broadcast_threshold(cells)
+    wide = 32  # bytes per (index, value) row, with overhead
+
+    def side(df: DataFrame, rows: int) -> DataFrame:
+        return F.broadcast(df) if 0 < rows * wide <= limit else df
+
+    def step(x: DataFrame) -> DataFrame:
+        u = cells.join(side(x, dims["cols"]), "j").groupBy("i").agg(F.sum(F.col("v") * F.col("x")).alias("u"))
+        return cells.join(side(u, dims["rows"]), "i").groupBy("j").agg(
+            F.sum(F.col("v") * F.col("u")).alias("x"))
+
     sigma = 0.0
     keeper = RoundKeeper()
-    for _ in range(max_iterations if norm0 else 0):
-        xs = F.broadcast(x) if fits_broadcast(x) else x
-        u = cells.join(xs, "j").groupBy("i").agg(F.sum(F.col("v") * F.col("x")).alias("u"))
-        us = F.broadcast(u) if fits_broadcast(u) else u
-        y = cells.join(us, "i").groupBy("j").agg(F.sum(F.col("v") * F.col("u")).alias("y"))
-        y = keeper.keep(y)
-        # x has unit length, so |M^T M x| tends to the largest eigenvalue sigma^2.
-        ny = y.agg(F.sqrt(F.sum(F.col("y") * F.col("y"))).alias("n")).collect()[0]["n"]
-        keeper.settle(y)
-        if not ny:
+    done = 0
+    while done < max_iterations:
+        batch = min(steps_per_checkpoint, max_iterations - done)
+        before = x
+        for _ in range(batch - 1):
+            before = step(before)
+        after = step(before).join(before.select("j", F.col("x").alias("old")), "j", "full_outer")
+        state = keeper.keep(after)
+        done += batch
+        sums = state.agg(F.sum(F.col("x") * F.col("x")).alias("a"),
+                         F.sum(F.col("old") * F.col("old")).alias("b")).collect()[0]
+        a, b = sums["a"] or 0.0, sums["b"] or 0.0
+        if a == 0.0 or b == 0.0:
             sigma = 0.0
             break
-        estimate = ny ** 0.5
-        x = y.select("j", (F.col("y") / F.lit(ny)).alias("x"))
+        # |M^T M x| / |x| tends to the largest eigenvalue of M^T M, sigma^2.
+        estimate = (a / b) ** 0.25
+        x = state.where(F.col("x").isNotNull()).select("j", (F.col("x") / F.lit(a ** 0.5)).alias("x"))
         converged = abs(estimate - sigma) <= tolerance * estimate
         sigma = estimate
         if converged:
             break
-    keeper.release()
-    cells.unpersist()
-    return spark.createDataFrame([(float(sigma),)], "sigma double")
+    return spark.createDataFrame([(float(sigma * fro),)], "sigma double")
 
 
 def low_rank_factors(m: DataFrame, *, rank: int = 8, iterations: int = 15,

@@ -11,7 +11,6 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -37,18 +36,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder and drop its lineage.
+    """Write ``df`` as Parquet below the checkpoint root and read it back, without lineage.
 
-    Iterative jobs call this once per round so plans stay short and a lost
-    executor recomputes from the last checkpoint rather than from round one.
+    Iterative jobs call this once per round (or per few rounds) so plans stay
+    short and a lost executor recomputes from the last written state rather
+    than from round one.  A columnar, compressed Parquet write is several
+    times cheaper than an RDD checkpoint of the same rows.
     """
-    checkpoint_root(df.sparkSession)
-    # Persisting first lets the checkpoint write reuse the computed partitions
-    # instead of recomputing them in a second job.
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept = df.checkpoint(eager=True)
-    df.unpersist(blocking=False)
-    return kept
+    spark = df.sparkSession
+    path = scratch_path(spark, "state")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def bucketed(df: DataFrame, key: str, buckets: int | None = None) -> DataFrame:
@@ -85,7 +83,7 @@ def is_committed(spark: SparkSession, path: str) -> bool:
 class RoundKeeper:
     """Holds the latest state of an iterative job and cuts its lineage every round.
 
-    Each round's state is checkpointed into the reliable checkpoint folder:
+    Each round's state is written below the reliable checkpoint folder:
     plans stay one round deep, and a lost executor recomputes at most one
     round.  (Persist-and-unpersist chains are avoided on purpose: dropping an
     older cached plan makes Spark rebuild every cache derived from it.)
