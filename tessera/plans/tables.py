@@ -27,12 +27,26 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` split over all cores when its scan yields fewer partitions than that.
+
+    A small table stored as one Parquet row group is read by a single task,
+    and everything before the first shuffle (a broadcast join emitting
+    partial products, say) would run in that task.  Large inputs are read
+    in many splits and pass through unchanged, with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _m(spark, root):
-    return table(spark, root, "lhs_entries").select("i", "j", "v")
+    return spread(table(spark, root, "lhs_entries").select("i", "j", "v"))
 
 
 def _n(spark, root):
-    return table(spark, root, "rhs_entries").select("i", "j", "v")
+    return spread(table(spark, root, "rhs_entries").select("i", "j", "v"))
 
 
 def _x(spark, root):
