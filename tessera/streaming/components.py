@@ -20,19 +20,21 @@ from tessera.streaming.common import BatchTable, run_available
 
 LINE_SCHEMA = StructType([StructField("vid", LongType()), StructField("adj", ArrayType(LongType()))])
 LABEL_SCHEMA = StructType([StructField("vid", LongType()), StructField("label", LongType())])
+EDGE_SCHEMA = StructType([StructField("src", LongType()), StructField("dst", LongType())])
 
 
 def stream_component_labels(spark: SparkSession, source: str, checkpoint: str, output: str,
                             files_per_batch: int = 1) -> BatchTable:
     """Maintain converged labels under ``output/labels`` as lines land in ``source``."""
     base = output.rstrip("/")
-    lines_table = BatchTable(f"{base}/lines", LINE_SCHEMA)
+    edges_table = BatchTable(f"{base}/edges", EDGE_SCHEMA)
     labels_table = BatchTable(f"{base}/labels", LABEL_SCHEMA)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        lines_table.write(batch, batch_id)
-        every_line = lines_table.read(spark, before=batch_id + 1).select("vid", "adj")
-        edges = G.prepared_edges(every_line)
+        # Each batch writes only its own edges; an edge repeated in a later
+        # batch is harmless, since a label taken twice is still the minimum.
+        edges_table.write(G.distinct_edges(batch).where(F.col("src") != F.col("dst")), batch_id)
+        edges = edges_table.read(spark, before=batch_id + 1).select("src", "dst")
         previous = labels_table.latest(spark, before=batch_id)
         seeds = batch.select("vid").distinct().select("vid", F.col("vid").alias("seed"))
         if previous is None:
