@@ -495,8 +495,3 @@ def converge_from(state: DataFrame, edges: DataFrame, max_rounds: int = 100_000)
         frontier = state.where("changed").select("vid", "label")
         state = keeper.keep(_round(labels, frontier, edges))
     return state.select("vid", "label")
-
-
-def prepared_edges(graph: DataFrame) -> DataFrame:
-    """Distinct edges without self-loops, partitioned by source and checkpointed."""
-    return _prepared_edges(graph)
