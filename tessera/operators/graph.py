@@ -27,6 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.components import components_of_edges
 from tessera.operators.joins import fits_broadcast, skew_safe_join
 from tessera.session import RoundKeeper, bucketed, cut_lineage, is_committed
 
@@ -262,7 +263,6 @@ def propagate(graph: DataFrame, rounds: int | None = 5, *, stage_dir: str | None
         else:
             state = keeper.keep(step)
         n_changed = state.where("changed").count()
-        keeper.settle(state)
         changed_counts.append(n_changed)
         if on_round is not None:
             on_round(r, n_changed)
@@ -309,40 +309,11 @@ def component_edge_counts(graph: DataFrame, labels: DataFrame) -> DataFrame:
 # -- undirected components -----------------------------------------------------------
 
 
-def undirected_components(graph: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """Components with direction ignored, labelled by their smallest vertex id.
-
-    Minimum-label propagation over the symmetrized edges, accelerated by
-    pointer jumping: after each round a vertex also adopts the label of its
-    label (``L(v) <- min(L(v), L(L(v)))``), which is always an id of the same
-    component, so long chains close in far fewer rounds.
-    """
-    edges = iteration_table(symmetrized_edges(graph), "src")
-    state = cut_lineage(vertices(graph).select("vid", F.col("vid").alias("label"),
-                                               F.lit(True).alias("changed")))
-    keeper = RoundKeeper()
-    for _ in range(max_rounds):
-        labels = state.select("vid", "label")
-        frontier = state.where("changed").select("vid", "label")
-        step = _round(labels, frontier, edges).select("vid", "label", "changed")
-        # Pointer jumping: look up the label of each distinct label's vertex.
-        # The lookup has one row per distinct label, so a label shared by a
-        # third of all vertices is still one row; it is broadcast when its
-        # size allows, otherwise adaptive execution splits the hot partition.
-        used = step.select(F.col("label").alias("__p")).distinct()
-        lookup = used.join(step.select(F.col("vid").alias("__p"), F.col("label").alias("__pl")), "__p")
-        lookup = lookup.withColumnRenamed("__p", "label")
-        side = F.broadcast(lookup) if fits_broadcast(lookup) else lookup
-        jumped = step.join(side, "label", "left")
-        better = F.coalesce(F.col("__pl") < F.col("label"), F.lit(False))
-        nxt = jumped.select("vid", F.least("label", "__pl").alias("label"),
-                            (F.col("changed") | better).alias("changed"))
-        state = keeper.keep(nxt)
-        moved = state.where("changed").count()
-        keeper.settle(state)
-        if moved == 0:
-            break
-    return state.select("vid", "label")
+def undirected_components(graph: DataFrame) -> DataFrame:
+    """Components with direction ignored, labelled by their smallest vertex id."""
+    linked = components_of_edges(neighbor_edges(graph))
+    return (vertices(graph).join(linked, "vid", "left")
+            .select("vid", F.coalesce("label", "vid").alias("label")))
 
 
 # -- reachability and walks ----------------------------------------------------------------
@@ -370,7 +341,6 @@ def hop_distances(graph: DataFrame, sources: list[int], max_rounds: int = 100_00
         new = reached.join(seen.select("vid"), "vid", "left_anti").select("vid", F.lit(hops).alias("hops"))
         seen_next = keeper.keep(seen.unionByName(new))
         grown = seen_next.count()
-        keeper.settle(seen_next)
         frontier = seen_next.where(F.col("hops") == hops)
         seen = seen_next
         if grown == 0 or frontier.limit(1).count() == 0:

@@ -23,6 +23,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="tessera-checkpoints-")
         spark.conf.set(_CHECKPOINT_KEY, root)
     if sc.getCheckpointDir() is None:
@@ -86,19 +88,29 @@ class RoundKeeper:
     Each round's state is written below the reliable checkpoint folder:
     plans stay one round deep, and a lost executor recomputes at most one
     round.  (Persist-and-unpersist chains are avoided on purpose: dropping an
-    older cached plan makes Spark rebuild every cache derived from it.)
+    older cached plan makes Spark rebuild every cache derived from it.)  Once
+    a round is committed, the one before it is deleted, so scratch space does
+    not grow with the rounds; frames derived from an older round must be
+    written before the next call of :meth:`keep`.
     """
 
     def __init__(self) -> None:
         self.rounds = 0
+        self._path: str | None = None
 
     def keep(self, df: DataFrame) -> DataFrame:
-        """Materialise ``df`` as the new state."""
+        """Materialise ``df`` as the new state and drop the state it replaces."""
+        spark = df.sparkSession
+        path = scratch_path(spark, "round")
+        df.write.parquet(path)
+        if self._path is not None:
+            _delete_own(spark, self._path)
         self.rounds += 1
-        return cut_lineage(df)
+        self._path = path
+        return spark.read.schema(df.schema).parquet(path)
 
-    def settle(self, kept: DataFrame) -> None:
-        """Hook called once the round's result has been inspected."""
 
-    def release(self) -> None:
-        """Nothing is held in memory between rounds."""
+def _delete_own(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder that this run created itself (see :func:`scratch_path`)."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
