@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
-DOCS_PER_RANGE = 200_000
+DOCS_PER_RANGE = 10_000
 
 
 def word_count(text: Column) -> Column:
