@@ -12,7 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, mixing, repeats
+from tessera.llm import bpe, language, mixing, personal_data, repeats, toxicity
+from tessera.llm.learning import held_out
+from tessera.llm.near_duplicates import near_duplicates
+from tessera.session import cut_lineage
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -41,3 +44,34 @@ def token_digests(spark: SparkSession, folder: str, ranks_path: str | None = Non
     both = bpe.decode(bpe.encode(_table(spark, folder, "documents"), ranks), ranks)
     return both.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
                        F.sha2("ids_text", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 75 of 100 five-word shingles; one of each group is kept."""
+    return near_duplicates(_table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document; a quarter of the ids is never learned from."""
+    docs = _table(spark, folder, "documents")
+    guessed = language.predict_languages(docs, language.fit_languages(docs))
+    return guessed.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a quarter of the ids is never learned from."""
+    docs = _table(spark, folder, "documents")
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, _table(spark, folder, "labels")))
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+                         (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of spans of personal data in every document, with a digest of those found by pattern."""
+    candidates = cut_lineage(personal_data.candidate_spans(_table(spark, folder, "documents")))
+    found = personal_data.personal_data(candidates)
+    count = lambda k: F.size(F.filter("sure", lambda s: s["kind"] == k)).cast("bigint")
+    kinds = [count(k).alias(f"n_{name}") for k, name in enumerate(personal_data.KINDS[:4])]
+    return found.withColumn("sure", F.filter("spans", lambda s: s["sure"])).select(
+        "doc_id", *kinds, F.sha2(personal_data.span_text(F.col("sure")), 256).alias("base_sha256"),
+        personal_data.span_text(F.col("spans")).alias("spans"))
