@@ -12,9 +12,13 @@ shingles (a bottom-k sketch).
 4. The union of two sketches estimates the similarity.  Each document's best
    pair is checked on the full sets, and the linked documents are joined to
    components.
-5. Lists that still hold several components give the pairs between those, and
-   these are estimated and checked in the same way.  A group of thousands of
-   copies is one component by then and gives no pairs.
+5. Lists that still hold several components may hide links between those.
+   The shingles of their documents are put in order from rare to common.  Two
+   linked documents must share one of the first of these, and its place in
+   both bounds their intersection.  Only pairs of different components that
+   pass this bound are formed, estimated and checked.  A group of thousands of
+   copies is one component by then, and a document that is merely close to it
+   has too many rare shingles to meet it.
 
 Confirmed links are exact.  A link at the threshold of 0.75 is missed only if
 two large documents share none of the smallest 12 values of their union, or
@@ -81,6 +85,46 @@ def _full_sets(size: int):
     return run
 
 
+def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row ``(v, id)`` per shingle of each set."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, 256):
+            sets = [np.frombuffer(x.as_buffer(), np.int64) for x in batch.column(1).slice(first, 256)]
+            ids = np.repeat(np.asarray(batch.column(0).slice(first, 256)), [len(s) for s in sets])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets)), pa.array(ids)], ["v", "id"])
+
+
+def _alone(values: DataFrame) -> DataFrame:
+    """``(id, alone)``: how many values of each id no other id has; ids without such values are missing."""
+    single = values.groupBy("v").agg(F.count(F.lit(1)).alias("c"), F.min("id").alias("id")).where("c = 1")
+    return single.groupBy("id").agg(F.count(F.lit(1)).alias("alone"))
+
+
+def _pairs_across(docs: DataFrame, full: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``(a, b)`` of ``(id, n, label)`` rows with different labels that may be linked.
+
+    None that is linked is left out.  A document's shingles are ordered by the
+    number of documents that have them.  If the first one it shares with
+    another is at place ``i`` of ``n``, their intersection has at most
+    ``n - i`` members.
+    """
+    shingles = lambda ids: full.join(ids.select("id"), "id", "left_semi").mapInArrow(_members, "v bigint, id bigint")
+    docs = cut_lineage(docs.join(_alone(shingles(docs)), "id", "left").withColumn("alone", F.coalesce("alone", F.lit(0)))
+                       .where(F.col("n") - F.col("alone") >= threshold * F.col("n")))
+    members = shingles(docs)
+    shared = members.groupBy("v").agg(F.count(F.lit(1)).alias("c")).where("c > 1")
+    ordered = (members.join(shared, "v").groupBy("id")
+               .agg(F.array_sort(F.collect_list(F.struct("c", "v"))).alias("s")).join(docs, "id"))
+    first = F.greatest(F.lit(0), F.floor((1 - threshold) * F.col("n")) + 1 - F.col("alone")).cast("int")
+    place = ordered.select("id", "n", "label", "alone", F.posexplode(F.slice("s", F.lit(1), first)).alias("k", "s"))
+    place = place.select("s.v", "id", "n", "label", (F.col("n") - F.col("alone") - F.col("k")).alias("most"))
+    other = place.select("v", F.col("id").alias("b"), F.col("n").alias("m"), F.col("label").alias("other"),
+                         F.col("most").alias("most_b"))
+    possible = F.least("most", "most_b") * (1 + threshold) >= threshold * (F.col("n") + F.col("m"))
+    return (place.join(other, "v").where((F.col("label") < F.col("other")) & possible)
+            .select(F.col("id").alias("a"), "b").distinct())
+
+
 def _confirm(percent: int):
     """Keep the pairs with ``100 * |intersection| >= percent * |union|``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,9 +169,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75, shingle_words: int
             .agg(F.min("id").alias("id")))
     one_each = sketched.join(sets.select("id", "k1", "k2"), ["id", "k1", "k2"], "left_semi").select("id", "n", "sketch")
     values = one_each.select("id", F.explode("sketch").alias("v"))
-    alone = (values.groupBy("v").agg(F.count(F.lit(1)).alias("c"), F.min("id").alias("id")).where("c = 1")
-             .groupBy("id").agg(F.count(F.lit(1)).alias("alone")))
-    searched = cut_lineage(one_each.join(alone, "id", "left").where(
+    searched = cut_lineage(one_each.join(_alone(values), "id", "left").where(
         F.coalesce("alone", F.lit(0)) <= (1 - least) * F.size("sketch")).drop("alone"))
 
     texts = rows.join(searched.select("id"), "id", "left_semi")
@@ -149,11 +191,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75, shingle_words: int
     joined = lists.join(labels, F.col("id") == F.col("vid"), "left").select(
         "v", "id", "n", F.coalesce("label", "id").alias("label"))
     several = joined.groupBy("v").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).where("lo < hi")
-    apart = joined.join(several.select("v"), "v", "left_semi")
-    other = apart.select("v", F.col("id").alias("b"), F.col("n").alias("m"), F.col("label").alias("other"))
-    similar_size = F.least("n", "m") >= threshold * F.greatest("n", "m")
-    across = (apart.join(other, "v").where((F.col("label") < F.col("other")) & similar_size)
-              .select(F.col("id").alias("a"), "b").distinct())
+    apart = cut_lineage(joined.join(several.select("v"), "v", "left_semi").select("id", "n", "label").distinct())
+    across = _pairs_across(apart, full, threshold)
     links = links.unionByName(confirmed(_estimated(across, searched, least, retained)))
     labels = components_of_edges(links, "a", "b")
 
