@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 from tessera.llm import bpe, language, mixing, personal_data, repeats, toxicity
 from tessera.llm.learning import held_out
+from tessera.llm.licenses import scan_licenses, url_path
 from tessera.llm.near_duplicates import near_duplicates
+from tessera.llm.near_vectors import near_vectors
+from tessera.llm.permutation_index import nearest_vectors
 from tessera.session import cut_lineage
 
 
@@ -75,3 +78,18 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumn("sure", F.filter("spans", lambda s: s["sure"])).select(
         "doc_id", *kinds, F.sha2(personal_data.span_text(F.col("sure")), 256).alias("base_sha256"),
         personal_data.span_text(F.col("spans")).alias("spans"))
+
+
+def page_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence of every web page, from a notice in it or from the folders above its address."""
+    return scan_licenses(_table(spark, folder, "pages"), url_path(F.col("url")), F.col("html"), id_col="page_id")
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings of the same label with a cosine of 0.93 or more; one of each group is kept."""
+    return near_vectors(_table(spark, folder, "embeddings"), 0.93)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, by inner product."""
+    return nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, 20)
