@@ -58,7 +58,9 @@ class SmallWorld:
             new = np.arange(done, min(size, max(2 * done, 4 * _SCALE), done + 512))
             near = [np.broadcast_to(new, (len(new), len(new)))]
             if done:
-                near.append(self._beam(self.x[new], self._entries(self.x[new]), links[:done], 2 * FIRST_BEAM)[0])
+                entry = self._entries(self.x[new])
+                entry[entry >= done] = 0  # a row of the layer above that this one does not have yet
+                near.append(self._beam(self.x[new], entry, links[:done], 2 * FIRST_BEAM)[0])
             links[new] = self._choose(new, np.concatenate(near, axis=1))
             # The chosen ones link back, and drop links where they get too many.
             source, target = np.repeat(new, links.shape[1]), links[new].ravel()

@@ -59,7 +59,7 @@ def test_near_vectors_equal_all_pairs(spark, shard_rows):
         x[a:b] = x[a] + rng.normal(size=(b - a, 16)) * noise
     x *= rng.uniform(0.5, 2, (1200, 1))
     order = rng.permutation(1200)
-    label = [None if k % 97 == 0 else int(k % 7 == 0) for k in range(1200)]
+    label = [None if k % 97 == 0 else int(k % 19 == 0) for k in range(1200)]
     rows = [(int(order[k]), v.tolist(), label[k]) for k, v in enumerate(x)]
     df = spark.createDataFrame(rows + [(*r, 1) for r in ODD], "vec_id bigint, embedding array<double>, label int")
     got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_vectors(df, shard_rows=shard_rows).collect()}
