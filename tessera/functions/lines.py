@@ -35,8 +35,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DOUBLE_PATTERN = r"^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DOUBLE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?|NaN|Infinity)\z"
 
 BLANK = "blank"
 MISSING_FIELD = "missing_field"
@@ -65,12 +65,12 @@ LAYOUTS = {layout.name: layout for layout in (MATRIX, GRAPH, EMPLOYEE, DEPARTMEN
 
 def clean_line(line: Column) -> Column:
     """Step 1: one leading U+FEFF and one trailing CR removed."""
-    return F.regexp_replace(F.regexp_replace(line, "^﻿", ""), "\r$", "")
+    return F.regexp_replace(F.regexp_replace(line, "^﻿", ""), "\r\\z", "")
 
 
 def line_fields(line: Column) -> Column:
     """Steps 1-3: the trimmed fields of a raw line, an empty array when none remain."""
-    body = F.regexp_replace(clean_line(line), ",+$", "")
+    body = F.regexp_replace(clean_line(line), r",+\z", "")
     parts = F.split(body, ",", -1)
     return F.when(body == "", F.array().cast("array<string>")).otherwise(
         F.transform(parts, lambda f: F.trim(f)))

@@ -223,8 +223,7 @@ def _last_staged(spark: SparkSession, stage_dir: str, limit: int | None) -> int:
 
 
 def propagate(graph: DataFrame, rounds: int | None = 5, *, stage_dir: str | None = None,
-              on_round: Callable[[int, int], None] | None = None,
-              max_rounds: int = 100_000) -> Propagation:
+              on_round: Callable[[int, int], None] | None = None) -> Propagation:
     """Synchronous minimum-label rounds along listed edges.
 
     ``rounds`` fixes the number of rounds (no convergence test); ``None``
@@ -248,10 +247,9 @@ def propagate(graph: DataFrame, rounds: int | None = 5, *, stage_dir: str | None
     if state is None:
         seed = init_labels(graph).withColumn("changed", F.lit(True))
         state = cut_lineage(seed)
-    limit = rounds if rounds is not None else max_rounds
     keeper = RoundKeeper()
     r = start
-    while r < limit:
+    while rounds is None or r < rounds:
         if rounds is None and changed_counts and changed_counts[-1] == 0:
             break
         labels = state.select("vid", "label")
@@ -319,7 +317,7 @@ def undirected_components(graph: DataFrame) -> DataFrame:
 # -- reachability and walks ----------------------------------------------------------------
 
 
-def hop_distances(graph: DataFrame, sources: list[int], max_rounds: int = 100_000) -> DataFrame:
+def hop_distances(graph: DataFrame, sources: list[int]) -> DataFrame:
     """Fewest listed edges from any of ``sources`` to every reachable vertex: ``(vid, hops)``.
 
     Breadth-first search by frontier: each round joins only the newly
@@ -333,7 +331,7 @@ def hop_distances(graph: DataFrame, sources: list[int], max_rounds: int = 100_00
     frontier = seen
     keeper = RoundKeeper()
     hops = 0
-    for _ in range(max_rounds):
+    while True:
         hops += 1
         sending = F.broadcast(frontier) if fits_broadcast(frontier) else frontier
         reached = (edges.join(sending.select(F.col("vid").alias("src")), "src")
@@ -447,18 +445,20 @@ def pagerank(graph: DataFrame, damping: float = 0.85, tolerance: float = 1e-11,
         total = (summary["stored"] or 0.0) + (n - stored) / n
         if (summary["delta"] or 0.0) <= tolerance * total:
             break
+    else:
+        raise RuntimeError(f"the scores have not settled after {max_iterations} steps")
     scores = vertices(graph).join(y, "vid", "left")
     return scores.select("vid", (F.coalesce("y", teleport) / F.lit(total)).alias("score"))
 
 
-def converge_from(state: DataFrame, edges: DataFrame, max_rounds: int = 100_000) -> DataFrame:
+def converge_from(state: DataFrame, edges: DataFrame) -> DataFrame:
     """Run rounds from a ``(vid, label, changed)`` state until no label changes.
 
     Used to update labels incrementally: only the vertices marked
     ``changed`` send their labels in the first round.
     """
     keeper = RoundKeeper()
-    for _ in range(max_rounds):
+    while True:
         if state.where("changed").limit(1).count() == 0:
             break
         labels = state.select("vid", "label")

@@ -55,18 +55,18 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], rows_per_salt: int = 2_000_000,
-             sample_fraction: float = 0.01, max_salts: int = 512, seed: int = 17) -> DataFrame:
+             sample_fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """Keys whose estimated row count exceeds what one task should take, with a salt count each.
 
     A key is hot when a ``sample_fraction`` sample predicts at least
     ``rows_per_salt`` rows for it; it gets about one salt per
-    ``rows_per_salt`` rows, capped at ``max_salts``.  No more than
+    ``rows_per_salt`` rows.  No more than
     ``rows / rows_per_salt`` keys can qualify, so the result is small.
     """
     sample = df.select(*keys).sample(fraction=sample_fraction, seed=seed)
     counts = sample.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
     est = F.col("__n") / F.lit(sample_fraction)
-    salts = F.least(F.lit(max_salts), F.ceil(est / F.lit(rows_per_salt))).cast("int")
+    salts = F.ceil(est / F.lit(rows_per_salt)).cast("int")
     return (counts.where((est >= F.lit(rows_per_salt)) & (F.col("__n") >= F.lit(2)))
             .select(*keys, F.greatest(F.lit(2), salts).alias(_SALTS)))
 

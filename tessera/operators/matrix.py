@@ -97,9 +97,9 @@ def gram_matrix(m: DataFrame, *, rows_per_salt: int = 2_000_000) -> DataFrame:
              .where(F.col("a") <= F.col("b"))
              .select("a", "b", (F.col("__va") * F.col("__vb")).alias("v")))
     upper = pairs.groupBy("a", "b").agg(F.sum("v").alias("v"))
-    lower = upper.where(F.col("a") < F.col("b")).select(
-        F.col("b").alias("a"), F.col("a").alias("b"), "v")
-    return upper.unionByName(lower)
+    cell, mirrored = F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
+    both = F.when(F.col("a") < F.col("b"), F.array(cell, mirrored)).otherwise(F.array(cell))
+    return upper.select(F.explode(both).alias("c"), "v").select("c.a", "c.b", "v")
 
 
 # -- summaries ----------------------------------------------------------------
@@ -265,6 +265,8 @@ def dominant_singular_value(m: DataFrame, *, tolerance: float = 1e-12,
         sigma = estimate
         if converged:
             break
+    else:
+        raise RuntimeError(f"the singular value has not settled after {max_iterations} steps")
     return spark.createDataFrame([(float(sigma * fro),)], "sigma double")
 
 

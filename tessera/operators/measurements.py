@@ -10,7 +10,7 @@ Greenwald-Khanna quantile summary), whose memory does not grow with the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -40,9 +40,15 @@ def key_stats(readings: DataFrame) -> DataFrame:
         F.min(good).alias("lo"), F.max(good).alias("hi"), F.avg(good).alias("mean"))
 
 
+def utc_hour(time: Column) -> Column:
+    """Start of the UTC hour of a timestamp, whatever the session's time zone."""
+    micros = F.unix_micros(time)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
+
+
 def hourly_mean_per_key(readings: DataFrame) -> DataFrame:
     """Per key and UTC hour of recording time: reading count and mean value."""
-    hour = F.date_trunc("hour", F.col("recorded_at")).alias("window_start")
+    hour = utc_hour(F.col("recorded_at")).alias("window_start")
     return dedup_measurements(readings).groupBy("key", hour).agg(
         F.count(F.lit(1)).alias("readings"), _mean().alias("mean"))
 
@@ -51,8 +57,8 @@ def late_arrivals(readings: DataFrame, threshold_seconds: int = 3600) -> DataFra
     """Readings ingested more than ``threshold_seconds`` after recording, with the whole-second delay."""
     micros = F.unix_micros("ingested_at") - F.unix_micros("recorded_at")
     delay = F.floor(micros / F.lit(1_000_000)).cast("bigint")
-    return (dedup_measurements(readings)
-            .where(micros > F.lit(threshold_seconds * 1_000_000))
+    late = readings.where(micros > F.lit(threshold_seconds * 1_000_000))  # copies are equal, so filter first
+    return (dedup_measurements(late)
             .select("reading_id", "key", delay.alias("delay_seconds")))
 
 
@@ -67,7 +73,8 @@ def approx_quantiles_per_key(readings: DataFrame, accuracy: int = 10_000) -> Dat
 
 def approx_distinct_keys_per_day(readings: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Estimated distinct keys per UTC day of recording time (HyperLogLog++, relative error ``rsd``)."""
-    day = F.to_date(F.col("recorded_at")).alias("day")
+    days = F.floor(F.unix_micros("recorded_at") / F.lit(86_400_000_000)).cast("int")
+    day = F.date_add(F.lit("1970-01-01").cast("date"), days).alias("day")
     return readings.groupBy(day).agg(F.approx_count_distinct("key", rsd).alias("keys"))
 
 

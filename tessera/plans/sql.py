@@ -30,7 +30,7 @@ typed AS (
     list_transform(f, lambda x: CASE WHEN regexp_full_match(x, '[+-]?[0-9]+')
                                      THEN TRY_CAST(x AS BIGINT) END) AS ints,
     list_transform(f, lambda x: CASE WHEN regexp_full_match(x,
-        '[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)')
+        '[+-]?([0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?|NaN|Infinity)')
         THEN TRY_CAST(regexp_replace(x, '^\+', '') AS DOUBLE) END) AS dbls
   FROM split),
 judged AS (

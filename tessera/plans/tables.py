@@ -28,16 +28,15 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """``df`` split over all cores when its scan yields fewer partitions than that.
+    """``df`` split over all cores when its scan is a single partition.
 
     A small table stored as one Parquet row group is read by a single task,
     and everything before the first shuffle (a broadcast join emitting
     partial products, say) would run in that task.  Large inputs are read
     in many splits and pass through unchanged, with no extra shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    if df.rdd.getNumPartitions() == 1:
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
     return df
 
 
@@ -76,31 +75,40 @@ def _lines(spark, root):
 # -- landing lines -------------------------------------------------------------------
 
 def validate_landing_lines(spark: SparkSession, root: str) -> DataFrame:
-    return L.validate_landing_lines(_lines(spark, root))
+    """The rejected lines, written as a quarantine table and read back."""
+    return cut_lineage(L.validate_landing_lines(_lines(spark, root)))
 
 
 def landing_file_report(spark: SparkSession, root: str) -> DataFrame:
     return L.landing_file_report(_lines(spark, root))
 
 
+def _quarantined(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """All lines, once the rejected ones of the files below ``folder`` are written as a quarantine table."""
+    lines = _lines(spark, root)
+    rejected = L.validate_landing_lines(lines.where(F.col("path").startswith(folder)))
+    rejected.write.parquet(scratch_path(spark, "rejected"))
+    return lines
+
+
 def read_matrix_lines(spark: SparkSession, root: str) -> DataFrame:
-    return L.read_matrix_lines(_lines(spark, root))
+    return L.read_matrix_lines(_quarantined(spark, root, "matrix/"))
 
 
 def read_adjacency_lines(spark: SparkSession, root: str) -> DataFrame:
-    return L.read_adjacency_lines(_lines(spark, root))
+    return L.read_adjacency_lines(_quarantined(spark, root, "graph/"))
 
 
 def read_employee_lines(spark: SparkSession, root: str) -> DataFrame:
-    return L.read_employee_lines(_lines(spark, root))
+    return L.read_employee_lines(_quarantined(spark, root, "emp/"))
 
 
 def read_department_lines(spark: SparkSession, root: str) -> DataFrame:
-    return L.read_department_lines(_lines(spark, root))
+    return L.read_department_lines(_quarantined(spark, root, "dept/"))
 
 
 def read_measurement_lines(spark: SparkSession, root: str) -> DataFrame:
-    return L.read_measurement_lines(_lines(spark, root))
+    return L.read_measurement_lines(_quarantined(spark, root, "meas/"))
 
 
 # -- writers and staging --------------------------------------------------------------
@@ -208,7 +216,8 @@ def matmul_row_top_cells(spark: SparkSession, root: str) -> DataFrame:
 
 
 def invalid_matrix_entries(spark: SparkSession, root: str) -> DataFrame:
-    return M.invalid_matrix_entries(_m(spark, root), _n(spark, root))
+    """The flagged entries, written as a quarantine table and read back."""
+    return cut_lineage(M.invalid_matrix_entries(_m(spark, root), _n(spark, root)))
 
 
 def dominant_singular_value(spark: SparkSession, root: str) -> DataFrame:
@@ -257,7 +266,7 @@ def component_sizes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def connected_components(spark: SparkSession, root: str) -> DataFrame:
-    return G.connected_components(_g(spark, root))
+    return G.connected_components(_g(spark, root), stage_dir=scratch_path(spark, "labels"))
 
 
 def component_sizes_converged(spark: SparkSession, root: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, LongType, StructField, StructType, TimestampType)
 
+from tessera.operators.measurements import utc_hour
 from tessera.streaming.common import BatchTable, run_available
 
 READING_SCHEMA = StructType([
@@ -110,7 +111,7 @@ def final_hourly_means(spark: SparkSession, tables: dict[str, BatchTable]) -> Da
     """Closed windows plus the windows still open once the whole source has arrived."""
     closed = tables["windows"].read(spark).select(*WINDOW_SCHEMA.fieldNames())
     readings = tables["readings"].read(spark)
-    hour = F.date_trunc("hour", F.col("recorded_at")).alias("window_start")
+    hour = utc_hour(F.col("recorded_at")).alias("window_start")
     all_windows = readings.groupBy("key", hour).agg(
         F.count(F.lit(1)).alias("readings"), F.avg("value").alias("mean"))
     still_open = all_windows.join(closed.select("key", "window_start"), ["key", "window_start"], "left_anti")
