@@ -14,8 +14,8 @@ reaches ``v`` by a directed path of at most ``r`` edges.
 Iteration is driven from the driver, but only a count per round comes back.
 Each round touches only the *frontier* -- vertices whose label changed in the
 previous round -- because a label that did not change has already been sent.
-The edge table is deduplicated and hash-partitioned by source once and then
-reused by every round; labels are cut from their lineage every round, into a
+The edge table is deduplicated and written once and then reused by every
+round; labels are cut from their lineage every round, into a
 user-given staging folder (resumable) or the session's checkpoint folder.
 """
 
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.components import components_of_edges
 from tessera.operators.joins import fits_broadcast, skew_safe_join
-from tessera.session import RoundKeeper, bucketed, cut_lineage, is_committed
+from tessera.session import RoundKeeper, claim_stage, cut_lineage, finished_attempt, stage_once
 
 # -- edges, vertices and cleaning -------------------------------------------------
 
@@ -178,26 +178,27 @@ class Propagation:
         return len(self.changed_per_round)
 
 
-def iteration_table(df: DataFrame, key: str) -> DataFrame:
-    """Materialise a table that every round of an iterative job joins on ``key``.
+def iteration_table(df: DataFrame) -> DataFrame:
+    """Materialise a table that every round of an iterative job joins.
 
-    A table within the broadcast threshold is checkpointed and broadcast to
-    the joins; a larger one is written bucketed by ``key``, so rounds shuffle
-    only the state joined with it.
+    It is written once, in no particular layout: a hub may own a large share
+    of the edges, and adaptive execution can split such a key only while it
+    shuffles, not in a table that is already laid out by key.
     """
-    if fits_broadcast(df):
-        return cut_lineage(df)
-    return bucketed(df, key, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return cut_lineage(df)
 
 
 def _prepared_edges(graph: DataFrame) -> DataFrame:
     """Distinct edges without self-loops, materialised once for the rounds."""
-    return iteration_table(distinct_edges(graph).where(F.col("src") != F.col("dst")), "src")
+    return iteration_table(distinct_edges(graph).where(F.col("src") != F.col("dst")))
 
 
-def _round(labels: DataFrame, frontier: DataFrame, edges: DataFrame) -> DataFrame:
-    """One synchronous round; returns ``(vid, label, changed)`` for every labelled vertex."""
-    sending = F.broadcast(frontier) if fits_broadcast(frontier) else frontier
+def _round(labels: DataFrame, frontier: DataFrame, edges: DataFrame, senders: int | None = None) -> DataFrame:
+    """One synchronous round; returns ``(vid, label, changed)`` for every labelled vertex.
+
+    ``senders`` is the number of rows of ``frontier``, where that is known.
+    """
+    sending = F.broadcast(frontier) if fits_broadcast(frontier, senders) else frontier
     messages = (edges.join(sending.select(F.col("vid").alias("src"), "label"), "src")
                 .groupBy(F.col("dst").alias("vid")).agg(F.min("label").alias("offer")))
     merged = labels.join(messages, "vid", "full_outer")
@@ -206,31 +207,44 @@ def _round(labels: DataFrame, frontier: DataFrame, edges: DataFrame) -> DataFram
     return merged.select("vid", best.alias("label"), F.coalesce(changed, F.lit(False)).alias("changed"))
 
 
-def _stage_round(spark: SparkSession, df: DataFrame, stage_dir: str | None, r: int) -> DataFrame:
-    if stage_dir is None:
-        return cut_lineage(df)
-    path = f"{stage_dir.rstrip('/')}/round={r}"
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+def _jump(step: DataFrame, labels: DataFrame) -> DataFrame:
+    """Let every vertex of a round also take what its label's own vertex was labelled before the round.
+
+    Whatever reaches that vertex reaches this one too, so labels settle on the
+    same values in far fewer rounds on long chains.
+    """
+    own = labels.select(F.col("vid").alias("label"), F.col("label").alias("offer")).where("offer < label")
+    closer = F.col("offer").isNotNull()
+    return (step.join(own, "label", "left")
+            .select("vid", F.coalesce("offer", "label").alias("label"), (F.col("changed") | closer).alias("changed")))
+
+
+def _round_dir(stage_dir: str, r: int) -> str:
+    return f"{stage_dir.rstrip('/')}/round={r}"
 
 
 def _last_staged(spark: SparkSession, stage_dir: str, limit: int | None) -> int:
     """Highest round ``r`` (within ``limit``) whose staged labels finished writing; 0 if none."""
     r = 0
-    while (limit is None or r < limit) and is_committed(spark, f"{stage_dir.rstrip('/')}/round={r + 1}"):
+    while (limit is None or r < limit) and finished_attempt(spark, _round_dir(stage_dir, r + 1)):
         r += 1
     return r
 
 
-def propagate(graph: DataFrame, rounds: int | None = 5, *, stage_dir: str | None = None,
+def propagate(graph: DataFrame, rounds: int | None = 5, *, stage_dir: str | None = None, jump: bool = False,
               on_round: Callable[[int, int], None] | None = None) -> Propagation:
     """Synchronous minimum-label rounds along listed edges.
 
     ``rounds`` fixes the number of rounds (no convergence test); ``None``
     runs until a round changes no label.  With ``stage_dir`` every round's
     labels are written to ``stage_dir/round=<r>`` and a rerun resumes after
-    the last completely written round, with the same result.
+    the last completely written round, with the same result; rounds of
+    another graph or kind raise :class:`~tessera.session.StageMismatch`.
+    ``jump`` also follows labels of labels, which changes how many rounds it
+    takes to settle but not the settled labels.
     """
+    if jump and rounds is not None:
+        raise ValueError("jumping changes the labels after a fixed number of rounds")
     spark = graph.sparkSession
     graph = graph.select("vid", "adj")
     edges = _prepared_edges(graph)
@@ -238,12 +252,11 @@ def propagate(graph: DataFrame, rounds: int | None = 5, *, stage_dir: str | None
     changed_counts: list[int] = []
     state = None
     if stage_dir is not None:
+        claim_stage(spark, stage_dir, **{"jumping" if jump else "plain": graph})
         start = _last_staged(spark, stage_dir, rounds)
-        if start:
-            state = spark.read.parquet(f"{stage_dir.rstrip('/')}/round={start}")
-            for r in range(1, start + 1):
-                staged = spark.read.parquet(f"{stage_dir.rstrip('/')}/round={r}")
-                changed_counts.append(staged.where("changed").count())
+        for r in range(1, start + 1):
+            state = spark.read.parquet(finished_attempt(spark, _round_dir(stage_dir, r)))
+            changed_counts.append(state.where("changed").count())
     if state is None:
         seed = init_labels(graph).withColumn("changed", F.lit(True))
         state = cut_lineage(seed)
@@ -255,11 +268,10 @@ def propagate(graph: DataFrame, rounds: int | None = 5, *, stage_dir: str | None
         labels = state.select("vid", "label")
         frontier = state.where("changed").select("vid", "label")
         r += 1
-        step = _round(labels, frontier, edges)
-        if stage_dir is not None:
-            state = _stage_round(spark, step, stage_dir, r)
-        else:
-            state = keeper.keep(step)
+        step = _round(labels, frontier, edges, changed_counts[-1] if changed_counts else None)
+        if jump:
+            step = _jump(step, labels)
+        state = keeper.keep(step) if stage_dir is None else stage_once(step, _round_dir(stage_dir, r))
         n_changed = state.where("changed").count()
         changed_counts.append(n_changed)
         if on_round is not None:
@@ -274,12 +286,12 @@ def propagate_labels(graph: DataFrame, rounds: int = 5, stage_dir: str | None =
 
 def connected_components(graph: DataFrame, stage_dir: str | None = None) -> DataFrame:
     """Labels after propagation converges: the smallest vid with a line reaching each vertex."""
-    return propagate(graph, None, stage_dir=stage_dir).labels
+    return propagate(graph, None, stage_dir=stage_dir, jump=True).labels
 
 
 def component_sizes(graph: DataFrame, rounds: int | None = 5, stage_dir: str | None = None) -> DataFrame:
     """The graph job: propagate (five rounds by default, ``None`` to converge), count per label."""
-    return label_sizes(propagate(graph, rounds, stage_dir=stage_dir).labels)
+    return label_sizes(propagate(graph, rounds, stage_dir=stage_dir, jump=rounds is None).labels)
 
 
 def label_changes_per_round(graph: DataFrame) -> DataFrame:
@@ -314,6 +326,25 @@ def undirected_components(graph: DataFrame) -> DataFrame:
             .select("vid", F.coalesce("label", "vid").alias("label")))
 
 
+def merge_lines(graph: DataFrame, added: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add adjacency lines to a graph, with edge direction ignored.
+
+    Returns the updated ``(vid, label)`` of every vertex, and per stored group
+    ``(old_label, new_label, vertices)``: its smallest id, that of the updated
+    group which holds it, and how many vertices it had.  Groups with an equal
+    ``new_label`` have merged.  Only the links from each vertex to its group's
+    smallest id enter the update, not the stored edges.
+    """
+    stored = cut_lineage(undirected_components(graph))
+    links = stored.select(F.col("vid").alias("src"), F.col("label").alias("dst")).unionByName(neighbor_edges(added))
+    known = stored.select("vid").unionByName(vertices(added)).distinct()
+    updated = cut_lineage(known.join(components_of_edges(links), "vid", "left")
+                          .select("vid", F.coalesce("label", "vid").alias("label")))
+    groups = stored.groupBy(F.col("label").alias("old_label")).agg(F.count(F.lit(1)).alias("vertices"))
+    moved = updated.select(F.col("vid").alias("old_label"), F.col("label").alias("new_label"))
+    return updated, groups.join(moved, "old_label").select("old_label", "new_label", "vertices")
+
+
 # -- reachability and walks ----------------------------------------------------------------
 
 
@@ -324,7 +355,7 @@ def hop_distances(graph: DataFrame, sources: list[int]) -> DataFrame:
     reached vertices with the edges and keeps ids not seen before.
     """
     spark = graph.sparkSession
-    edges = iteration_table(distinct_edges(graph).where(F.col("src") != F.col("dst")), "src")
+    edges = _prepared_edges(graph)
     wanted = spark.createDataFrame([(int(s),) for s in sources], "vid bigint")
     present = vertices(graph).join(F.broadcast(wanted), "vid")
     seen = cut_lineage(present.select("vid", F.lit(0).alias("hops")))
@@ -357,7 +388,7 @@ def two_hop_path_counts(graph: DataFrame) -> DataFrame:
 
 def three_hop_path_counts(graph: DataFrame) -> DataFrame:
     """``A^3``: directed three-step walks per ``(src, dst)``, from the aggregated ``A^2``."""
-    two = two_hop_path_counts(graph).select("src", F.col("dst").alias("__m"), F.col("paths").alias("__c"))
+    two = cut_lineage(two_hop_path_counts(graph)).select("src", F.col("dst").alias("__m"), F.col("paths").alias("__c"))
     e = distinct_edges(graph).select(F.col("src").alias("__m2"), "dst")
     walks = skew_safe_join(two, e, ["__m"], ["__m2"])
     return walks.groupBy("src", "dst").agg(F.sum("__c").cast("bigint").alias("walks"))
@@ -399,11 +430,9 @@ def pagerank(graph: DataFrame, damping: float = 0.85, tolerance: float = 1e-11,
     Vertices without in-edges keep ``y = 1/n``, so their shares are summed
     once into a fixed per-target table; the state holds only the vertices
     with in-edges, and the edges kept for the rounds are those leaving them.
-    A step joins those edges (materialised once, broadcast or bucketed by
-    source by :func:`iteration_table`) with ``y``, adds the fixed shares and
-    sums per target; that sum comes out hash-partitioned by vertex, matching
-    a bucketed edge table.  ``steps_per_checkpoint`` steps run as one plan,
-    then the state is checkpointed and the L1 change of the last step
+    A step joins those edges (materialised once) with ``y``, adds the fixed
+    shares and sums per target.  ``steps_per_checkpoint`` steps run as one plan,
+    then the state is checkpointed and the L1 change over these steps
     (relative to the total) is the one number returned to the driver;
     iteration stops below ``tolerance``.
     """
@@ -418,7 +447,7 @@ def pagerank(graph: DataFrame, damping: float = 0.85, tolerance: float = 1e-11,
     targets = e.select(F.col("dst").alias("src")).distinct()
     from_targets = weighted.join(targets, "src", "left_semi")
     from_sources = weighted.join(targets, "src", "left_anti")
-    edges = iteration_table(from_targets, "src")
+    edges = iteration_table(from_targets)
     fixed = cut_lineage(from_sources.groupBy("dst").agg((F.sum("wt") * teleport).alias("share")))
 
     def step(y: DataFrame) -> DataFrame:
@@ -433,11 +462,10 @@ def pagerank(graph: DataFrame, damping: float = 0.85, tolerance: float = 1e-11,
     done, total = 0, 1.0
     while done < max_iterations:
         batch = min(steps_per_checkpoint, max_iterations - done)
-        before = y
-        for _ in range(batch - 1):
-            before = step(before)
-        after = step(before).join(before.select("vid", F.col("y").alias("old")), "vid")
-        state = keeper.keep(after)
+        after = y
+        for _ in range(batch):
+            after = step(after)
+        state = keeper.keep(after.join(y.select("vid", F.col("y").alias("old")), "vid"))
         done += batch
         summary = state.agg(F.sum(F.abs(F.col("y") - F.col("old"))).alias("delta"),
                             F.sum("y").alias("stored")).collect()[0]

@@ -1,21 +1,20 @@
 """Equi-joins that survive a hot key.
 
-A join key that holds a large share of one side (a matrix column every row
-touches, a department half the staff belongs to) sends all of its rows to a
-single shuffle partition.  :func:`skew_safe_join` avoids that in two ways:
-
-* when the other side is provably small -- Catalyst's own size estimate of
-  its optimized plan is below the broadcast threshold -- it is broadcast and
-  the large side is never shuffled;
-* otherwise the hot keys of the large side are found from a sample, each hot
-  key's rows are spread over several salt values, and the matching rows of
-  the other side are replicated once per salt.  Cold keys keep salt 0, so
-  they shuffle exactly as in a plain join.
-
-The set of hot keys is bounded by construction (a key needs an estimated
-``rows_per_salt`` rows), so the table describing them is tiny and broadcast
-safely.  Correctness never depends on the sample: every salt value of a key
-meets every replicated partner row.
+A join key that holds a large share of the rows (a matrix column every row
+touches, a department half the staff belongs to) sends all of them, and all
+the pairs they form, to a single shuffle partition.  :func:`skew_safe_join`
+avoids that in two ways:
+
+* when the other side is small by its counted rows, it is broadcast and the
+  large side is never shuffled;
+* otherwise the pairs that each key will form are counted from both sides.  A
+  key with more than one task should emit has its rows of the first side spread
+  over several salt values, and the matching rows of the other side are
+  replicated once per salt.  All other keys keep salt 0, so they shuffle
+  exactly as in a plain join.
+
+The result does not depend on the counts: every salt value of a key meets
+every replicated partner row.
 """
 
 from __future__ import annotations
@@ -25,6 +24,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import cut_lineage
+
+#: Pairs of one key that a single task may form.
+PAIRS_PER_SALT = 20_000_000
+
 _SALT = "__salt"
 _SALTS = "__salts"
 
@@ -48,47 +52,44 @@ def broadcast_threshold(df: DataFrame) -> int:
     return int(value)
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """True when ``df``'s estimated size is within the session's broadcast threshold."""
-    limit = broadcast_threshold(df)
-    return limit > 0 and estimated_bytes(df) <= limit
+def _row_bytes(df: DataFrame) -> int:
+    """Bytes that a row takes in memory, at Spark's default size of each column's type."""
+    return 8 + df._jdf.schema().defaultSize()
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], rows_per_salt: int = 2_000_000,
-             sample_fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Keys whose estimated row count exceeds what one task should take, with a salt count each.
+def fits_broadcast(df: DataFrame, rows: int | None = None) -> bool:
+    """True when ``df`` takes no more memory than the session's broadcast threshold.
 
-    A key is hot when a ``sample_fraction`` sample predicts at least
-    ``rows_per_salt`` rows for it; it gets about one salt per
-    ``rows_per_salt`` rows.  No more than
-    ``rows / rows_per_salt`` keys can qualify, so the result is small.
+    Estimates from compressed files, or from before an ``explode``, can be far
+    too low, so a table that looks small has its rows counted unless the caller
+    knows their number.
     """
-    sample = df.select(*keys).sample(fraction=sample_fraction, seed=seed)
-    counts = sample.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-    est = F.col("__n") / F.lit(sample_fraction)
-    salts = F.ceil(est / F.lit(rows_per_salt)).cast("int")
-    return (counts.where((est >= F.lit(rows_per_salt)) & (F.col("__n") >= F.lit(2)))
-            .select(*keys, F.greatest(F.lit(2), salts).alias(_SALTS)))
+    limit = broadcast_threshold(df)
+    if limit <= 0 or (rows is None and estimated_bytes(df) > limit):
+        return False
+    most = limit // _row_bytes(df)
+    return (df.limit(most + 1).count() if rows is None else rows) <= most
 
 
-def _materialize_hot(big: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame | None:
-    """Hot keys of ``big`` as a small in-memory table, or None when no key is hot.
+def hot_keys(big: DataFrame, small: DataFrame, big_keys: Sequence[str], small_keys: Sequence[str],
+             pairs_per_salt: int) -> DataFrame:
+    """Keys that form more than ``pairs_per_salt`` pairs, with a salt count each.
 
-    The list is bounded by ``rows / rows_per_salt`` entries, so bringing it to
-    the driver once is cheap and spares the sample from being recomputed by
-    both sides of the salted join.
+    A key gets one salt per ``pairs_per_salt`` pairs, but no more than it has
+    rows in ``big``.
     """
-    table = hot_keys(big, keys, rows_per_salt=rows_per_salt)
-    rows = table.collect()
-    if not rows:
-        return None
-    return big.sparkSession.createDataFrame(rows, schema=table.schema)
+    left = big.groupBy(*big_keys).agg(F.count(F.lit(1)).alias("__left_rows"))
+    right = small.groupBy(*[F.col(s).alias(b) for b, s in zip(big_keys, small_keys)]).agg(
+        F.count(F.lit(1)).alias("__right_rows"))
+    pairs = F.col("__left_rows").cast("double") * F.col("__right_rows")
+    salts = F.least(F.col("__left_rows"), F.ceil(pairs / F.lit(pairs_per_salt))).cast("int")
+    return (left.join(right, list(big_keys)).where(pairs > F.lit(pairs_per_salt))
+            .select(*big_keys, salts.alias(_SALTS)).where(F.col(_SALTS) > 1))
 
 
 def skew_safe_join(big: DataFrame, small: DataFrame, big_keys: Sequence[str],
-                   small_keys: Sequence[str], *, hot: DataFrame | None = None,
-                   salt_of: Sequence[Column] | None = None,
-                   rows_per_salt: int = 2_000_000, allow_broadcast: bool = True) -> DataFrame:
+                   small_keys: Sequence[str], *, salt_of: Sequence[Column] | None = None,
+                   pairs_per_salt: int = PAIRS_PER_SALT, allow_broadcast: bool = True) -> DataFrame:
     """Inner equi-join ``big.big_keys == small.small_keys``; all columns of both sides kept.
 
     Column names of the two sides must not clash.  ``salt_of`` lists the
@@ -97,19 +98,18 @@ def skew_safe_join(big: DataFrame, small: DataFrame, big_keys: Sequence[str],
     cond = [big[b] == small[s] for b, s in zip(big_keys, small_keys)]
     if allow_broadcast and fits_broadcast(small):
         return big.join(F.broadcast(small), cond, "inner")
-    if hot is None:
-        hot = _materialize_hot(big, big_keys, rows_per_salt)
-    if hot is None:
+    hot = cut_lineage(hot_keys(big, small, big_keys, small_keys, pairs_per_salt))
+    if hot.isEmpty():
         return big.join(small, cond, "inner")
     hot_big = hot.select(*[F.col(b).alias(b) for b in big_keys], F.col(_SALTS))
     hot_small = hot.select(*[F.col(b).alias(s) for b, s in zip(big_keys, small_keys)],
                            F.col(_SALTS).alias(_SALTS + "_r"))
     spread = salt_of if salt_of is not None else [F.col(c) for c in big.columns]
-    big_salted = (big.join(F.broadcast(hot_big), list(big_keys), "left")
+    big_salted = (big.join(hot_big, list(big_keys), "left")
                   .withColumn(_SALT, F.when(F.col(_SALTS).isNull(), F.lit(0))
                               .otherwise(F.pmod(F.xxhash64(*spread), F.col(_SALTS)).cast("int")))
                   .drop(_SALTS))
-    small_salted = (small.join(F.broadcast(hot_small), list(small_keys), "left")
+    small_salted = (small.join(hot_small, list(small_keys), "left")
                     .withColumn(_SALT + "_r", F.explode(F.sequence(
                         F.lit(0), F.coalesce(F.col(_SALTS + "_r") - 1, F.lit(0)))))
                     .drop(_SALTS + "_r"))

@@ -15,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.joins import broadcast_threshold, fits_broadcast, skew_safe_join
+from tessera.operators.joins import PAIRS_PER_SALT, broadcast_threshold, fits_broadcast, skew_safe_join
 from tessera.session import RoundKeeper, cut_lineage
 
 # -- sums ---------------------------------------------------------------------
@@ -48,7 +48,7 @@ def sum_cells(entries: DataFrame, *, keep_negative_zero: bool = False) -> DataFr
 # -- products -----------------------------------------------------------------
 
 
-def partial_products(m: DataFrame, n: DataFrame, *, rows_per_salt: int = 2_000_000) -> DataFrame:
+def partial_products(m: DataFrame, n: DataFrame, *, pairs_per_salt: int = PAIRS_PER_SALT) -> DataFrame:
     """One row per pair of an M entry ``(i, k)`` and an N entry ``(k, j)``: ``v = M.v * N.v``.
 
     Repeated entries pair separately.  The join key is M's column, which can
@@ -58,13 +58,13 @@ def partial_products(m: DataFrame, n: DataFrame, *, rows_per_salt: int = 2_000_0
     """
     left = m.select(F.col("i").alias("__i"), F.col("j").alias("__k"), F.col("v").alias("__a"))
     right = n.select(F.col("i").alias("__k2"), F.col("j").alias("__j"), F.col("v").alias("__b"))
-    pairs = skew_safe_join(left, right, ["__k"], ["__k2"], rows_per_salt=rows_per_salt)
+    pairs = skew_safe_join(left, right, ["__k"], ["__k2"], pairs_per_salt=pairs_per_salt)
     return pairs.select(F.col("__i").alias("i"), F.col("__j").alias("j"),
                         (F.col("__a") * F.col("__b")).alias("v"))
 
 
 def matmul(m: DataFrame, n: DataFrame, *, keep_negative_zero: bool = False,
-           rows_per_salt: int = 2_000_000) -> DataFrame:
+           pairs_per_salt: int = PAIRS_PER_SALT) -> DataFrame:
     """Sparse product ``C = M x N``: ``C[i, j] = sum_k M[i, k] * N[k, j]``.
 
     A cell exists exactly when some ``k`` is stored on both sides; null
@@ -72,7 +72,7 @@ def matmul(m: DataFrame, n: DataFrame, *, keep_negative_zero: bool = False,
     partial products stream from the join straight into the partial
     aggregate of the same stage, so they are never stored.
     """
-    return sum_cells(partial_products(m, n, rows_per_salt=rows_per_salt),
+    return sum_cells(partial_products(m, n, pairs_per_salt=pairs_per_salt),
                      keep_negative_zero=keep_negative_zero)
 
 
@@ -81,7 +81,7 @@ def matmul_vector(m: DataFrame, x: DataFrame) -> DataFrame:
     return matmul(m, x)
 
 
-def gram_matrix(m: DataFrame, *, rows_per_salt: int = 2_000_000) -> DataFrame:
+def gram_matrix(m: DataFrame, *, pairs_per_salt: int = PAIRS_PER_SALT) -> DataFrame:
     """``M^T M``: ``G[a, b] = sum_i M[i, a] * M[i, b]``, columns ``(a, b, v)``.
 
     Every ordered pair of stored rows sharing ``i`` contributes its product
@@ -93,7 +93,7 @@ def gram_matrix(m: DataFrame, *, rows_per_salt: int = 2_000_000) -> DataFrame:
     rows = m.select("i", "j", "v")
     left = rows.select(F.col("i").alias("__i"), F.col("j").alias("a"), F.col("v").alias("__va"))
     right = rows.select(F.col("i").alias("__i2"), F.col("j").alias("b"), F.col("v").alias("__vb"))
-    pairs = (skew_safe_join(left, right, ["__i"], ["__i2"], rows_per_salt=rows_per_salt)
+    pairs = (skew_safe_join(left, right, ["__i"], ["__i2"], pairs_per_salt=pairs_per_salt)
              .where(F.col("a") <= F.col("b"))
              .select("a", "b", (F.col("__va") * F.col("__vb")).alias("v")))
     upper = pairs.groupBy("a", "b").agg(F.sum("v").alias("v"))
@@ -212,8 +212,8 @@ def dominant_singular_value(m: DataFrame, *, tolerance: float = 1e-12,
     (``u = M x``, ``y = M^T u``).  M is first divided by its Frobenius norm,
     which bounds every singular value by one, so ``steps_per_checkpoint``
     steps run as one plan without overflow and without a scalar from the
-    driver; the vector is then checkpointed, renormalised, and the growth of
-    the last step gives the estimate.  Absent cells are zero; cells that are
+    driver; the vector is then checkpointed, renormalised, and its growth over
+    these steps gives the estimate.  Absent cells are zero; cells that are
     null or not finite are left out.
     """
     spark = m.sparkSession
@@ -246,21 +246,17 @@ def dominant_singular_value(m: DataFrame, *, tolerance: float = 1e-12,
     done = 0
     while done < max_iterations:
         batch = min(steps_per_checkpoint, max_iterations - done)
-        before = x
-        for _ in range(batch - 1):
-            before = step(before)
-        after = step(before).join(before.select("j", F.col("x").alias("old")), "j", "full_outer")
-        state = keeper.keep(after)
+        for _ in range(batch):
+            x = step(x)
+        state = keeper.keep(x)
         done += batch
-        sums = state.agg(F.sum(F.col("x") * F.col("x")).alias("a"),
-                         F.sum(F.col("old") * F.col("old")).alias("b")).collect()[0]
-        a, b = sums["a"] or 0.0, sums["b"] or 0.0
-        if a == 0.0 or b == 0.0:
+        a = state.agg(F.sum(F.col("x") * F.col("x")).alias("a")).collect()[0]["a"] or 0.0
+        if a == 0.0:
             sigma = 0.0
             break
-        # |M^T M x| / |x| tends to the largest eigenvalue of M^T M, sigma^2.
-        estimate = (a / b) ** 0.25
-        x = state.where(F.col("x").isNotNull()).select("j", (F.col("x") / F.lit(a ** 0.5)).alias("x"))
+        # From a vector of length one, each step grows it towards sigma^2 times.
+        estimate = a ** (0.25 / batch)
+        x = state.select("j", (F.col("x") / F.lit(a ** 0.5)).alias("x"))
         converged = abs(estimate - sigma) <= tolerance * estimate
         sigma = estimate
         if converged:
@@ -270,27 +266,46 @@ def dominant_singular_value(m: DataFrame, *, tolerance: float = 1e-12,
     return spark.createDataFrame([(float(sigma * fro),)], "sigma double")
 
 
+def _numbered(ids: DataFrame) -> DataFrame:
+    """``(id, n)``: the distinct ids numbered from 0 without gaps, in no particular order.
+
+    Rows are numbered within their partition; only one count per partition is
+    needed to place the partitions one after another.
+    """
+    position = F.monotonically_increasing_id()
+    placed = cut_lineage(ids.distinct().withColumn("p", position)).select(
+        "id", F.shiftright("p", 33).alias("part"), F.col("p").bitwiseAND(F.lit((1 << 33) - 1)).alias("k"))
+    parts = placed.groupBy("part").agg(F.count(F.lit(1)).alias("c"))
+    before = F.sum("c").over(Window.orderBy("part")) - F.col("c")
+    return placed.join(parts.select("part", before.alias("before")), "part").select(
+        "id", (F.col("before") + F.col("k")).cast("int").alias("n"))
+
+
 def low_rank_factors(m: DataFrame, *, rank: int = 8, iterations: int = 15,
                      reg: float = 0.05, seed: int = 7):
     """Fit row and column factors whose dot products approximate M's stored cells.
 
     Uses Spark ML's alternating least squares on the finite summed cells.
     Returns ``(row_factors, column_factors)`` DataFrames ``(id, factors)``.
-    Indices are shifted to be non-negative for the fit and shifted back.
+    The fit takes 32-bit numbers only, so rows and columns are numbered for it;
+    their ids may be any 64-bit values.
     """
     from pyspark.ml.recommendation import ALS
 
-    cells = _finite_cells(m)
-    lows = cells.agg(F.min("i").alias("mi"), F.min("j").alias("mj")).collect()[0]
-    di, dj = min(0, lows["mi"] or 0), min(0, lows["mj"] or 0)
-    train = cells.select((F.col("i") - di).cast("int").alias("row"),
-                         (F.col("j") - dj).cast("int").alias("col"), F.col("v").alias("rating"))
+    cells = cut_lineage(_finite_cells(m))
+    rows = cut_lineage(_numbered(cells.select(F.col("i").alias("id"))))
+    cols = cut_lineage(_numbered(cells.select(F.col("j").alias("id"))))
+    train = (cells.join(rows.select(F.col("id").alias("i"), F.col("n").alias("row")), "i")
+             .join(cols.select(F.col("id").alias("j"), F.col("n").alias("col")), "j")
+             .select("row", "col", F.col("v").alias("rating")))
     model = ALS(rank=rank, maxIter=iterations, regParam=reg, userCol="row", itemCol="col",
                 ratingCol="rating", nonnegative=False, seed=seed,
                 coldStartStrategy="nan").fit(train)
-    rows = model.userFactors.select((F.col("id") + di).cast("bigint").alias("id"), "features")
-    cols = model.itemFactors.select((F.col("id") + dj).cast("bigint").alias("id"), "features")
-    return rows.withColumnRenamed("features", "factors"), cols.withColumnRenamed("features", "factors")
+
+    def with_ids(factors: DataFrame, numbers: DataFrame) -> DataFrame:
+        return factors.withColumnRenamed("id", "n").join(numbers, "n").select("id", F.col("features").alias("factors"))
+
+    return with_ids(model.userFactors, rows), with_ids(model.itemFactors, cols)
 
 
 def reconstruct(cells: DataFrame, row_factors: DataFrame, col_factors: DataFrame) -> DataFrame:
@@ -302,32 +317,49 @@ def reconstruct(cells: DataFrame, row_factors: DataFrame, col_factors: DataFrame
     return joined.select("i", "j", "v", dot.alias("estimate"))
 
 
-def sampled_matmul(m: DataFrame, n: DataFrame, *, pair_budget: int = 200_000,
-                   seed: int = 11) -> DataFrame:
-    """Unbiased estimate of ``M x N`` that bounds the partial products per shared index.
+def sampled_matmul(m: DataFrame, n: DataFrame, *, rate: float = 0.1, seed: int = 11) -> DataFrame:
+    """Unbiased estimate of ``M x N`` from a sample of its partial products.
 
-    For a shared index ``k`` with ``a_k`` M entries and ``b_k`` N entries,
-    all ``a_k * b_k`` products are formed when that is within
-    ``pair_budget``.  Otherwise M's entries of column ``k`` are kept with
-    probability proportional to ``|M.v|`` (expected ``pair_budget / b_k`` of
-    them) and re-weighted by ``1 / p``, so the expected value of every cell
-    equals the exact product while a hot ``k`` yields about ``pair_budget``
-    products.  The coin is a hash of the entry and ``seed``, so reruns and
-    recomputed tasks draw the same sample.  Output ``(i, j, v)``.
+    An entry of M weighs its size times the summed sizes of the N row that it
+    meets, which is what its products add to the result.  It is kept with
+    probability ``p = rate + (1 - rate) * min(1, rate * weight / mean weight)``
+    and counts ``1 / p`` times, so the expected value of every cell is the exact
+    one, heavy entries are always kept, and no value grows more than
+    ``1 / rate`` times.  At most about twice ``rate`` of M's entries take part,
+    in a hot column as elsewhere; a rate of 1 gives the exact product.  Entries
+    with a weight that is not finite are always kept.
+
+    The coin is a hash of the entry and ``seed``, so reruns and recomputed tasks
+    draw the same sample.  Output ``(i, j, v)``.
     """
-    a = m.where(F.col("v").isNotNull()).select("i", F.col("j").alias("k"), "v")
-    b_stats = n.groupBy(F.col("i").alias("k")).agg(F.count(F.lit(1)).alias("b_k"))
-    a_stats = a.groupBy("k").agg(F.count(F.lit(1)).alias("a_k"),
-                                 F.sum(F.when(_nonfinite(F.col("v")), F.lit(0.0))
-                                       .otherwise(F.abs("v"))).alias("w_k"))
-    stats = a_stats.join(b_stats, "k")
-    stats = stats.withColumn("keep", F.when(F.col("a_k") * F.col("b_k") <= pair_budget, F.lit(None))
-                             .otherwise(F.lit(float(pair_budget)) / F.col("b_k")))
-    stats = stats.select(F.col("k").alias("__sk"), "w_k", "keep")
-    tagged = skew_safe_join(a, stats, ["k"], ["__sk"])
-    p = F.when(F.col("keep").isNull() | _nonfinite(F.col("v")) | (F.col("w_k") == 0), F.lit(1.0)) \
-        .otherwise(F.least(F.lit(1.0), F.col("keep") * F.abs("v") / F.col("w_k")))
-    coin = (F.pmod(F.xxhash64("i", "k", "v", F.lit(seed)), F.lit(1 << 30)) + F.lit(0.5)) / F.lit(float(1 << 30))
-    kept = (tagged.withColumn("__p", p).where((F.col("__p") >= 1.0) | (coin < F.col("__p")))
-            .select("i", F.col("k").alias("j"), (F.col("v") / F.col("__p")).alias("v")))
+    if not 0 < rate <= 1:
+        raise ValueError("rate must be above 0 and at most 1")
+    sizes = n.groupBy(F.col("i").alias("__k")).agg(F.sum(F.abs("v")).alias("__s"))
+    a = m.where(F.col("v").isNotNull()).select("i", "j", "v")
+    weighed = skew_safe_join(a, sizes, ["j"], ["__k"]).select(
+        "i", "j", "v", (F.abs("v") * F.coalesce("__s", F.lit(0.0))).alias("w"))
+    finite = F.when(~_nonfinite(F.col("w")), F.col("w"))
+    mean = weighed.agg(F.avg(finite).alias("mean")).first()["mean"] or 0.0
+    share = F.lit(1.0) if mean == 0.0 else F.least(F.lit(1.0), F.lit(rate / mean) * finite)
+    p = F.coalesce(F.lit(rate) + F.lit(1 - rate) * share, F.lit(1.0))
+    coin = (F.pmod(F.xxhash64("i", "j", "v", F.lit(seed)), F.lit(1 << 30)) + F.lit(0.5)) / F.lit(float(1 << 30))
+    kept = weighed.withColumn("p", p).where(coin < F.col("p")).select("i", "j", (F.col("v") / F.col("p")).alias("v"))
     return matmul(kept, n)
+
+
+def related_columns(m: DataFrame, k: int = 10) -> DataFrame:
+    """``(a, place, b, similarity)``: for every column, the ``k`` others with the largest cosine above zero.
+
+    Repeated entries add up first; cells whose sum is not finite, or smaller
+    than 1e-9, count as zero.  The cosine is rounded to six decimals and ties go
+    to the smaller column.
+    """
+    cells = cut_lineage(sum_cells(m).where(~_nonfinite(F.col("v")) & (F.abs("v") >= 1e-9)))
+    products = cut_lineage(gram_matrix(cells))
+    length = products.where("a = b").select("a", F.sqrt("v").alias("length"))
+    similarity = F.round(F.col("v") / (F.col("length") * F.col("other")), 6)
+    pairs = (products.where("a <> b").join(length, "a")
+             .join(length.select(F.col("a").alias("b"), F.col("length").alias("other")), "b")
+             .select("a", "b", similarity.alias("similarity")).where("similarity > 0"))
+    place = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("similarity"), "b"))
+    return pairs.withColumn("place", place).where(F.col("place") <= k).select("a", "place", "b", "similarity")

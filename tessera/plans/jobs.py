@@ -30,7 +30,7 @@ from tessera.operators import relational as J
 from tessera.sources import sinks as S
 from tessera.sources.landing import parse_lines, rejected_lines
 from tessera.sources.text import read_lines
-from tessera.session import is_committed, path_exists
+from tessera.session import claim_stage, cut_lineage, path_exists, stage_once
 
 LineSource = str | list[str] | DataFrame
 
@@ -39,11 +39,17 @@ class OutputExists(FileExistsError):
     """Raised before any work when a job's output folder already exists."""
 
 
-def load_lines(spark: SparkSession, source: LineSource) -> DataFrame:
-    """Raw lines of a source: a DataFrame with ``path`` and ``line`` is used as is."""
+def load_lines(spark: SparkSession, source: LineSource, *, numbered: bool = False) -> DataFrame:
+    """Raw lines of a source: a DataFrame with ``path`` and ``line`` is used as is.
+
+    Only quarantined lines need their numbers, so files are read without
+    them unless ``numbered``.
+    """
     if isinstance(source, DataFrame):
         return source
-    return read_lines(spark, source)
+    if numbered:
+        return read_lines(spark, source)
+    return spark.read.text(source).select(F.input_file_name().alias("path"), F.col("value").alias("line"))
 
 
 def _require_new(spark: SparkSession, *paths: str) -> None:
@@ -53,13 +59,15 @@ def _require_new(spark: SparkSession, *paths: str) -> None:
 
 
 def quarantine(lines: DataFrame, layout: str, path: str) -> None:
-    """Write the lines ``layout`` rejects (identifying columns and reason) as Parquet."""
-    rejected_lines(lines, layout).write.mode("errorifexists").parquet(path)
+    """Write the lines ``layout`` rejects (identifying columns and reason) as Parquet, once per folder."""
+    stage_once(rejected_lines(lines, layout), path)
 
 
 def _typed(spark: SparkSession, source: LineSource, layout: str, quarantine_dir: str) -> DataFrame:
+    """Accepted lines of a source; the rejected ones are written, unless an earlier run did so for this source."""
     lines = load_lines(spark, source)
-    quarantine(lines, layout, quarantine_dir)
+    claim_stage(spark, quarantine_dir, lines=lines.select("line"))
+    quarantine(load_lines(spark, source, numbered=True), layout, f"{quarantine_dir}/lines")
     return parse_lines(lines, layout)
 
 
@@ -74,12 +82,9 @@ def _staged_products(spark: SparkSession, m_source: LineSource, n_source: LineSo
                      intermediate: str) -> DataFrame:
     """Partial products staged under ``intermediate``; reused when already complete."""
     base = intermediate.rstrip("/")
-    products_dir = f"{base}/products"
-    if not is_committed(spark, products_dir):
-        m = _entries(spark, m_source, f"{base}/rejected/m")
-        n = _entries(spark, n_source, f"{base}/rejected/n")
-        M.partial_products(m, n).write.mode("overwrite").parquet(products_dir)
-    return spark.read.schema("i bigint, j bigint, v double").parquet(products_dir)
+    m = _entries(spark, m_source, f"{base}/rejected/m")
+    n = _entries(spark, n_source, f"{base}/rejected/n")
+    return stage_once(M.partial_products(m, n), f"{base}/products")
 
 
 def multiply_matrix_files(spark: SparkSession, m_source: LineSource, n_source: LineSource,
@@ -88,7 +93,9 @@ def multiply_matrix_files(spark: SparkSession, m_source: LineSource, n_source: L
 
     Step one stages every partial product in ``intermediate/products``
     (rejected input lines go to ``intermediate/rejected``); a rerun after a
-    stop reuses a completely written stage.  Step two sums them per cell
+    stop reuses a completely written stage, and raises
+    :class:`~tessera.session.StageMismatch` if that was made from other
+    lines.  Step two sums them per cell
     (a zero sum is written ``0.0``) and writes the sorted lines.
     """
     _require_new(spark, output)
@@ -144,11 +151,7 @@ def group_sizes_files(spark: SparkSession, graph_source: LineSource, intermediat
     """
     _require_new(spark, output)
     base = intermediate.rstrip("/")
-    lines = load_lines(spark, graph_source)
-    rejected_dir = f"{base}/rejected"
-    if not is_committed(spark, rejected_dir):
-        rejected_lines(lines, "graph").write.mode("overwrite").parquet(rejected_dir)
-    graph = parse_lines(lines, "graph").select("vid", "adj")
+    graph = _typed(spark, graph_source, "graph", f"{base}/rejected").select("vid", "adj")
     labels = G.propagate(graph, rounds, stage_dir=f"{base}/labels").labels
     sizes = G.label_sizes(labels)
     line = F.concat(F.col("label").cast("string"), F.lit("\t"), F.col("size").cast("string"))
@@ -188,12 +191,13 @@ def join_departments_files(spark: SparkSession, emp_source: LineSource, dept_sou
 
     ``layout`` is ``keyed`` (``dno <TAB>ename dname``), ``pairs``
     (``ename dname``) or ``double_space`` (``ename  dname``).  Returns the
-    pairs with their ``line``.
+    pairs with their ``line``, from the joined table that the lines are
+    written from.
     """
     _require_new(spark, output)
     rejected = (quarantine_dir or output.rstrip("/") + "-rejected").rstrip("/")
     pairs = _pairs(spark, emp_source, dept_source, rejected)
-    result = pairs.select("dno", "ename", "dname", JOIN_LAYOUTS[layout]().alias("line"))
+    result = cut_lineage(pairs.select("dno", "ename", "dname", JOIN_LAYOUTS[layout]().alias("line")))
     S.write_lines(result, output, "line")
     return result
 

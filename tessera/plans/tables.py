@@ -17,6 +17,7 @@ from tessera.operators import graph as G
 from tessera.operators import matrix as M
 from tessera.operators import measurements as R
 from tessera.operators import relational as J
+from tessera.plans import recovery
 from tessera.sources import landing as L
 from tessera.sources import sinks as S
 from tessera.session import cut_lineage, scratch_path
@@ -231,6 +232,10 @@ def low_rank_factors(spark: SparkSession, root: str) -> DataFrame:
             .unionByName(cols.select(F.lit("col").alias("side"), "id", "factors")))
 
 
+def related_columns(spark: SparkSession, root: str) -> DataFrame:
+    return M.related_columns(_m(spark, root))
+
+
 def sampled_matmul(spark: SparkSession, root: str) -> DataFrame:
     return M.sampled_matmul(_m(spark, root), _n(spark, root))
 
@@ -318,6 +323,17 @@ def undirected_components(spark: SparkSession, root: str) -> DataFrame:
     return G.undirected_components(_g(spark, root))
 
 
+def merge_landed_graph_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Stored groups before and after the landed ``graph/`` lines are added; writes every vertex's new label."""
+    added = L.read_adjacency_lines(_quarantined(spark, root, "graph/"))
+    return G.merge_lines(_g(spark, root), added.select("vid", "adj"))[1]
+
+
+def component_sizes_resume(spark: SparkSession, root: str) -> DataFrame:
+    """Group sizes of a run that is stopped in round three and restarted, beside those of an unbroken run."""
+    return recovery.resumed_component_sizes(_g(spark, root), scratch_path(spark, "stopped-labels"))
+
+
 # The hub vertices of the adjacency table are the ids 1 to 16.
 HUB_IDS = list(range(1, 17))
 
@@ -404,6 +420,14 @@ def approx_heavy_keys(spark: SparkSession, root: str) -> DataFrame:
     return R.approx_heavy_keys(_meas(spark, root))
 
 
+def outlier_readings(spark: SparkSession, root: str) -> DataFrame:
+    return R.outlier_readings(_meas(spark, root))
+
+
+def reporting_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return R.reporting_gaps(_meas(spark, root))
+
+
 # -- file-to-file jobs over the landed lines ------------------------------------------------
 
 def _landed(spark: SparkSession, root: str, prefix: str) -> DataFrame:

@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -51,24 +52,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def bucketed(df: DataFrame, key: str, buckets: int | None = None) -> DataFrame:
-    """Write ``df`` as a table bucketed and sorted by ``key`` below the checkpoint root; read it back.
-
-    A checkpoint forgets how its rows were partitioned, so a table that every
-    round joins on the same key would be shuffled again in every round.  A
-    bucketed table keeps that layout on disk: joins on ``key`` shuffle only
-    the other side, and not at all when it is already hash-partitioned the
-    same way.  ``buckets`` defaults to ``spark.sql.shuffle.partitions``.
-    """
-    spark = df.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    name = f"tessera_{key}_{uuid.uuid4().hex[:12]}"
-    path = scratch_path(spark, name)
-    (df.repartition(n, key).write.bucketBy(n, key).sortBy(key)
-     .option("path", path).saveAsTable(name))
-    return spark.table(name)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system (local, HDFS, S3...)."""
     jvm = spark.sparkContext._jvm
@@ -82,6 +65,54 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+def finished_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The completely written ``attempt=<id>`` below ``folder``, or None."""
+    if not path_exists(spark, folder):
+        return None
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = sorted(status.getPath().getName() for status in fs.listStatus(root))
+    done = (f"{folder.rstrip('/')}/{n}" for n in names if n.startswith("attempt="))
+    return next((path for path in done if is_committed(spark, path)), None)
+
+
+def stage_once(df: DataFrame, folder: str) -> DataFrame:
+    """``df`` as a table below ``folder``; if a finished one is there already, that one.
+
+    Every attempt writes to a folder of its own, so what a stopped run left
+    behind is neither read nor deleted.
+    """
+    spark = df.sparkSession
+    path = finished_attempt(spark, folder)
+    if path is None:
+        path = f"{folder.rstrip('/')}/attempt={uuid.uuid4().hex[:12]}"
+        df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+class StageMismatch(ValueError):
+    """Raised when a folder of staged results was made from other input."""
+
+
+def claim_stage(spark: SparkSession, folder: str, **inputs: DataFrame) -> None:
+    """Tie a folder of staged results to the rows of its inputs, or check that it is theirs.
+
+    The first run records the row count and a sum of row hashes of every
+    input.  A later run with other rows would silently get the old results
+    back; it raises :class:`StageMismatch` instead.  The order of rows and how
+    they are split into files make no difference.
+    """
+    digests = []
+    for name, df in sorted(inputs.items()):
+        hashes = F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))
+        n, total = df.agg(F.count(F.lit(1)), hashes).first()
+        digests.append((name, n, str(total)))
+    record = spark.createDataFrame(digests, "name string, n bigint, hashes string")
+    kept = stage_once(record, f"{folder.rstrip('/')}/inputs")
+    if sorted(tuple(r) for r in kept.collect()) != digests:
+        raise StageMismatch(f"{folder} holds results of other input; choose a new folder")
+
+
 class RoundKeeper:
     """Holds the latest state of an iterative job and cuts its lineage every round.
 

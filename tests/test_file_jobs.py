@@ -11,7 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions.numtext import number_text
-from tessera.plans import jobs
+from tessera.operators import graph as G
+from tessera.plans import jobs, recovery
+from tessera.session import StageMismatch
 
 
 def _write(folder, name, lines, newline="\n"):
@@ -32,7 +34,7 @@ def test_multiply_matrix_files_writes_sorted_keyed_lines(spark, tmp_path):
     p = a @ b
     want = [f"{i} {j} \t{float(p[i, j])!r}" for i in range(3) for j in range(2)]
     assert lines == want
-    rejected = spark.read.parquet(str(tmp_path / "stage" / "rejected" / "m")).collect()
+    rejected = spark.read.parquet(str(tmp_path / "stage" / "rejected" / "m" / "lines")).collect()
     assert len(rejected) == 2  # the blank line and the "x" field
 
 
@@ -44,6 +46,54 @@ def test_rerun_refuses_existing_output(spark, tmp_path):
         jobs.multiply_matrix_files(spark, m, m, str(tmp_path / "stage"), out)
 
 
+def test_product_resumes_after_a_stop_before_its_products(spark, tmp_path, monkeypatch):
+    m, n = _write(tmp_path / "m", "a.txt", ["0,0,2", "0,x,1"]), _write(tmp_path / "n", "a.txt", ["0,0,3"])
+    stage, out = str(tmp_path / "stage"), str(tmp_path / "out")
+
+    def stopped(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(jobs.M, "partial_products", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            jobs.multiply_matrix_files(spark, m, n, stage, out)
+    jobs.multiply_matrix_files(spark, m, n, stage, out)
+    assert [r["value"] for r in spark.read.text(out).collect()] == ["0 0 \t6.0"]
+    assert [r["line_no"] for r in spark.read.parquet(f"{stage}/rejected/m/lines").collect()] == [2]
+
+
+def test_stage_of_other_input_is_refused(spark, tmp_path):
+    m, n = _write(tmp_path / "m", "a.txt", ["0,0,2"]), _write(tmp_path / "n", "a.txt", ["0,0,3"])
+    jobs.multiply_matrix_files(spark, m, m, str(tmp_path / "stage"), str(tmp_path / "out"))
+    with pytest.raises(StageMismatch):
+        jobs.multiply_matrix_files(spark, m, n, str(tmp_path / "stage"), str(tmp_path / "out2"))
+    graph = lambda *lines: spark.createDataFrame(lines, "vid bigint, adj array<bigint>")
+    G.propagate_labels(graph((1, [2])), 5, stage_dir=str(tmp_path / "labels"))
+    with pytest.raises(StageMismatch):
+        G.propagate_labels(graph((1, [3])), 5, stage_dir=str(tmp_path / "labels"))
+
+
+def test_restarted_group_sizes_equal_an_unbroken_run(spark, tmp_path):
+    lines = [(v, [v + 1]) for v in range(1, 300)]
+    graph = spark.createDataFrame(lines, "vid bigint, adj array<bigint>")
+    got = recovery.resumed_component_sizes(graph, str(tmp_path / "labels")).collect()
+    assert all(r["size"] == r["uninterrupted_size"] for r in got)
+    assert sum(r["size"] for r in got) == 300
+
+
+def test_product_as_tuple_lines_keeps_negative_zero(spark, tmp_path):
+    m, n = _write(tmp_path / "m", "a.txt", ["0,0,-0.0", "1,0,2"]), _write(tmp_path / "n", "a.txt", ["0,0,3"])
+    out = str(tmp_path / "out")
+    jobs.multiply_matrix_files_tuples(spark, m, n, out)
+    assert sorted(r["value"] for r in spark.read.text(out).collect()) == ["((0,0),-0.0)", "((1,0),6.0)"]
+
+
+def test_matrix_times_vector_file(spark, tmp_path):
+    m, x = _write(tmp_path / "m", "a.txt", ["0,0,1", "0,1,2", "3,1,1"]), _write(tmp_path / "x", "a.txt", ["0,0,5", "1,0,7"])
+    jobs.multiply_matrix_vector_files(spark, m, x, str(tmp_path / "stage"), str(tmp_path / "out"))
+    assert [r["value"] for r in spark.read.text(str(tmp_path / "out")).collect()] == ["0 0 \t19.0", "3 0 \t7.0"]
+
+
 def test_group_sizes_files(spark, tmp_path):
     g = _write(tmp_path / "g", "graph.txt", ["1,2,3", "2,3", "3,1", "5,5", "7,8", "8", "9,10,"])
     out = str(tmp_path / "out")

@@ -144,3 +144,12 @@ def test_triangles_and_paths(spark):
                 two[(a, d)] = two.get((a, d), 0) + 1
     got = {(r["src"], r["dst"]): r["paths"] for r in G.two_hop_path_counts(g).collect()}
     assert got == two
+
+
+def test_merge_lines(spark):
+    schema = "vid bigint, adj array<bigint>"
+    stored = spark.createDataFrame([(5, [6]), (7, []), (8, [9, 9]), (20, [20])], schema)
+    added = spark.createDataFrame([(6, [8]), (3, [7]), (40, []), (6, [8])], schema)
+    updated, groups = G.merge_lines(stored, added)
+    assert {tuple(r) for r in groups.collect()} == {(5, 5, 2), (7, 3, 1), (8, 5, 2), (20, 20, 1)}
+    assert _as_dict(updated, "vid", "label") == {3: 3, 5: 5, 6: 5, 7: 3, 8: 5, 9: 5, 20: 20, 40: 40}

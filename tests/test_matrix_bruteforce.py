@@ -38,12 +38,12 @@ def test_dominant_singular_value(spark):
     assert sigma == pytest.approx(want, rel=1e-6)
 
 
-def test_sampled_matmul_is_exact_below_budget(spark):
+def test_sampled_matmul_is_exact_at_rate_one(spark):
     rng = np.random.default_rng(5)
     m = [(int(i), int(k), float(rng.integers(-3, 4))) for i in range(6) for k in range(5) if rng.random() < 0.6]
     n = [(int(k), int(j), float(rng.integers(-3, 4))) for k in range(5) for j in range(4) if rng.random() < 0.6]
     got = {(r["i"], r["j"]): r["v"] for r in
-           M.sampled_matmul(_entries(spark, m), _entries(spark, n), pair_budget=1000).collect()}
+           M.sampled_matmul(_entries(spark, m), _entries(spark, n), rate=1.0).collect()}
     want = _dense(m, (6, 5)) @ _dense(n, (5, 4))
     present = {(i, j) for i, k, _ in m for k2, j, _ in n if k == k2}
     assert set(got) == present
@@ -59,7 +59,7 @@ def test_sampled_matmul_is_unbiased_over_seeds(spark):
     total = 0.0
     runs = 40
     for seed in range(runs):
-        df = M.sampled_matmul(_entries(spark, m), _entries(spark, n), pair_budget=400, seed=seed)
+        df = M.sampled_matmul(_entries(spark, m), _entries(spark, n), rate=0.1, seed=seed)
         total += df.agg(F.sum("v")).collect()[0][0] or 0.0
     assert total / runs == pytest.approx(exact.sum(), rel=0.1)
 
@@ -68,8 +68,23 @@ def test_low_rank_factors_fit_a_low_rank_matrix(spark):
     rng = np.random.default_rng(9)
     u, w = rng.normal(size=(20, 2)), rng.normal(size=(15, 2))
     full = u @ w.T
-    cells = [(i, j, float(full[i, j])) for i in range(20) for j in range(15)]
+    cells = [(i - (1 << 40), j << 40, float(full[i, j])) for i in range(20) for j in range(15)]
     rows, cols = M.low_rank_factors(_entries(spark, cells), rank=4, iterations=20, reg=0.001)
     est = M.reconstruct(_entries(spark, cells), rows, cols)
     err = est.agg(F.sqrt(F.avg((F.col("v") - F.col("estimate")) ** 2))).collect()[0][0]
     assert err < 0.1 * float(np.sqrt((full ** 2).mean()))
+
+
+def test_related_columns(spark):
+    rng = np.random.default_rng(21)
+    rows = [(int(i), int(j), float(rng.integers(-2, 4))) for i in range(15) for j in range(14) if rng.random() < 0.5]
+    rows += [(0, 0, 1.5), (2, 3, None), (4, 5, float("nan")), (6, 6, float("inf"))]
+    a = _dense(rows, (15, 14))
+    norms = np.sqrt((a ** 2).sum(axis=0))
+    want = {}
+    for x in range(14):
+        cos = [(-round(float(a[:, x] @ a[:, y] / (norms[x] * norms[y])), 6), y) for y in range(14) if y != x]
+        for place, (s, y) in enumerate(sorted(c for c in cos if c[0] < 0)[:10], 1):
+            want[x, place] = (y, -s)
+    got = {(r["a"], r["place"]): (r["b"], r["similarity"]) for r in M.related_columns(_entries(spark, rows)).collect()}
+    assert got == want
