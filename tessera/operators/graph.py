@@ -487,9 +487,9 @@ def converge_from(state: DataFrame, edges: DataFrame) -> DataFrame:
     """
     keeper = RoundKeeper()
     while True:
-        if state.where("changed").limit(1).count() == 0:
-            break
-        labels = state.select("vid", "label")
         frontier = state.where("changed").select("vid", "label")
-        state = keeper.keep(_round(labels, frontier, edges))
+        senders = frontier.count()
+        if senders == 0:
+            break
+        state = keeper.keep(_round(state.select("vid", "label"), frontier, edges, senders))
     return state.select("vid", "label")
