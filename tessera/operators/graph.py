@@ -24,6 +24,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -416,9 +417,20 @@ def triangle_counts(graph: DataFrame) -> DataFrame:
     return members.groupBy("vid").agg(F.count(F.lit(1)).alias("triangles"))
 
 
+def _extrapolation_weights(products: np.ndarray) -> np.ndarray:
+    """Weights with sum one for which the weighted sum of some vectors is shortest.
+
+    ``products`` holds the vectors' inner products.
+    """
+    length = np.sqrt(np.maximum(np.diag(products), 1e-300))
+    scaled = products / np.outer(length, length) + 1e-14 * np.eye(len(length))
+    weights = np.linalg.solve(scaled, 1 / length) / length
+    return weights / weights.sum()
+
+
 def pagerank(graph: DataFrame, damping: float = 0.85, tolerance: float = 1e-11,
              max_iterations: int = 1000, steps_per_checkpoint: int = 8) -> DataFrame:
-    """Stationary PageRank over the distinct listed edges, by power iteration.
+    """Stationary PageRank over the distinct listed edges, by power steps and extrapolation.
 
     Vertices without edges spread their score evenly over all ``n``
     vertices.  Because that spread and the teleport are both uniform, the
@@ -431,10 +443,16 @@ def pagerank(graph: DataFrame, damping: float = 0.85, tolerance: float = 1e-11,
     once into a fixed per-target table; the state holds only the vertices
     with in-edges, and the edges kept for the rounds are those leaving them.
     A step joins those edges (materialised once) with ``y``, adds the fixed
-    shares and sums per target.  ``steps_per_checkpoint`` steps run as one plan,
-    then the state is checkpointed and the L1 change over these steps
-    (relative to the total) is the one number returned to the driver;
-    iteration stops below ``tolerance``.
+    shares and sums per target.
+
+    ``steps_per_checkpoint`` steps run as one plan.  Every vertex also keeps
+    the values of the earlier steps, which travel along an edge from it to
+    itself.  The next batch starts from the combination of these steps whose
+    change per step is smallest (reduced rank extrapolation), which takes about
+    a third of the plain steps.  A step shrinks the L1 distance to the solution
+    by ``damping``, so the last change bounds what is left; iteration stops
+    once that is below ``tolerance`` times the total.  Only sums over all
+    vertices come back to the driver.
     """
     spark = graph.sparkSession
     e = distinct_edges(graph)
@@ -444,38 +462,47 @@ def pagerank(graph: DataFrame, damping: float = 0.85, tolerance: float = 1e-11,
     teleport = F.lit(1.0 / n)
     outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
     weighted = e.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("out")).alias("wt"))
-    targets = e.select(F.col("dst").alias("src")).distinct()
-    from_targets = weighted.join(targets, "src", "left_semi")
+    targets = cut_lineage(e.select(F.col("dst").alias("src")).distinct())
+    stored = targets.count()
+    from_targets = weighted.join(targets, "src", "left_semi").withColumn("keeps", F.lit(False))
+    to_itself = targets.select("src", F.col("src").alias("dst"), F.lit(0.0).alias("wt"), F.lit(True).alias("keeps"))
+    edges = iteration_table(from_targets.unionByName(to_itself))
     from_sources = weighted.join(targets, "src", "left_anti")
-    edges = iteration_table(from_targets)
     fixed = cut_lineage(from_sources.groupBy("dst").agg((F.sum("wt") * teleport).alias("share")))
 
-    def step(y: DataFrame) -> DataFrame:
-        moved = edges.join(y.select(F.col("vid").alias("src"), "y"), "src").select(
-            "dst", (F.col("y") * F.col("wt")).alias("share"))
-        inc = moved.unionByName(fixed).groupBy(F.col("dst").alias("vid")).agg(F.sum("share").alias("inc"))
-        return inc.select("vid", (teleport + F.lit(damping) * F.col("inc")).alias("y"))
+    def step(state: DataFrame, k: int) -> DataFrame:
+        """Add ``y<k+1>`` to a state ``(vid, y0, ..., yk)``."""
+        earlier = [f"y{i}" for i in range(k + 1)]
+        moved = edges.join(state.withColumnRenamed("vid", "src"), "src").select(
+            "dst", (F.col(f"y{k}") * F.col("wt")).alias("share"), *[F.when(F.col("keeps"), F.col(c)).alias(c) for c in earlier])
+        sums = moved.unionByName(fixed, allowMissingColumns=True).groupBy(F.col("dst").alias("vid")).agg(
+            F.sum("share").alias("inc"), *[F.max(c).alias(c) for c in earlier])
+        return sums.select("vid", *earlier, (teleport + F.lit(damping) * F.col("inc")).alias(f"y{k + 1}"))
 
-    y = cut_lineage(targets.select(F.col("src").alias("vid"), teleport.alias("y")))
-    stored = y.count()
+    y = targets.select(F.col("src").alias("vid"), teleport.alias("y0"))
     keeper = RoundKeeper()
-    done, total = 0, 1.0
+    done = 0
     while done < max_iterations:
         batch = min(steps_per_checkpoint, max_iterations - done)
-        after = y
-        for _ in range(batch):
-            after = step(after)
-        state = keeper.keep(after.join(y.select("vid", F.col("y").alias("old")), "vid"))
+        for k in range(batch):
+            y = step(y, k)
+        state = keeper.keep(y)
         done += batch
-        summary = state.agg(F.sum(F.abs(F.col("y") - F.col("old"))).alias("delta"),
-                            F.sum("y").alias("stored")).collect()[0]
-        y = state.select("vid", "y")
-        total = (summary["stored"] or 0.0) + (n - stored) / n
-        if (summary["delta"] or 0.0) <= tolerance * total:
+        change = [F.col(f"y{k + 1}") - F.col(f"y{k}") for k in range(batch)]
+        pairs = [(a, b) for a in range(batch) for b in range(a + 1)]
+        left, held, *sums = state.agg(F.sum(F.abs(change[-1])), F.sum(f"y{batch}"),
+                                      *[F.sum(change[a] * change[b]) for a, b in pairs]).first()
+        total = (held or 0.0) + (n - stored) / n
+        if (left or 0.0) * damping / (1 - damping) <= tolerance * total:
             break
+        products = np.zeros((batch, batch))
+        for (a, b), value in zip(pairs, sums):
+            products[a, b] = products[b, a] = value
+        weights = _extrapolation_weights(products)
+        y = state.select("vid", sum(F.lit(float(w)) * F.col(f"y{k + 1}") for k, w in enumerate(weights)).alias("y0"))
     else:
         raise RuntimeError(f"the scores have not settled after {max_iterations} steps")
-    scores = vertices(graph).join(y, "vid", "left")
+    scores = vertices(graph).join(state.select("vid", F.col(f"y{batch}").alias("y")), "vid", "left")
     return scores.select("vid", (F.coalesce("y", teleport) / F.lit(total)).alias("score"))
 
 

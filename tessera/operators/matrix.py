@@ -213,8 +213,10 @@ def dominant_singular_value(m: DataFrame, *, tolerance: float = 1e-12,
     which bounds every singular value by one, so ``steps_per_checkpoint``
     steps run as one plan without overflow and without a scalar from the
     driver; the vector is then checkpointed, renormalised, and its growth over
-    these steps gives the estimate.  Absent cells are zero; cells that are
-    null or not finite are left out.
+    these steps gives the estimate.  Its changes shrink by a steady factor, so
+    iteration stops once the sum of all changes to come is below ``tolerance``
+    times the estimate.  Absent cells are zero; cells that are null or not
+    finite are left out.
     """
     spark = m.sparkSession
     stored = cut_lineage(_finite_cells(m))
@@ -241,7 +243,7 @@ def dominant_singular_value(m: DataFrame, *, tolerance: float = 1e-12,
         return cells.join(side(u, dims["rows"]), "i").groupBy("j").agg(
             F.sum(F.col("v") * F.col("u")).alias("x"))
 
-    sigma = 0.0
+    sigma, last_change = 0.0, math.inf
     keeper = RoundKeeper()
     done = 0
     while done < max_iterations:
@@ -257,9 +259,12 @@ def dominant_singular_value(m: DataFrame, *, tolerance: float = 1e-12,
         # From a vector of length one, each step grows it towards sigma^2 times.
         estimate = a ** (0.25 / batch)
         x = state.select("j", (F.col("x") / F.lit(a ** 0.5)).alias("x"))
-        converged = abs(estimate - sigma) <= tolerance * estimate
-        sigma = estimate
-        if converged:
+        change = abs(estimate - sigma)
+        shrinks = change / last_change if last_change else 0.0
+        sigma, last_change = estimate, change
+        # Near the rounding error the factor means nothing, but then the change itself is small enough.
+        if change <= tolerance * estimate or (
+                0 < shrinks < 0.1 and change * shrinks / (1 - shrinks) <= tolerance * estimate):
             break
     else:
         raise RuntimeError(f"the singular value has not settled after {max_iterations} steps")
