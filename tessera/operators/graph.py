@@ -327,6 +327,57 @@ def undirected_components(graph: DataFrame) -> DataFrame:
             .select("vid", F.coalesce("label", "vid").alias("label")))
 
 
+def _settled(edges: DataFrame) -> DataFrame:
+    """``(vid, label)`` for the vertices on ``edges``: the smallest id that reaches each, its own included."""
+    ends = edges.select(F.explode(F.array("src", "dst")).alias("vid")).distinct()
+    return converge_from(cut_lineage(ends.select("vid", F.col("vid").alias("label"), F.lit(True).alias("changed"))),
+                         edges, jump=True)
+
+
+def _edges_within(edges: DataFrame, groups: DataFrame) -> DataFrame:
+    """The edges whose two ends have the same label, with that label."""
+    ends = lambda end, label: groups.select(F.col("vid").alias(end), F.col("label").alias(label))
+    return (edges.join(ends("src", "label"), "src").join(ends("dst", "other"), "dst")
+            .where("label = other").drop("other"))
+
+
+def strongly_connected_components(graph: DataFrame) -> DataFrame:
+    """``(vid, label)`` of every vertex: the smallest id of those it reaches and is reached by.
+
+    Two vertices that list each other belong together, so groups of these are
+    contracted first, in few rounds however long their chains are.  On what is
+    left, every vertex learns the smallest id that reaches it.  Among the
+    vertices that share such an id, those that also reach it are one component.
+    The others can only be in one with a neighbor that shares both their
+    smallest ids, forwards and backwards; all other edges are dropped, and the
+    rest goes through the same steps until no edge remains.
+    """
+    edges = _prepared_edges(graph)
+    both_ways = (edges.groupBy(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+                 .agg(F.count(F.lit(1)).alias("n")).where("n = 2"))
+    merged = cut_lineage(components_of_edges(both_ways))
+    group_of = lambda end: merged.select(F.col("vid").alias(end), F.col("label").alias(f"{end}_group"))
+    rest = cut_lineage(
+        edges.join(group_of("src"), "src", "left").join(group_of("dst"), "dst", "left")
+        .select(F.coalesce("src_group", "src").alias("src"), F.coalesce("dst_group", "dst").alias("dst"))
+        .where("src <> dst").distinct())
+
+    found = merged.where(F.lit(False))
+    while not rest.isEmpty():
+        forwards = _settled(rest)
+        inside = cut_lineage(_edges_within(rest, forwards))
+        backwards = _settled(inside.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        found = found.unionByName(cut_lineage(forwards.join(backwards, ["vid", "label"])))
+        rest = cut_lineage(_edges_within(inside.withColumnRenamed("label", "root"), backwards)
+                           .where("label <> root").select("src", "dst"))
+
+    # A vertex takes its group's id, and the group that of its component.
+    final = found.select(F.col("vid").alias("label"), F.col("label").alias("final"))
+    grouped = vertices(graph).join(merged, "vid", "left").select("vid", F.coalesce("label", "vid").alias("label"))
+    return (grouped.join(final, "label", "left")
+            .select("vid", F.coalesce("final", "label").alias("label")))
+
+
 def merge_lines(graph: DataFrame, added: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Add adjacency lines to a graph, with edge direction ignored.
 
@@ -506,11 +557,12 @@ def pagerank(graph: DataFrame, damping: float = 0.85, tolerance: float = 1e-11,
     return scores.select("vid", (F.coalesce("y", teleport) / F.lit(total)).alias("score"))
 
 
-def converge_from(state: DataFrame, edges: DataFrame) -> DataFrame:
+def converge_from(state: DataFrame, edges: DataFrame, *, jump: bool = False) -> DataFrame:
     """Run rounds from a ``(vid, label, changed)`` state until no label changes.
 
     Used to update labels incrementally: only the vertices marked
-    ``changed`` send their labels in the first round.
+    ``changed`` send their labels in the first round.  ``jump`` also follows
+    labels of labels, for which every label must have a row of its own.
     """
     keeper = RoundKeeper()
     while True:
@@ -518,5 +570,7 @@ def converge_from(state: DataFrame, edges: DataFrame) -> DataFrame:
         senders = frontier.count()
         if senders == 0:
             break
-        state = keeper.keep(_round(state.select("vid", "label"), frontier, edges, senders))
+        labels = state.select("vid", "label")
+        step = _round(labels, frontier, edges, senders)
+        state = keeper.keep(_jump(step, labels) if jump else step)
     return state.select("vid", "label")

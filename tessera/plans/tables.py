@@ -323,6 +323,11 @@ def undirected_components(spark: SparkSession, root: str) -> DataFrame:
     return G.undirected_components(_g(spark, root))
 
 
+def strongly_connected_components(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of vertices that reach each other along listed edges."""
+    return G.strongly_connected_components(_g(spark, root))
+
+
 def merge_landed_graph_lines(spark: SparkSession, root: str) -> DataFrame:
     """Stored groups before and after the landed ``graph/`` lines are added; writes every vertex's new label."""
     added = L.read_adjacency_lines(_quarantined(spark, root, "graph/"))

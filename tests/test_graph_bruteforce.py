@@ -153,3 +153,32 @@ def test_merge_lines(spark):
     updated, groups = G.merge_lines(stored, added)
     assert {tuple(r) for r in groups.collect()} == {(5, 5, 2), (7, 3, 1), (8, 5, 2), (20, 20, 1)}
     assert _as_dict(updated, "vid", "label") == {3: 3, 5: 5, 6: 5, 7: 3, 8: 5, 9: 5, 20: 20, 40: 40}
+
+
+def _mutual_labels(lines):
+    vs, edges = _vertices(lines), _edges(lines)
+    reach = {v: {v} for v in vs}
+    grew = True
+    while grew:
+        grew = False
+        for a, b in edges:
+            if not reach[b] <= reach[a]:
+                reach[a] |= reach[b]
+                grew = True
+    return {v: min(u for u in reach[v] if v in reach[u]) for v in vs}
+
+
+def test_strongly_connected_components(spark):
+    rng = np.random.default_rng(5)
+    sparse = [(int(v), [int(x) for x in rng.integers(0, 40, rng.integers(0, 3))]) for v in rng.permutation(40)]
+    # A one-way ring with a tail, a two-way chain closed by one-way edges, two rings joined one way, a repeated line.
+    shapes = [(109, [104]), (104, [101]), (101, [109, 120]), (120, [121]), (121, []),
+              (207, [203]), (203, [207, 201]), (201, [203, 202]), (202, [205]), (205, [207]), (205, [205, 205]),
+              (301, [305]), (305, [301, 310]), (310, [302]), (302, [311]), (311, [310, 399])]
+    for lines in (sparse, shapes):
+        got = _as_dict(G.strongly_connected_components(_graph(spark, lines)), "vid", "label")
+        assert got == _mutual_labels(lines)
+
+
+def test_strongly_connected_components_of_no_lines(spark):
+    assert G.strongly_connected_components(_graph(spark, []).where("false")).count() == 0
