@@ -153,15 +153,18 @@ def frobenius_norm(m: DataFrame) -> DataFrame:
     return cells.agg(F.sqrt(F.coalesce(F.sum(F.col("v") * F.col("v")), F.lit(0.0))).alias("norm"))
 
 
-def top_cells_per_row(cells: DataFrame, k: int = 3) -> DataFrame:
+def top_cells_per_row(cells: DataFrame, k: int = 3, decimals: int | None = None) -> DataFrame:
     """The ``k`` largest cells of each row ``i``: ``(i, place, j, v)``.
 
     Null and NaN cells are left out; ties go to the smaller ``j``.  The
     ``row_number() <= k`` filter lets Spark insert a per-partition group
     limit before the shuffle, so each task ships at most ``k`` rows per ``i``.
+    With ``decimals``, cells are compared rounded, so that sums that differ
+    only by the order of their terms tie.
     """
+    size = F.col("v") if decimals is None else F.round("v", decimals)
     ranked = cells.where(F.col("v").isNotNull() & ~F.isnan("v")).withColumn(
-        "place", F.row_number().over(Window.partitionBy("i").orderBy(F.col("v").desc(), F.col("j"))))
+        "place", F.row_number().over(Window.partitionBy("i").orderBy(size.desc(), F.col("j"))))
     return ranked.where(F.col("place") <= k).select("i", F.col("place").cast("int"), "j", "v")
 
 

@@ -360,6 +360,15 @@ WHERE epoch_us(ingested_at) - epoch_us(recorded_at) > 3600000000
 
 # -- streaming results once every input has arrived ------------------------------------------------
 
+STREAMED_ROW_TOP_CELLS = """
+SELECT i, place, j, v FROM (
+  SELECT i, j, v, CAST(row_number() OVER (PARTITION BY i ORDER BY round(v, 6) DESC, j) AS INTEGER) AS place
+  FROM (SELECT m.i, n.j, sum(m.v * n.v) AS v
+        FROM lhs_entries m JOIN rhs_entries n ON m.j = n.i GROUP BY m.i, n.j)
+  WHERE v IS NOT NULL AND NOT isnan(v))
+WHERE place <= 3
+"""
+
 STREAMED_MEAN_PER_KEY = f"""
 SELECT key, count(*) AS readings, avg(value) AS mean FROM {_DISTINCT_READINGS} GROUP BY key
 """
@@ -435,5 +444,6 @@ BY_QUERY = {
     "streaming_mean_per_key": STREAMED_MEAN_PER_KEY,
     "streaming_hourly_mean_with_lateness": STREAMED_HOURLY_MEAN_WITHOUT_LATE,
     "streaming_component_sizes": CONVERGED_SIZES,
+    "streaming_row_top_cells": STREAMED_ROW_TOP_CELLS,
     "streaming_load_landing_lines": STREAMED_LINE_VERDICTS,
 }

@@ -11,7 +11,7 @@ import datetime as dt
 import pandas as pd
 import pytest
 
-from tessera.streaming import components, measurements
+from tessera.streaming import components, measurements, products
 
 T0 = dt.datetime(2026, 3, 1, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -92,3 +92,27 @@ def test_incremental_components_match_a_full_run(spark, tmp_path):
     # Labels flow along directed edges from every vertex with a line.
     # 0 -> 2 -> 1 -> 9 gives {0, 1, 2, 9} label 0; 3 -> 5 -> 6 -> 3/7 gives {3, 5, 6, 7} label 3.
     assert got == {0: 4, 3: 4}
+
+
+def test_row_top_cells_follow_entries_across_restarts(spark, tmp_path):
+    inf, nan = float("inf"), float("nan")
+    n = spark.createDataFrame([(1, j, float(j)) for j in range(5)] + [(2, 4, 1.0), (3, 0, 1.0), (1, 2, 0.5)],
+                              products.ENTRY_SCHEMA)
+    deliveries = [
+        [(1, 1, 2.0), (2, 1, 1.0), (3, 3, 5.0), (9, 7, 1.0)],  # row 9 meets no row of N
+        [(1, 2, -7.0), (1, 2, -7.0), (2, 1, None)],             # a repeated entry lowers cell (1, 4): (1, 1) returns
+        [(3, 3, nan), (2, 2, inf), (4, 3, None)],               # row 3 has no cell left, row 4 never had one
+    ]
+    source, ck, out = str(tmp_path / "src"), str(tmp_path / "ck"), str(tmp_path / "out")
+    expected = [
+        {(1, 1): (4, 8.0), (1, 2): (3, 6.0), (1, 3): (2, 5.0), (2, 1): (4, 4.0), (2, 2): (3, 3.0), (2, 3): (2, 2.5),
+         (3, 1): (0, 5.0)},
+        {(1, 1): (3, 6.0), (1, 2): (2, 5.0), (1, 3): (1, 2.0), (2, 1): (4, 4.0), (2, 2): (3, 3.0), (2, 3): (2, 2.5),
+         (3, 1): (0, 5.0)},
+        {(1, 1): (3, 6.0), (1, 2): (2, 5.0), (1, 3): (1, 2.0), (2, 1): (4, inf), (2, 2): (3, 3.0), (2, 3): (2, 2.5)},
+    ]
+    for rows, want in zip(deliveries, expected):
+        spark.createDataFrame(rows, products.ENTRY_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        top = products.stream_row_top_cells(spark, source, n, ck, out)
+        got = {(r["i"], r["place"]): (r["j"], r["v"]) for r in products.current_top_cells(spark, top).collect()}
+        assert got == want
