@@ -2,7 +2,9 @@
 
 A notice is a line (or the text between two tags) that uses licence language,
 or the whole text of a file named like a licence file.  Notices and the
-``TEMPLATES`` are compared as sparse TF-IDF vectors by cosine.  A file without
+``TEMPLATES`` are compared as sparse TF-IDF vectors by cosine.  Licence files
+are first compared with the full texts in ``license_texts``: a long text quotes
+other licences, so its single lines count only if it is none of these.  A file without
 a notice of its own inherits the licence of the nearest directory above it
 that declares one: through a licence file, or because all notices of the files
 directly in it agree.
@@ -13,23 +15,41 @@ ancestors are looked up per directory, not per file.
 
 from __future__ import annotations
 
+from importlib.resources import files as resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Licence ids with the words that usually announce them in a header, or open their full text.
+#: Licence ids with the lines that usually announce them in a header, or open their full text.
 TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted",
-    "CC-BY-4.0": "Licensed under CC BY 4.0 Creative Commons Attribution",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0 Creative Commons Attribution NonCommercial",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0 Creative Commons Attribution ShareAlike",
-    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "LGPL-3.0": "This library is licensed under the GNU Lesser General Public License, version 3",
-    "MIT": "Released under the MIT License",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0",
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0"],
+    "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
+    "CC-BY-4.0": ["Licensed under CC BY 4.0 Creative Commons Attribution",
+                  "Creative Commons Attribution 4.0 International Public License"],
+    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0 Creative Commons Attribution NonCommercial",
+                     "Creative Commons Attribution-NonCommercial 4.0 International Public License"],
+    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0 Creative Commons Attribution ShareAlike",
+                     "Creative Commons Attribution-ShareAlike 4.0 International Public License"],
+    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2",
+                "under the terms of the GNU General Public License as published by the Free Software Foundation; "
+                "either version 2 of the License, or"],
+    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3",
+                "under the terms of the GNU General Public License as published by the Free Software Foundation, "
+                "either version 3 of the License, or"],
+    "LGPL-3.0": ["This library is licensed under the GNU Lesser General Public License, version 3",
+                 "under the terms of the GNU Lesser General Public License as published by the Free Software "
+                 "Foundation, either version 3 of the License, or"],
+    "MIT": ["Released under the MIT License",
+            "Permission is hereby granted, free of charge, to any person obtaining a copy",
+            "to use, copy, modify, merge, publish, distribute, sublicense, and/or sell"],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0",
+                "License, v. 2.0. If a copy of the MPL was not distributed with this"],
 }
-LANGUAGE = r"(?i)licen[cs]e|SPDX|redistribution and use|public domain"
+#: Least cosine of a licence file with a full text; related licences are up to 0.8 alike.
+SAME_TEXT = 0.9
+LANGUAGE = r"(?i)licen[cs]e|SPDX|redistribution and use|permission is hereby granted|public domain"
+#: The end of a line that names a public licence whose version stands in the next line.
+WRAPPED = r"(?i)(public licen[cs]e[^\n<>0-9]*)\n(?=[^\n<>]*version)"
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([._-].*)?$"
 
 
@@ -51,28 +71,37 @@ def _vectors(texts: DataFrame, key: str, idf: DataFrame) -> DataFrame:
     return weighed.join(norms, key).select(key, "token", (F.col("w") / F.col("norm")).alias("weight"))
 
 
-def match_notices(spark: SparkSession, notices: DataFrame, templates: dict[str, str], least: float) -> DataFrame:
+def full_texts() -> dict[str, list[str]]:
+    """Licence ids with their full text."""
+    folder = resources("tessera.llm") / "license_texts"
+    return {f.name.removesuffix(".txt"): [f.read_text("utf-8")] for f in folder.iterdir() if f.name.endswith(".txt")}
+
+
+def match_notices(spark: SparkSession, notices: DataFrame, templates: dict[str, list[str]], least: float) -> DataFrame:
     """``(text, license, score)`` of the distinct ``notices`` whose nearest template has cosine ``least`` or more."""
-    known = spark.createDataFrame(sorted(templates.items()), "license string, text string")
+    known = spark.createDataFrame([(f"{name} {k}", name, text) for name, texts in sorted(templates.items())
+                                   for k, text in enumerate(texts)], "template string, license string, text string")
     every = notices.select("text").unionByName(known.select("text"))
     total = every.agg(F.count(F.lit(1)).alias("total"))
     seen = (every.select(F.explode(F.array_distinct(_tokens(F.col("text")))).alias("token"))
             .groupBy("token").agg(F.count(F.lit(1)).alias("df")))
     idf = seen.crossJoin(F.broadcast(total)).select("token", (F.log((F.col("total") + 1) / F.col("df")) + 0.2).alias("idf"))
-    wanted = _vectors(known, "license", idf).withColumnRenamed("weight", "other")
+    wanted = (_vectors(known, "template", idf).withColumnRenamed("weight", "other")
+              .join(F.broadcast(known.select("template", "license")), "template"))
     cosine = (_vectors(notices, "text", idf).join(F.broadcast(wanted), "token")
-              .groupBy("text", "license").agg(F.sum(F.col("weight") * F.col("other")).alias("score")))
+              .groupBy("text", "template", "license").agg(F.sum(F.col("weight") * F.col("other")).alias("score")))
     best = cosine.groupBy("text").agg(F.max(F.struct(F.round("score", 9).alias("score"), "license")).alias("b"))
     return best.select("text", "b.license", "b.score").where(F.col("score") >= least)
 
 
-def scan_licenses(files: DataFrame, path: Column, text: Column, *, id_col: str, templates: dict[str, str] | None = None,
+def scan_licenses(files: DataFrame, path: Column, text: Column, *, id_col: str, templates: dict[str, list[str]] | None = None,
                   least: float = 0.5) -> DataFrame:
     """``(id_col, path, license, score, found)``, one row per row of ``files``.
 
     ``found`` says where the licence comes from: ``notice``, ``inherited`` or
     null if there is none.  Of several notices in a file, the one closest to a
-    template counts, the larger licence id on ties.  Null and empty texts have
+    template counts, the larger licence id on ties; a licence file that holds a
+    known full text has that licence.  Null and empty texts have
     no notice; a row with a null path inherits nothing.
     """
     spark = files.sparkSession
@@ -80,17 +109,23 @@ def scan_licenses(files: DataFrame, path: Column, text: Column, *, id_col: str,
     name = F.element_at(F.split("path", "/"), -1)
     folder = F.regexp_replace("path", "/?[^/]*$", "")
     is_file = F.coalesce(name.rlike(LICENCE_FILE), F.lit(False))
-    lines = F.transform(F.split("text", r"[<>\n]"), F.trim)
+    lines = F.transform(F.split(F.regexp_replace("text", WRAPPED, "$1 "), r"[<>\n]"), F.trim)
+    notices = F.filter(lines, lambda x: x.rlike(LANGUAGE))
     noted = (rows.where(F.col("text").rlike(LANGUAGE))
              .select("id", "path", folder.alias("folder"), is_file.alias("is_file"),
-                     F.explode(F.when(is_file, F.array("text"))
-                               .otherwise(F.filter(lines, lambda x: x.rlike(LANGUAGE)))).alias("text")))
+                     F.explode(F.when(is_file, F.array_union(F.array("text"), notices)).otherwise(notices)).alias("text")))
     matched = match_notices(spark, noted.select("text").distinct(), templates or TEMPLATES, least)
-    own = noted.join(matched, "text")
-    per_file = own.groupBy("id", "path").agg(F.max(F.struct("score", "license")).alias("own"))
-
-    from_file = F.max(F.when(F.col("is_file"), F.struct("score", "license")))
-    agreed = F.when(F.min("license") == F.max("license"), F.max(F.struct("score", "license")))
+    whole = (rows.where(is_file & F.col("text").rlike(LANGUAGE))
+             .select("id", "path", folder.alias("folder"), is_file.alias("is_file"),
+                     F.regexp_replace("text", r"<[^>\n]*>", " ").alias("text")))
+    same = match_notices(spark, whole.select("text").distinct(), full_texts(), SAME_TEXT)
+    own = (noted.join(matched, "text").withColumn("full", F.lit(False))
+           .unionByName(whole.join(same, "text").withColumn("full", F.lit(True))))
+    best = F.max(F.struct("full", "score", "license"))
+    per_file = own.groupBy("id", "path").agg(best.alias("own"))
+
+    from_file = F.max(F.when(F.col("is_file"), F.struct("full", "score", "license")))
+    agreed = F.when(F.min("license") == F.max("license"), best)
     declared = (own.where("path is not null").groupBy("folder").agg(F.coalesce(from_file, agreed).alias("above"))
                 .where("above is not null"))
     parts = F.split("folder", "/")

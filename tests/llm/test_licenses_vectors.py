@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.llm.licenses import scan_licenses, url_path
+from tessera.llm.licenses import full_texts, scan_licenses, url_path
 from tessera.llm.near_vectors import near_vectors
 from tessera.llm.permutation_index import nearest_vectors
 
@@ -26,6 +26,22 @@ def test_licences_and_inheritance(spark):
     assert scan_licenses(df.limit(0), F.col("url"), F.col("html"), id_col="page_id").count() == 0
 
 
+def test_full_licence_texts_and_wrapped_headers(spark):
+    texts = {name: text for name, (text,) in full_texts().items()}
+    rows = [(f"{name}/LICENSE", "Copyright (c) 2020 Some Body\n\n" + text, name) for name, text in texts.items()]
+    rows += [(f"{name}/src/a.c", "int x;", name) for name in texts]
+    gnu = ("# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {}General "
+           "Public License as published by\n# the Free Software Foundation, either version {} of the License, or\n")
+    mpl = ("/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL "
+           "was not distributed with this\n * file, You can obtain one at https://mozilla.org/MPL/2.0/. */")
+    rows += [("x/1.py", gnu.format("", 2), "GPL-2.0"), ("x/2.py", gnu.format("", 3), "GPL-3.0"),
+             ("x/3.py", gnu.format("Lesser ", 3), "LGPL-3.0"), ("x/4.js", mpl, "MPL-2.0"), ("x/5.rs", texts["MIT"], "MIT"),
+             ("y/COPYING", texts["BSD-3-Clause"][:900], "BSD-3-Clause"), ("z/LICENSE", "All rights reserved.", None)]
+    df = spark.createDataFrame([(k, *r) for k, r in enumerate(rows)], "id int, path string, text string, wanted string")
+    got = {r.path: r.license for r in scan_licenses(df, F.col("path"), F.col("text"), id_col="id").collect()}
+    assert got == {path: wanted for path, _, wanted in rows}
+
+
 ODD = [(9001, None), (9002, [0.0] * 16), (9003, [float("nan")] + [1.0] * 15), (9004, [None] + [1.0] * 15),
        (9005, [float("inf")] * 16), (9020, [1.0, 2.0]), (None, [1.0] * 16)]
 
