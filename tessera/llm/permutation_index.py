@@ -65,7 +65,8 @@ class InvertedFiles:
 
     def share_needed(self, q: np.ndarray, own: np.ndarray, ids: np.ndarray, k: int, recall: float) -> float:
         """Smallest share of vectors to rank again at which test queries reach ``recall``."""
-        q, own = q[:AUDITED], own[:AUDITED]
+        audited = np.unique(np.linspace(0, len(q) - 1, AUDITED).astype(int))  # ids may follow time or source
+        q, own = q[audited], own[audited]
         truth = [set(r.tolist()) for r, _ in self.search(q, own, ids, k, 1.0)]
         for share in (0.05, 0.1, 0.2, 0.35, 0.5, 0.7):
             found = sum(len(t & set(r.tolist())) for t, (r, _) in zip(truth, self.search(q, own, ids, k, share)))

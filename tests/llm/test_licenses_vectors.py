@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.licenses import full_texts, scan_licenses, url_path
 from tessera.llm.near_vectors import near_vectors
-from tessera.llm.permutation_index import nearest_vectors
+from tessera.llm.permutation_index import InvertedFiles, nearest_vectors
 
 
 def test_licences_and_inheritance(spark):
@@ -67,6 +67,18 @@ def test_nearest_vectors(spark, shard_rows):
     assert nearest_vectors(df.limit(0), F.col("vec_id") % 20 == 0).count() == 0
 
 
+def test_share_to_rank_again_suits_late_queries():
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(2000, 16))
+    x[:200] = x[0] + rng.normal(size=(200, 16)) * 0.01  # the first ids are easy: all in one tight group
+    x[:200] *= 10
+    files, ids = InvertedFiles(x, x[200:232] / np.linalg.norm(x[200:232], axis=1, keepdims=True), 8), np.arange(2000)
+    asked = np.r_[0:60, 1000:1400]
+    share = files.share_needed(x[asked], ids[asked], ids, 20, 0.97)
+    found, truth = (files.search(x[asked], ids[asked], ids, 20, s) for s in (share, 1.0))
+    assert np.mean([len(set(a) & set(b)) / 20 for (a, _), (b, _) in zip(found, truth)]) >= 0.95
+
+
 @pytest.mark.parametrize("shard_rows", [200, 10_000])
 def test_near_vectors_equal_all_pairs(spark, shard_rows):
     rng = np.random.default_rng(2)
