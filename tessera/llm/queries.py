@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import bpe, language, mixing, personal_data, repeats, toxicity
+from tessera.llm.centroids import cluster_vectors
+from tessera.llm.contamination import find_benchmark_passages
 from tessera.llm.learning import held_out
 from tessera.llm.licenses import scan_licenses, url_path
 from tessera.llm.near_duplicates import near_duplicates
 from tessera.llm.near_vectors import near_vectors
 from tessera.llm.permutation_index import nearest_vectors
+from tessera.llm.term_search import search_terms
 from tessera.session import cut_lineage
 
 
@@ -93,3 +96,22 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one, by inner product."""
     return nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, 20)
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that best match the terms of each benchmark item."""
+    return search_terms(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), 50)
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every 64-part embedding after five rounds of k-means, with a digest of its centroid."""
+    found = cluster_vectors(_table(spark, folder, "embeddings"), 40, 5, dims=64, scale=256, seed=2)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document inside a ten-word passage of a benchmark item, with a digest of these items."""
+    found = find_benchmark_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), 10)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
