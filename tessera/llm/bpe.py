@@ -14,17 +14,21 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import cut_lineage
+
 #: Pre-tokens: contractions, words, numbers and signs with one leading space, and runs of white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: A pattern that takes a whole text as one pre-token.
+ANYTHING = r"(?s).+"
 CHUNK_CHARS = 65_536
 OVERLAP_CHARS = 1_024
+SAFE_CHARS = 2 * CHUNK_CHARS
 
 
 def read_ranks(path: str) -> bytes:
@@ -33,7 +37,7 @@ def read_ranks(path: str) -> bytes:
         return f.read()
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=4)
 def _codec(ranks: bytes, pattern: str):
     import tiktoken
 
@@ -59,34 +63,60 @@ def _borders(pattern: str, text: str) -> list[int]:
             if m.end() < len(text) and not text[m.end() - 1].isspace()]
 
 
-def _seams(chunk: int, overlap: int, pattern: str):
-    """Per chunk ``(row, k, text)``: the borders it sees in its first and in its last ``overlap`` characters."""
+def _seams(overlap: int, pattern: str):
+    """Per chunk ``(row, start, stop, text)``: the borders near its start, and those behind its stop."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             heads, tails = [], []
-            for text in batch.column(2).to_pylist():
-                ends = _borders(pattern, text)
-                heads.append([e for e in ends if e < overlap])
-                tails.append([e - chunk for e in ends if e > chunk])
+            for start, stop, text in zip(*(batch.column(k).to_pylist() for k in (1, 2, 3))):
+                ends = [start + e for e in _borders(pattern, text)]
+                heads.append([e for e in ends if e < start + overlap])
+                tails.append([e for e in ends if e > stop])
             kind = pa.list_(pa.int32())
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(heads, kind),
-                                              pa.array(tails, kind)], ["row", "k", "head", "tail"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(heads, kind), pa.array(tails, kind)],
+                                             ["row", "start", "stop", "head", "tail"])
     return run
 
 
-def _cuts(chunk: int):
-    """Cut one text at the first border that each chunk shares with the next."""
-    def run(key: tuple, seen: pd.DataFrame) -> pd.DataFrame:
-        seen = seen.sort_values("k")
-        cuts = [0]
-        for k, tail, head in zip(seen["k"], seen["tail"], seen["head"].iloc[1:]):
-            common = set(head)
-            cut = next((b for b in tail if b in common), None)
-            if cut is None:
-                break  # no common border: the rest of the text stays in one piece
-            cuts.append((int(k) + 1) * chunk + int(cut))
-        return pd.DataFrame({"row": [key[0]], "cuts": [cuts]})
-    return run
+def _cut(texts: DataFrame, chunk: int, overlap: int, pattern: str) -> DataFrame:
+    """Pieces ``(row, begin, end)`` of long texts, cut at the first border that each chunk shares with the next.
+
+    Where two chunks share no border, as in a long run of white space, they
+    are joined to one and looked at again, so the text behind is still cut.
+    """
+    n_chunks = F.ceil((F.length("text") - overlap) / chunk).cast("int")
+    spans = (texts.select("row", F.length("text").alias("n"), F.posexplode(F.sequence(F.lit(1), n_chunks)).alias("k", "next"))
+             .select("row", (F.col("k") * chunk).alias("start"),
+                     F.when(F.lead("k").over(Window.partitionBy("row").orderBy("k")).isNull(), F.col("n"))
+                     .otherwise(F.col("next") * chunk).alias("stop")))
+    in_text = Window.partitionBy("row").orderBy("start")
+    pieces = []
+    while True:
+        text = F.substring("text", F.col("start") + 1, F.col("stop") - F.col("start") + overlap)
+        seen = (texts.join(spans, "row").select("row", "start", "stop", text.alias("text")).repartition("row", "start")
+                .mapInArrow(_seams(overlap, pattern), "row string, start int, stop int, head array<int>, tail array<int>"))
+        shared = F.array_min(F.array_intersect("tail", F.lead("head").over(in_text)))
+        linked = (cut_lineage(seen).withColumn("cut", shared)
+                  .withColumn("stuck", F.col("cut").isNull() & F.lead("start").over(in_text).isNotNull())
+                  .withColumn("any_stuck", F.max("stuck").over(Window.partitionBy("row"))))
+        pieces.append(linked.where("not any_stuck").select(
+            "row", F.coalesce(F.lag("cut").over(in_text), F.lit(0)).alias("begin"), F.coalesce("cut", "stop").alias("end")))
+        goes_on = F.coalesce(F.lag("stuck").over(in_text), F.lit(False))
+        spans = cut_lineage(linked.where("any_stuck").withColumn("part", F.sum((~goes_on).cast("int")).over(in_text))
+                            .groupBy("row", "part").agg(F.min("start").alias("start"), F.max("stop").alias("stop")).drop("part"))
+        if spans.isEmpty():
+            return reduce(DataFrame.unionByName, pieces)
+
+
+def _encode_text(codec, whole, splitter, text: str) -> list[int]:
+    """Token ids of a text.
+
+    The codec's own pattern matcher fails on very long runs of white space, so
+    longer texts are split before it sees them; ``whole`` takes each pre-token as it is.
+    """
+    if len(text) <= SAFE_CHARS:
+        return codec.encode_ordinary(text)
+    return [i for m in splitter.finditer(text) for i in whole.encode_ordinary(m.group())]
 
 
 def _encoder(ranks: bytes, pattern: str):
@@ -94,11 +124,11 @@ def _encoder(ranks: bytes, pattern: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import numpy as np
 
-        encode = _codec(ranks, pattern).encode_ordinary
+        tools = _codec(ranks, pattern), _codec(ranks, ANYTHING), _splitter(pattern)
         for batch in batches:
             *keys, texts = batch.columns
             for first in range(0, batch.num_rows, 256):
-                ids = [np.array(encode(t or ""), dtype="<u4").tobytes() for t in texts.slice(first, 256).to_pylist()]
+                ids = [np.array(_encode_text(*tools, t or ""), dtype="<u4").tobytes() for t in texts.slice(first, 256).to_pylist()]
                 yield pa.RecordBatch.from_arrays([*(c.slice(first, 256) for c in keys), pa.array(ids, pa.binary())],
                                                  names=batch.schema.names)
     return run
@@ -123,16 +153,9 @@ def encode(docs: DataFrame, ranks: bytes, *, id_col: str = "doc_id", text_col: s
     # Equal long texts have equal tokens, so they are cut and encoded once and joined back.
     long = rows.where(is_long).withColumn("row", F.sha2("text", 256))
     texts = long.groupBy("row").agg(F.first("text").alias("text"))
-    n_chunks = F.ceil((F.length("text") - overlap_chars) / chunk_chars).cast("int")
-    chunks = (texts.select("row", "text", F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias("k"))
-              .select("row", "k", F.substring("text", F.col("k") * chunk_chars + 1,
-                                              F.lit(chunk_chars + overlap_chars)).alias("text")))
-    seen = chunks.mapInArrow(_seams(chunk_chars, overlap_chars, pattern),
-                             "row string, k int, head array<int>, tail array<int>")
-    cuts = seen.groupBy("row").applyInPandas(_cuts(chunk_chars), "row string, cuts array<int>")
-    ends = F.coalesce(F.try_element_at("cuts", F.col("k") + 2), F.length("text"))
-    pieces = (texts.join(cuts, "row").select("row", "text", "cuts", F.posexplode("cuts").alias("k", "start"))
-              .select("row", "k", F.substring("text", F.col("start") + 1, ends - F.col("start")).alias("text")))
+    pieces = (texts.join(_cut(texts, chunk_chars, overlap_chars, pattern), "row")
+              .select("row", F.col("begin").alias("k"),
+                      F.substring("text", F.col("begin") + 1, F.col("end") - F.col("begin")).alias("text")))
     encoded = pieces.repartition("row", "k").mapInArrow(_encoder(ranks, pattern), "row string, k int, ids binary")
     joined = (encoded.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("k", "ids"))).alias("p"))
               .select("row", F.aggregate("p.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids")))

@@ -29,6 +29,7 @@ from tessera.llm.words import fold_case, text_slices
 DIMENSIONS = 4096
 PER_LANGUAGE = 1_000
 CENTROIDS = 4
+SLICE_ROWS = 256
 
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[65:91] = _LETTER[97:123] = _LETTER[128:] = True
@@ -37,10 +38,13 @@ _LETTER[65:91] = _LETTER[97:123] = _LETTER[128:] = True
 def ngram_counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Hashed n-gram counts, one row per text of a slice."""
     texts = len(offsets) - 1
-    letters = np.where(_LETTER[data], fold_case(data), np.uint8(32))
-    padded = np.concatenate([letters, np.full(4, 32, np.uint8)])
-    four = np.ndarray((len(data),), dtype="<u4", buffer=padded.data, strides=(1,)).copy()
-    row = np.repeat(np.arange(texts, dtype=np.int64) * DIMENSIONS, np.diff(offsets))
+    text = np.repeat(np.arange(texts, dtype=np.int64), np.diff(offsets))
+    # Three spaces behind every text keep its last n-grams apart from the next text.
+    place = np.arange(len(data)) + 3 * text
+    padded = np.full(len(data) + 3 * texts + 4, 32, np.uint8)
+    padded[place] = np.where(_LETTER[data], fold_case(data), np.uint8(32))
+    four = np.ndarray((len(padded) - 3,), dtype="<u4", buffer=padded.data, strides=(1,))[place]
+    row = text * DIMENSIONS
     counts = np.zeros(texts * DIMENSIONS)
     for length in (2, 3, 4):
         gram = four & np.uint32((1 << 8 * length) - 1)
@@ -58,7 +62,7 @@ def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
     """One row of frequencies per task; the last entry counts the texts."""
     total = np.zeros(DIMENSIONS + 1, np.int64)
     for batch in batches:
-        for piece in text_slices(batch.column(0)):
+        for piece in text_slices(batch.column(0), slice_rows=SLICE_ROWS):
             total[:-1] += (ngram_counts(piece.data, piece.offsets) > 0).sum(0)
             total[-1] += piece.last - piece.first
     yield pa.RecordBatch.from_arrays([pa.array([total.tolist()], pa.list_(pa.int64()))], ["df"])
@@ -68,7 +72,7 @@ def _fit_language(idf: np.ndarray, clusters: int, reject_share: float):
     """Spherical k-means over the sampled texts of one language."""
     def run(key: tuple, texts: pd.DataFrame) -> pd.DataFrame:
         column = pa.array(texts.sort_values("id")["text"], pa.string())
-        x = np.concatenate([_unit_rows(ngram_counts(p.data, p.offsets), idf) for p in text_slices(column)])
+        x = np.concatenate([_unit_rows(ngram_counts(p.data, p.offsets), idf) for p in text_slices(column, slice_rows=SLICE_ROWS)])
         # Start from texts far from each other.
         centers = [x.mean(0)]
         for _ in range(min(clusters, len(x)) - 1):
@@ -124,9 +128,11 @@ def _predictor(model: LanguageModel):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*model.languages, "und"], dtype=object)
         for batch in batches:
-            for piece in text_slices(batch.column(1)):
+            for piece in text_slices(batch.column(1), slice_rows=SLICE_ROWS):
                 x = _unit_rows(ngram_counts(piece.data, piece.offsets), model.idf)
-                cosine = np.concatenate([x @ model.centers.T, np.full((len(x), 1), -2, np.float32)], axis=1)
+                # Row by row, so that a text's score does not depend on the texts beside it.
+                near = np.einsum("rd,cd->rc", x, model.centers)
+                cosine = np.concatenate([near, np.full((len(x), 1), -2, np.float32)], axis=1)
                 best = np.argmax(cosine, axis=1)
                 for k in range(len(x)):
                     text = piece.data[piece.offsets[k]:piece.offsets[k + 1]]

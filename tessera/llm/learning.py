@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.ranking import first_rows
+
 
 def held_out(id_: Column) -> Column:
     """True for the quarter of all ids that no classifier learns from."""
@@ -13,6 +15,5 @@ def held_out(id_: Column) -> Column:
 
 def sample_per_class(rows: DataFrame, label: str, limit: int, id_col: str = "doc_id") -> DataFrame:
     """``(id_col, label)`` of at most ``limit`` rows of each class, picked by a hash of the id."""
-    order = Window.partitionBy(label).orderBy(F.xxhash64(id_col), id_col)
-    return (rows.where(F.col(label).isNotNull() & F.col(id_col).isNotNull()).select(id_col, label)
-            .withColumn("__r", F.row_number().over(order)).where(F.col("__r") <= limit).drop("__r"))
+    known = rows.where(F.col(label).isNotNull() & F.col(id_col).isNotNull()).select(id_col, label)
+    return first_rows(known, [label], [F.xxhash64(id_col), F.col(id_col)], limit, F.col(id_col), rank="__r").drop("__r")

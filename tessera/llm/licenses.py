@@ -78,7 +78,11 @@ def full_texts() -> dict[str, list[str]]:
 
 
 def match_notices(spark: SparkSession, notices: DataFrame, templates: dict[str, list[str]], least: float) -> DataFrame:
-    """``(text, license, score)`` of the distinct ``notices`` whose nearest template has cosine ``least`` or more."""
+    """``(note, license, score)`` of the ``notices`` whose nearest template has cosine ``least`` or more.
+
+    ``notices`` are distinct ``(note, text)`` rows.  The short ``note`` stands
+    for the text from there on, which may be long and hold many tokens.
+    """
     known = spark.createDataFrame([(f"{name} {k}", name, text) for name, texts in sorted(templates.items())
                                    for k, text in enumerate(texts)], "template string, license string, text string")
     every = notices.select("text").unionByName(known.select("text"))
@@ -88,10 +92,16 @@ def match_notices(spark: SparkSession, notices: DataFrame, templates: dict[str,
     idf = seen.crossJoin(F.broadcast(total)).select("token", (F.log((F.col("total") + 1) / F.col("df")) + 0.2).alias("idf"))
     wanted = (_vectors(known, "template", idf).withColumnRenamed("weight", "other")
               .join(F.broadcast(known.select("template", "license")), "template"))
-    cosine = (_vectors(notices, "text", idf).join(F.broadcast(wanted), "token")
-              .groupBy("text", "template", "license").agg(F.sum(F.col("weight") * F.col("other")).alias("score")))
-    best = cosine.groupBy("text").agg(F.max(F.struct(F.round("score", 9).alias("score"), "license")).alias("b"))
-    return best.select("text", "b.license", "b.score").where(F.col("score") >= least)
+    cosine = (_vectors(notices, "note", idf).join(F.broadcast(wanted), "token")
+              .groupBy("note", "template", "license").agg(F.sum(F.col("weight") * F.col("other")).alias("score")))
+    best = cosine.groupBy("note").agg(F.max(F.struct(F.round("score", 9).alias("score"), "license")).alias("b"))
+    return best.select("note", "b.license", "b.score").where(F.col("score") >= least)
+
+
+def _distinct_texts(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` with a digest ``note`` in place of ``text``, and the distinct ``(note, text)``."""
+    marked = rows.withColumn("note", F.md5("text"))
+    return marked.drop("text"), marked.select("note", "text").dropDuplicates(["note"])
 
 
 def scan_licenses(files: DataFrame, path: Column, text: Column, *, id_col: str, templates: dict[str, list[str]] | None = None,
@@ -114,13 +124,15 @@ def scan_licenses(files: DataFrame, path: Column, text: Column, *, id_col: str,
     noted = (rows.where(F.col("text").rlike(LANGUAGE))
              .select("id", "path", folder.alias("folder"), is_file.alias("is_file"),
                      F.explode(F.when(is_file, F.array_union(F.array("text"), notices)).otherwise(notices)).alias("text")))
-    matched = match_notices(spark, noted.select("text").distinct(), templates or TEMPLATES, least)
+    noted, texts = _distinct_texts(noted)
+    matched = match_notices(spark, texts, templates or TEMPLATES, least)
     whole = (rows.where(is_file & F.col("text").rlike(LANGUAGE))
              .select("id", "path", folder.alias("folder"), is_file.alias("is_file"),
                      F.regexp_replace("text", r"<[^>\n]*>", " ").alias("text")))
-    same = match_notices(spark, whole.select("text").distinct(), full_texts(), SAME_TEXT)
-    own = (noted.join(matched, "text").withColumn("full", F.lit(False))
-           .unionByName(whole.join(same, "text").withColumn("full", F.lit(True))))
+    whole, texts = _distinct_texts(whole)
+    same = match_notices(spark, texts, full_texts(), SAME_TEXT)
+    own = (noted.join(matched, "note").withColumn("full", F.lit(False))
+           .unionByName(whole.join(same, "note").withColumn("full", F.lit(True))))
     best = F.max(F.struct("full", "score", "license"))
     per_file = own.groupBy("id", "path").agg(best.alias("own"))
 

@@ -5,8 +5,10 @@ group is dealt into shards of bounded size, and every shard gets a
 hierarchical graph: each layer holds a sixteenth of the one below, and links
 every vector to near ones in different directions.  Searches walk a beam of
 the best vectors found so far.  A shard doubles the beam until test queries
-find all that a full comparison finds.  If a beam ends up full of links, the
-vector may have more, and is compared with the whole shard instead.
+find all that a full comparison finds.  If the widest beam still misses some,
+which happens where groups of copies link only to each other, the shard is
+compared in full, in blocks.  If a beam ends up full of links, the vector may
+have more, and is compared with the whole shard as well.
 
 Every vector searches its own shard and all others of its group.  What leaves
 a task is the number of links per vector and one edge per linked cluster, never
@@ -29,6 +31,7 @@ from tessera.session import cut_lineage
 SHARD_ROWS = 8_192
 DEGREE = 16
 FIRST_BEAM = 32
+LAST_BEAM = 256
 AUDITED = 256
 _SCALE = 16
 _STEP = 4
@@ -155,17 +158,23 @@ class SmallWorld:
         if own:
             nearest[np.arange(len(test)), test] = -np.inf
         truth = nearest >= np.maximum(least, nearest.max(1, keepdims=True) - 1e-6)
-        while beam < len(exact):
+        passed = False
+        while not passed and beam <= min(LAST_BEAM, len(exact)):
             ids, sims = self._search(q, test, beam, own)
             full = sims[:, -1] >= near_least
             hit = np.zeros((len(test), len(exact) + 1), bool)
             hit[np.arange(len(test))[:, None], ids] = True
-            if not (truth & ~hit[:, :-1])[~full].any():
-                break
-            beam *= 2
+            passed = not (truth & ~hit[:, :-1])[~full].any()
+            beam *= 1 if passed else 2
         for a in range(0, len(q), 512):
             block = np.arange(a, min(a + 512, len(q)))
-            ids, sims = self._search(q, block, min(beam, len(exact)), own)
+            if not passed:
+                near = q[block] @ exact.T >= least
+                if own:
+                    near[np.arange(len(block)), block] = False
+                yield from map(np.flatnonzero, near)
+                continue
+            ids, sims = self._search(q, block, beam, own)
             for k, row in enumerate(block):
                 if sims[k, -1] >= near_least:
                     found = np.arange(len(exact))

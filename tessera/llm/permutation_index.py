@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.ranking import first_rows
 from tessera.llm.vectors import matrix, usable_vectors
 
 PIVOTS = 64
@@ -106,8 +107,8 @@ def nearest_vectors(rows: DataFrame, is_query: Column, k: int = 20, *, id_col: s
     if not counts:
         return rows.sparkSession.createDataFrame([], out).withColumn("rank", F.lit(0)).select(
             "query_id", "rank", "vec_id", "score")
-    drawn = Window.partitionBy("dim").orderBy(F.xxhash64("id"), "id")
-    sample = usable.withColumn("r", F.row_number().over(drawn)).where(F.col("r") <= pivots).collect()
+    drawn = first_rows(usable.select("id", "dim"), ["dim"], [F.xxhash64("id"), F.col("id")], pivots, F.col("id"))
+    sample = usable.join(F.broadcast(drawn.select("id")), "id", "left_semi").collect()
     chosen = {}
     for c in counts:
         p = np.array([r.vector for r in sorted(sample, key=lambda r: r.id) if r.dim == c.dim])

@@ -40,8 +40,8 @@ class TextSlice:
     offsets: np.ndarray
 
 
-def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[TextSlice]:
-    """Cut a string column into slices of about ``slice_bytes``; a null counts as an empty text."""
+def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES, slice_rows: int | None = None) -> Iterator[TextSlice]:
+    """Cut a string column into slices of about ``slice_bytes`` and at most ``slice_rows``; a null counts as an empty text."""
     column = pc.fill_null(column, "").cast(pa.large_binary())
     if len(column) == 0:
         return
@@ -51,7 +51,7 @@ def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[Te
     first = 0
     while first < len(column):
         last = int(np.searchsorted(ends, ends[first] + slice_bytes, side="right")) - 1
-        last = min(max(last, first + 1), len(column))
+        last = min(max(last, first + 1), len(column), first + (slice_rows or len(column)))
         yield TextSlice(first, last, data[ends[first]:ends[last]], ends[first:last + 1] - ends[first])
         first = last
 

@@ -42,6 +42,14 @@ def test_full_licence_texts_and_wrapped_headers(spark):
     assert got == {path: wanted for path, _, wanted in rows}
 
 
+def test_a_long_line_with_many_different_words(spark):
+    words = " ".join(f"w{k}" for k in range(60_000))
+    rows = [(1, "a/x", f"{words} license {words}"), (2, "a/y", "Released under the MIT License"), (3, "b/LICENSE", words + " license")]
+    df = spark.createDataFrame(rows, "id int, path string, text string")
+    got = {r.id: (r.license, r.found) for r in scan_licenses(df, F.col("path"), F.col("text"), id_col="id").collect()}
+    assert got == {1: ("MIT", "inherited"), 2: ("MIT", "notice"), 3: (None, None)}
+
+
 ODD = [(9001, None), (9002, [0.0] * 16), (9003, [float("nan")] + [1.0] * 15), (9004, [None] + [1.0] * 15),
        (9005, [float("inf")] * 16), (9020, [1.0, 2.0]), (None, [1.0] * 16)]
 
@@ -79,6 +87,41 @@ def test_share_to_rank_again_suits_late_queries():
     assert np.mean([len(set(a) & set(b)) / 20 for (a, _), (b, _) in zip(found, truth)]) >= 0.95
 
 
+def all_pairs(order, x, label):
+    """What comparing all pairs gives: ``{id: (links, component, kept)}``."""
+    u = x / np.linalg.norm(x, axis=1, keepdims=True)
+    same = np.array([[a is not None and a == b for b in label] for a in label])
+    linked = (u @ u.T >= 0.93) & same
+    np.fill_diagonal(linked, True)
+    smallest = order.copy()
+    while True:
+        new = np.array([smallest[row].min() for row in linked])
+        if (new == smallest).all():
+            break
+        smallest = new
+    links = linked.sum(1) - 1
+    return {int(k): (links[n], smallest[n], smallest[n] == k) for n, k in enumerate(order)}
+
+
+@pytest.mark.parametrize("shard_rows", [250, 10_000])
+def test_groups_of_copies_that_link_only_to_each_other(spark, shard_rows):
+    rng = np.random.default_rng(8)
+    parts = []
+    for copies in range(33, 61, 3):
+        center = rng.normal(size=64)
+        center /= np.linalg.norm(center)
+        parts.append(np.tile(center, (copies, 1)))
+        for cosine in (0.935, 0.945, 0.96):
+            aside = rng.normal(size=64)
+            aside -= aside @ center * center
+            parts.append([cosine * center + (1 - cosine ** 2) ** 0.5 * aside / np.linalg.norm(aside)])
+    x = np.concatenate(parts)
+    order = rng.permutation(len(x))
+    df = spark.createDataFrame([(int(k), v.tolist(), 1) for k, v in zip(order, x)], "vec_id bigint, embedding array<double>, label int")
+    got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_vectors(df, shard_rows=shard_rows).collect()}
+    assert got == all_pairs(order, x, [1] * len(x))
+
+
 @pytest.mark.parametrize("shard_rows", [200, 10_000])
 def test_near_vectors_equal_all_pairs(spark, shard_rows):
     rng = np.random.default_rng(2)
@@ -92,18 +135,7 @@ def test_near_vectors_equal_all_pairs(spark, shard_rows):
     df = spark.createDataFrame(rows + [(*r, 1) for r in ODD], "vec_id bigint, embedding array<double>, label int")
     got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_vectors(df, shard_rows=shard_rows).collect()}
 
-    u = x / np.linalg.norm(x, axis=1, keepdims=True)
-    same = np.array([[a is not None and a == b for b in label] for a in label])
-    linked = (u @ u.T >= 0.93) & same
-    np.fill_diagonal(linked, True)
-    smallest = order.copy()
-    while True:
-        new = np.array([smallest[row].min() for row in linked])
-        if (new == smallest).all():
-            break
-        smallest = new
-    links = linked.sum(1) - 1
-    want = {int(order[k]): (links[k], smallest[k], smallest[k] == order[k]) for k in range(1200)}
+    want = all_pairs(order, x, label)
     want |= {r[0]: (0, r[0], True) for r in ODD}
     assert got == want
     assert near_vectors(df.limit(0)).count() == 0

@@ -116,3 +116,19 @@ def test_bpe_equals_encoding_each_text_whole(spark, ranks):
     want = sorted((d, " ".join(map(str, whole.encode_ordinary(t or ""))), (t or "").encode()) for d, t, _ in rows)
     assert sorted((r.doc_id, r.ids_text, bytes(r.decoded)) for r in got) == want
     assert bpe.encode(df.limit(0), ranks).count() == 0
+
+
+def test_bpe_of_very_long_white_space(spark, ranks):
+    spaces = " " * 2_000_000
+    texts = [f"a b{spaces}word", spaces, f"{'ab c ' * 30_000}\n{spaces[:400_000]}{'d, e ' * 30_000}"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: r for r in bpe.decode(bpe.encode(df, ranks), ranks).collect()}
+    assert all(bytes(got[k].decoded) == t.encode() for k, t in enumerate(texts))
+    # A run of spaces gives one space to the word behind it.
+    whole = bpe._codec(ranks, bpe.PATTERN).encode_ordinary
+    short = lambda t: " ".join(map(str, whole(t)))
+    space = short(" ")
+    assert got[0].ids_text == " ".join([short("a b"), *[space] * (len(spaces) - 1), short(" word")])
+    assert got[1].ids_text == " ".join([space] * len(spaces))
+    chunks = bpe._cut(df.where("doc_id = 2").select(F.lit("x").alias("row"), "text"), bpe.CHUNK_CHARS, bpe.OVERLAP_CHARS, bpe.PATTERN)
+    assert chunks.count() >= 4
