@@ -25,7 +25,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.components import components_of_edges
@@ -468,6 +468,34 @@ def triangle_counts(graph: DataFrame) -> DataFrame:
     return members.groupBy("vid").agg(F.count(F.lit(1)).alias("triangles"))
 
 
+def core_numbers(graph: DataFrame) -> DataFrame:
+    """``(vid, core)``: the largest ``k`` such that the vertex lies in a set where all have ``k`` neighbors within it.
+
+    Every vertex starts with its number of neighbors and then takes the
+    largest ``k`` for which ``k`` of its neighbors hold at least ``k``, until
+    no value changes.  Neighbors are counted per value before they are ranked,
+    so a hub has as many rows as its neighbors have different values.  Only
+    vertices next to a changed one are looked at again.
+    """
+    links = iteration_table(symmetrized_edges(graph))
+    keeper = RoundKeeper()
+    state = keeper.keep(links.groupBy(F.col("src").alias("vid")).agg(F.count(F.lit(1)).cast("int").alias("core"))
+                        .withColumn("changed", F.lit(True)))
+    while not state.where("changed").isEmpty():
+        values = state.select(F.col("vid").alias("dst"), "core")
+        touched = links.join(state.where("changed").select(F.col("vid").alias("dst")), "dst").select("src").distinct()
+        held = (links.join(touched, "src", "left_semi").join(values, "dst")
+                .groupBy("src", "core").agg(F.count(F.lit(1)).alias("n")))
+        at_least = F.sum("n").over(Window.partitionBy("src").orderBy(F.desc("core")))
+        reached = (held.withColumn("k", F.least(at_least.cast("int"), "core"))
+                   .groupBy(F.col("src").alias("vid")).agg(F.max("k").alias("new")))
+        lower = F.coalesce(F.col("new") < F.col("core"), F.lit(False))
+        state = keeper.keep(state.join(reached, "vid", "left")
+                            .select("vid", F.when(lower, F.col("new")).otherwise(F.col("core")).alias("core"), lower.alias("changed")))
+    return (vertices(graph).join(state, "vid", "left")
+            .select("vid", F.coalesce("core", F.lit(0)).cast("int").alias("core")))
+
+
 def _extrapolation_weights(products: np.ndarray) -> np.ndarray:
     """Weights with sum one for which the weighted sum of some vectors is shortest.
 

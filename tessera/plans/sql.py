@@ -384,6 +384,32 @@ STREAMED_LINE_VERDICTS = JUDGED_LINES_CTE + """
 SELECT line_id, path, line_no, reason IS NULL AS accepted, reason FROM judged
 """
 
+NEAREST_USABLE_READINGS = f"""
+WITH readings AS (SELECT *, value IS NOT NULL AND NOT isnan(value) AS usable FROM {_DISTINCT_READINGS}),
+filled AS (
+  SELECT b.reading_id,
+         arg_min({{'value': u.value, 'id': u.reading_id}},
+                 {{'away': abs(epoch_us(b.recorded_at) - epoch_us(u.recorded_at)), 'at': u.recorded_at, 'id': u.reading_id}}) AS source
+  FROM readings b JOIN readings u ON b.key = u.key AND u.usable AND NOT b.usable GROUP BY b.reading_id)
+SELECT r.reading_id, r.key, CASE WHEN r.usable THEN r.value ELSE f.source.value END AS value,
+       CASE WHEN r.usable THEN r.reading_id ELSE f.source.id END AS source_id
+FROM readings r LEFT JOIN filled f USING (reading_id)
+"""
+
+LARGEST_LEVEL_SHIFTS = f"""
+WITH r AS (SELECT key, value, recorded_at, row_number() OVER (PARTITION BY key ORDER BY recorded_at, reading_id) AS t,
+                  count(*) OVER (PARTITION BY key) AS n
+           FROM {_DISTINCT_READINGS} WHERE value IS NOT NULL AND NOT isnan(value)),
+moves AS (SELECT a.key, a.t, sum(sign(b.value - a.value)) AS move FROM r a JOIN r b ON a.key = b.key GROUP BY a.key, a.t),
+splits AS (SELECT key, t, sum(move) OVER (PARTITION BY key ORDER BY t) AS u FROM moves),
+best AS (SELECT s.key, arg_min({{'t': s.t, 'u': s.u}}, {{'size': -abs(s.u), 't': s.t}}) AS b
+         FROM splits s JOIN r ON s.key = r.key AND s.t = r.t WHERE s.t < r.n GROUP BY s.key)
+SELECT r.key, min(CASE WHEN r.t = b.t + 1 THEN recorded_at END) AS shifted_at, CAST(any_value(b.u) AS BIGINT) AS statistic,
+       least(1, 2 * exp(-6 * any_value(b.u) ** 2 / (any_value(n) ** 3 + any_value(n) ** 2))) AS p_value,
+       avg(value) FILTER (r.t <= b.t) AS mean_before, avg(value) FILTER (r.t > b.t) AS mean_after
+FROM r JOIN best ON r.key = best.key GROUP BY r.key
+"""
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "validate_landing_lines": VALIDATE_LANDING_LINES,
@@ -441,6 +467,8 @@ BY_QUERY = {
     "mean_per_key_deduped": DEDUPLICATED_MEAN_PER_KEY,
     "hourly_mean_per_key": HOURLY_MEAN_PER_KEY,
     "late_arrivals": LATE_ARRIVALS,
+    "nearest_reading_in_time": NEAREST_USABLE_READINGS,
+    "level_shifts_per_key": LARGEST_LEVEL_SHIFTS,
     "streaming_mean_per_key": STREAMED_MEAN_PER_KEY,
     "streaming_hourly_mean_with_lateness": STREAMED_HOURLY_MEAN_WITHOUT_LATE,
     "streaming_component_sizes": CONVERGED_SIZES,

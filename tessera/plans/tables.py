@@ -17,6 +17,8 @@ from tessera.operators import graph as G
 from tessera.operators import matrix as M
 from tessera.operators import measurements as R
 from tessera.operators import relational as J
+from tessera.operators import timelines as T
+from tessera.operators import weighted as W
 from tessera.plans import recovery
 from tessera.sources import landing as L
 from tessera.sources import sinks as S
@@ -57,6 +59,13 @@ def _g(spark, root):
     return table(spark, root, "adjacency").select("vid", "adj")
 
 
+def _links(spark, root):
+    """The usable weighted links, once the others are written as a quarantine table."""
+    links = table(spark, root, "weighted_edges").select("src", "dst", "weight")
+    links.where(~W.is_usable_link()).write.parquet(scratch_path(spark, "rejected-links"))
+    return links.where(W.is_usable_link())
+
+
 def _emp(spark, root):
     return table(spark, root, "employees")
 
@@ -363,6 +372,25 @@ def pagerank(spark: SparkSession, root: str) -> DataFrame:
     return G.pagerank(_g(spark, root))
 
 
+def core_numbers(spark: SparkSession, root: str) -> DataFrame:
+    return G.core_numbers(_g(spark, root))
+
+
+def bridge_edges(spark: SparkSession, root: str) -> DataFrame:
+    """Links whose loss splits a group, with the size of the smaller part."""
+    return W.bridge_edges(G.neighbor_edges(_g(spark, root)))
+
+
+def weighted_shortest_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Cost of the cheapest route from every vertex to its nearest hub, and that hub."""
+    return W.cheapest_routes(_links(spark, root), HUB_IDS)
+
+
+def minimum_spanning_forest(spark: SparkSession, root: str) -> DataFrame:
+    """The cheapest links that connect all that the weighted links connect."""
+    return W.spanning_forest(_links(spark, root)).links
+
+
 def graph_profile(spark: SparkSession, root: str) -> DataFrame:
     return G.graph_profile(_g(spark, root))
 
@@ -433,6 +461,16 @@ def reporting_gaps(spark: SparkSession, root: str) -> DataFrame:
     return R.reporting_gaps(_meas(spark, root))
 
 
+def nearest_reading_in_time(spark: SparkSession, root: str) -> DataFrame:
+    """Readings without a usable value filled from the nearest one of their key."""
+    return T.nearest_reading_in_time(_meas(spark, root))
+
+
+def level_shifts_per_key(spark: SparkSession, root: str) -> DataFrame:
+    """When the usual level of each key changed most clearly."""
+    return T.level_shifts(_meas(spark, root))
+
+
 # -- file-to-file jobs over the landed lines ------------------------------------------------
 
 def _landed(spark: SparkSession, root: str, prefix: str) -> DataFrame:
