@@ -1,6 +1,6 @@
-"""Readings of each key in time order: nearest usable readings and shifts of the usual level.
+"""Readings of each key in time order: nearest usable readings, shifts of the usual level, sessions.
 
-Both work on slices of the time order (:mod:`tessera.operators.ranges`), so a
+The first two work on slices of the time order (:mod:`tessera.operators.ranges`), so a
 key with most of the readings is spread over tasks.
 """
 
@@ -83,3 +83,36 @@ def level_shifts(readings: DataFrame) -> DataFrame:
     chance = F.least(F.lit(1.0), 2 * F.exp(-6 * u * u / (n * n * n + n * n)))
     return means.select("key", F.col("best.recorded_at").alias("shifted_at"), F.col("best.u").alias("statistic"),
                         chance.alias("p_value"), "mean_before", "mean_after")
+
+
+def _micros(gap: str) -> Column:
+    return F.unix_micros(F.timestamp_micros(F.lit(0)) + F.expr(f"INTERVAL {gap}"))
+
+
+def reading_blocks(readings: DataFrame, gap: str = "24 hours") -> DataFrame:
+    """Distinct readings combined per key and stretch of time as long as ``gap``: parts of sessions.
+
+    Readings in one such stretch are always close enough for one session, so
+    a busy key is summed up before its rows meet.
+    """
+    block = F.floor(F.unix_micros("recorded_at") / _micros(gap))
+    return (readings.groupBy("key", block.alias("block"))
+            .agg(F.min("recorded_at").alias("session_start"), F.max("recorded_at").alias("session_end"),
+                 F.count(F.lit(1)).alias("readings")).drop("block"))
+
+
+def joined_sessions(parts: DataFrame, gap: str = "24 hours") -> DataFrame:
+    """``(key, session_start, session_end, readings)``: parts of a key at most ``gap`` apart, joined."""
+    by_start = Window.partitionBy("key").orderBy("session_start", "session_end")
+    reached = F.max(F.unix_micros("session_end")).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.coalesce(F.unix_micros("session_start") - reached > _micros(gap), F.lit(True))
+    return (parts.withColumn("starts", starts.cast("int"))
+            .withColumn("number", F.sum("starts").over(by_start.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+            .groupBy("key", "number")
+            .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+                 F.sum("readings").alias("readings")).drop("number"))
+
+
+def reporting_sessions(readings: DataFrame, gap: str = "24 hours") -> DataFrame:
+    """Longest periods of each key in which neighboring readings are at most ``gap`` apart; copies count once."""
+    return joined_sessions(reading_blocks(dedup_measurements(readings), gap), gap)

@@ -410,6 +410,16 @@ SELECT r.key, min(CASE WHEN r.t = b.t + 1 THEN recorded_at END) AS shifted_at, C
 FROM r JOIN best ON r.key = best.key GROUP BY r.key
 """
 
+STREAMED_SESSIONS = f"""
+WITH marked AS (
+  SELECT key, recorded_at, reading_id,
+         CASE WHEN epoch_us(recorded_at) - epoch_us(lag(recorded_at) OVER w) <= 86400000000 THEN 0 ELSE 1 END AS starts
+  FROM {_DISTINCT_READINGS} WINDOW w AS (PARTITION BY key ORDER BY recorded_at, reading_id)),
+numbered AS (SELECT *, sum(starts) OVER (PARTITION BY key ORDER BY recorded_at, reading_id) AS number FROM marked)
+SELECT key, min(recorded_at) AS session_start, max(recorded_at) AS session_end, count(*) AS readings
+FROM numbered GROUP BY key, number
+"""
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "validate_landing_lines": VALIDATE_LANDING_LINES,
@@ -471,6 +481,7 @@ BY_QUERY = {
     "level_shifts_per_key": LARGEST_LEVEL_SHIFTS,
     "streaming_mean_per_key": STREAMED_MEAN_PER_KEY,
     "streaming_hourly_mean_with_lateness": STREAMED_HOURLY_MEAN_WITHOUT_LATE,
+    "streaming_reporting_sessions": STREAMED_SESSIONS,
     "streaming_component_sizes": CONVERGED_SIZES,
     "streaming_row_top_cells": STREAMED_ROW_TOP_CELLS,
     "streaming_load_landing_lines": STREAMED_LINE_VERDICTS,

@@ -5,11 +5,13 @@
   (the de-duplication state lives in the checkpoint folder).
 * :func:`stream_hourly_mean_with_lateness` -- hourly means by recording
   time; readings delivered more than ``lateness`` after recording go to a
-  side table instead; each window is appended once the watermark (latest
-  recording time seen minus ``lateness``) has passed its end, so it can no
-  longer change.
+  side table instead; each window is appended once no further reading can be
+  delivered in time for it.  Only delivery times decide that, so a reading
+  dated in the future closes nothing.
+* :func:`stream_reporting_sessions` -- periods in which a key reported
+  steadily, whatever order its readings arrive in.
 
-Both run as ``availableNow`` micro-batch queries, so a scheduler can start
+All run as ``availableNow`` micro-batch queries, so a scheduler can start
 them repeatedly; a restart resumes from the checkpoint without losing or
 counting a reading twice.
 """
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, LongType, StructField, StructType, TimestampType)
 
 from tessera.operators.measurements import utc_hour
+from tessera.operators.timelines import joined_sessions, reading_blocks
 from tessera.streaming.common import BatchTable, run_available
 
 READING_SCHEMA = StructType([
@@ -34,6 +37,9 @@ MEAN_SCHEMA = StructType([StructField("key", LongType()), StructField("readings"
 WINDOW_SCHEMA = StructType([StructField("key", LongType()), StructField("window_start", TimestampType()),
                             StructField("readings", LongType()), StructField("mean", DoubleType())])
 
+SESSION_SCHEMA = StructType([StructField("key", LongType()), StructField("session_start", TimestampType()),
+                             StructField("session_end", TimestampType()), StructField("readings", LongType())])
+
 
 def _source(spark: SparkSession, source: str, files_per_batch: int) -> DataFrame:
     return (spark.readStream.schema(READING_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
@@ -69,50 +75,79 @@ def stream_hourly_mean_with_lateness(spark: SparkSession, source: str, checkpoin
                                      lateness: str = "2 hours", files_per_batch: int = 1) -> dict[str, BatchTable]:
     """Hourly means by recording time with a lateness cut, as three tables under ``output``.
 
-    ``windows``  -- closed windows, appended once each;
-    ``late``     -- readings delivered more than ``lateness`` after recording;
-    ``readings`` -- the accepted distinct readings, from which windows still
-    open when the source is drained are completed by :func:`final_hourly_means`.
+    ``windows`` -- closed windows, appended once each;
+    ``late``    -- readings delivered more than ``lateness`` after recording;
+    ``open``    -- after every batch, the readings of the windows that can still
+    change, which :func:`final_hourly_means` completes once the source is drained.
+
+    Files may be out of delivery order by up to ``lateness``.
     """
-    base, ck = output.rstrip("/"), checkpoint.rstrip("/")
+    base, late_by = output.rstrip("/"), F.expr(f"INTERVAL {lateness}")
     tables = {"windows": BatchTable(f"{base}/windows", WINDOW_SCHEMA),
               "late": BatchTable(f"{base}/late", READING_SCHEMA),
-              "readings": BatchTable(f"{base}/readings", READING_SCHEMA)}
-    too_late = F.col("ingested_at") > F.col("recorded_at") + F.expr(f"INTERVAL {lateness}")
-    # Copies of a reading are identical rows delivered together, so de-duplication
-    # state can expire by delivery time without ever dropping a late reading.
-    by_delivery = (_source(spark, source, files_per_batch)
-                   .withWatermark("ingested_at", lateness)
-                   .dropDuplicates(["reading_id", "ingested_at"]))
-
-    def split(df: DataFrame, batch_id: int) -> None:
+              "open": BatchTable(f"{base}/open", READING_SCHEMA)}
+    too_late = F.col("ingested_at") > F.col("recorded_at") + late_by
+    last_delivery = utc_hour(F.col("recorded_at")) + F.expr("INTERVAL 1 hour") + late_by
+
+    def update(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
         tables["late"].write(df.where(too_late), batch_id)
-        tables["readings"].write(df.where(~too_late), batch_id)
-        df.unpersist()
-
-    q1 = (by_delivery.writeStream.option("checkpointLocation", f"{ck}/split")
-          .foreachBatch(split).trigger(availableNow=True).start())
-    run_available(q1)
-    windows = (_source(spark, source, files_per_batch).where(~too_late)
-               .withWatermark("recorded_at", lateness)
-               .dropDuplicates(["reading_id", "recorded_at"])
-               .groupBy("key", F.window("recorded_at", "1 hour"))
-               .agg(F.count(F.lit(1)).alias("readings"), F.avg("value").alias("mean"))
-               .select("key", F.col("window.start").alias("window_start"), "readings", "mean"))
-    q2 = (windows.writeStream.outputMode("append").option("checkpointLocation", f"{ck}/windows")
-          .foreachBatch(lambda df, batch_id: tables["windows"].write(df, batch_id))
-          .trigger(availableNow=True).start())
-    run_available(q2)
+        waiting = df.where(~too_late)
+        held = tables["open"].latest(spark, before=batch_id)
+        if held is not None:
+            waiting = waiting.unionByName(held)
+        waiting = waiting.persist()
+        deliveries = df.select("ingested_at").unionByName(waiting.select("ingested_at"))
+        newest = deliveries.agg(F.max(F.unix_micros("ingested_at"))).first()[0]
+        closed = F.unix_micros(last_delivery + late_by) <= F.lit(newest)
+        tables["windows"].write(_hourly_means(waiting.where(closed)), batch_id)
+        tables["open"].write(waiting.where(~closed), batch_id)
+        for kept in (waiting, df):
+            kept.unpersist()
+
+    # Copies of a reading are identical rows, delivery time included, so the ids
+    # already seen can expire by delivery time.
+    distinct = (_source(spark, source, files_per_batch).withWatermark("ingested_at", lateness)
+                .dropDuplicates(["reading_id", "ingested_at"]))
+    run_available(distinct.writeStream.option("checkpointLocation", checkpoint)
+                  .foreachBatch(update).trigger(availableNow=True).start())
     return tables
 
 
+def _hourly_means(readings: DataFrame) -> DataFrame:
+    return readings.groupBy("key", utc_hour(F.col("recorded_at")).alias("window_start")).agg(
+        F.count(F.lit(1)).alias("readings"), F.avg("value").alias("mean"))
+
+
 def final_hourly_means(spark: SparkSession, tables: dict[str, BatchTable]) -> DataFrame:
     """Closed windows plus the windows still open once the whole source has arrived."""
     closed = tables["windows"].read(spark).select(*WINDOW_SCHEMA.fieldNames())
-    readings = tables["readings"].read(spark)
-    hour = utc_hour(F.col("recorded_at")).alias("window_start")
-    all_windows = readings.groupBy("key", hour).agg(
-        F.count(F.lit(1)).alias("readings"), F.avg("value").alias("mean"))
-    still_open = all_windows.join(closed.select("key", "window_start"), ["key", "window_start"], "left_anti")
-    return closed.unionByName(still_open)
+    still_open = tables["open"].latest(spark)
+    return closed if still_open is None else closed.unionByName(_hourly_means(still_open))
+
+
+def stream_reporting_sessions(spark: SparkSession, source: str, checkpoint: str, output: str, gap: str = "24 hours",
+                              files_per_batch: int = 1) -> BatchTable:
+    """Maintain :func:`~tessera.operators.timelines.reporting_sessions` of the readings landing in ``source``.
+
+    Every batch writes all current sessions, a row each, so the newest batch is
+    the result (:func:`current_sessions`).  A late reading can lengthen a
+    session or join two.
+    """
+    table = BatchTable(output, SESSION_SCHEMA)
+
+    def update(df: DataFrame, batch_id: int) -> None:
+        parts = reading_blocks(df, gap)
+        earlier = table.latest(spark, before=batch_id)
+        table.write(joined_sessions(parts if earlier is None else parts.unionByName(earlier), gap), batch_id)
+
+    distinct = _source(spark, source, files_per_batch).dropDuplicates(["reading_id"])
+    run_available(distinct.writeStream.option("checkpointLocation", checkpoint)
+                  .foreachBatch(update).trigger(availableNow=True).start())
+    return table
+
+
+def current_sessions(spark: SparkSession, table: BatchTable) -> DataFrame:
+    """The newest sessions of a session table."""
+    latest = table.latest(spark)
+    return spark.createDataFrame([], SESSION_SCHEMA) if latest is None else latest

@@ -11,7 +11,7 @@ import datetime as dt
 import pandas as pd
 import pytest
 
-from tessera.streaming import components, measurements, products
+from tessera.streaming import components, landing, measurements, products
 
 T0 = dt.datetime(2026, 3, 1, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -57,27 +57,66 @@ def test_running_mean_counts_each_reading_once_across_restarts(spark, tmp_path):
                 assert got[key][1] is None
 
 
-def test_hourly_means_route_late_readings_aside(spark, tmp_path):
-    source = str(tmp_path / "src")
-    for batch in DELIVERIES:
+def test_hourly_means_close_by_delivery_time_across_restarts(spark, tmp_path):
+    # Made up: reading 100 is dated ten years ahead, and must not close the windows of the others.
+    deliveries = [[*DELIVERIES[0], _reading(100, 10, 1.0, 5_256_000, -5_255_990)], *DELIVERIES[1:],
+                  [_reading(10, 10, 2.0, 900, 0)], [_reading(11, 20, 8.0, 899, 5)]]
+    source, ck, out = str(tmp_path / "src"), str(tmp_path / "ck"), str(tmp_path / "out")
+    closed = set()
+    for k, batch in enumerate(deliveries):
+        _land(spark, source, batch)
+        tables = measurements.stream_hourly_mean_with_lateness(spark, source, ck, out)
+        rows = measurements.final_hourly_means(spark, tables).collect()
+        got = {(r["key"], r["window_start"].replace(tzinfo=None)): (r["readings"], r["mean"]) for r in rows}
+        df = _distinct(deliveries[:k + 1])
+        late = (df["ingested_at"] - df["recorded_at"]) > pd.Timedelta(hours=2)
+        assert {r["reading_id"] for r in tables["late"].read(spark).collect()} == set(df[late]["reading_id"])
+        on_time = df[~late].copy()
+        on_time["hour"] = on_time["recorded_at"].dt.floor("h").dt.tz_localize(None)
+        want = {}
+        for (key, hour), g in on_time.groupby(["key", "hour"]):
+            vals = g["value"].dropna()
+            want[(key, hour.to_pydatetime())] = (len(g), pytest.approx(vals.mean()) if len(vals) else None)
+        assert len(rows) == len(got) and got == want
+        now = {(r["key"], r["window_start"]) for r in tables["windows"].read(spark).collect()}
+        assert closed <= now
+        closed = now
+    assert 3 <= len(closed) < len(want)
+
+
+def test_sessions_join_late_readings_across_restarts(spark, tmp_path):
+    day = 24 * 60
+    deliveries = [[_reading(1, 1, 1.0, 0, 1), _reading(2, 1, None, day, 1), _reading(3, 1, 1.0, 4 * day, 1), _reading(4, 2, 1.0, 7, 1)],
+                  [_reading(3, 1, 1.0, 4 * day, 1), _reading(5, 1, 1.0, 2 * day + 1, 1), _reading(6, 2, 1.0, 9 * day, 1)],
+                  [_reading(7, 1, 1.0, 3 * day + 1, 9999), _reading(8, 1, 1.0, 2 * day, 9999), _reading(1, 1, 1.0, 0, 1)]]
+    source, ck, out = str(tmp_path / "src"), str(tmp_path / "ck"), str(tmp_path / "out")
+    minutes = lambda t: int((t.replace(tzinfo=dt.timezone.utc) - T0).total_seconds() // 60)
+    want = [[(1, 0, day, 2), (1, 4 * day, 4 * day, 1), (2, 7, 7, 1)],
+            [(1, 0, day, 2), (1, 2 * day + 1, 2 * day + 1, 1), (1, 4 * day, 4 * day, 1), (2, 7, 7, 1), (2, 9 * day, 9 * day, 1)],
+            [(1, 0, 4 * day, 6), (2, 7, 7, 1), (2, 9 * day, 9 * day, 1)]]
+    for batch, expected in zip(deliveries, want):
         _land(spark, source, batch)
-    tables = measurements.stream_hourly_mean_with_lateness(spark, source, str(tmp_path / "ck"), str(tmp_path / "out"))
-    got = {(r["key"], r["window_start"].replace(tzinfo=None)): (r["readings"], r["mean"])
-           for r in measurements.final_hourly_means(spark, tables).collect()}
-    df = _distinct(DELIVERIES)
-    late = df[(df["ingested_at"] - df["recorded_at"]) > pd.Timedelta(hours=2)]
-    assert set(late["reading_id"]) == {6}
-    assert {r["reading_id"] for r in tables["late"].read(spark).collect()} == {6}
-    on_time = df[~df["reading_id"].isin(late["reading_id"])].copy()
-    on_time["hour"] = on_time["recorded_at"].dt.floor("h").dt.tz_localize(None)
-    want = {}
-    for (key, hour), g in on_time.groupby(["key", "hour"]):
-        vals = g["value"].dropna()
-        want[(key, hour.to_pydatetime())] = (len(g), vals.mean() if len(vals) else None)
-    assert set(got) == set(want)
-    for k, (n, mean) in want.items():
-        assert got[k][0] == n
-        assert (got[k][1] is None) if mean is None else got[k][1] == pytest.approx(mean)
+        table = measurements.stream_reporting_sessions(spark, source, ck, out)
+        got = sorted((r.key, minutes(r.session_start), minutes(r.session_end), r.readings)
+                     for r in measurements.current_sessions(spark, table).collect())
+        assert got == expected
+
+
+def test_loaded_lines_survive_restarts(spark, tmp_path):
+    # The lines are made up; some break the rules of their file on purpose.
+    deliveries = [[(1, "matrix/m/a", 1, "1,17,2.5"), (2, "matrix/m/a", 2, "1,x,2"), (3, "graph/a", 1, "5,6,7")],
+                  [(4, "dept/a", 1, "Sales,3"), (5, "meas/a", 1, ""), (6, "meas/a", 2, "4,0.5")], [(7, "graph/b", 1, "8")]]
+    source, ck, out = str(tmp_path / "src"), str(tmp_path / "ck"), str(tmp_path / "out")
+    for k, batch in enumerate(deliveries):
+        spark.createDataFrame(batch, landing.LINE_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        tables = landing.stream_load_lines(spark, source, ck, out)
+        seen = sorted(r.line_id for r in tables["judged"].read(spark).collect())
+        assert seen == [row[0] for rows in deliveries[:k + 1] for row in rows]
+    assert sorted(r.line_id for r in tables["quarantine"].read(spark).collect()) == [2, 5]
+    typed = {name.removeprefix("typed/"): t.read(spark).drop("batch") for name, t in tables.items() if name.startswith("typed/")}
+    assert [(r.i, r.j, r.v) for r in typed["matrix"].collect()] == [(1, 17, 2.5)]
+    assert sorted((r.vid, r.adj) for r in typed["graph"].collect()) == [(5, [6, 7]), (8, [])]
+    assert typed["emp"].count() == 0 and typed["dept"].count() == typed["meas"].count() == 1
 
 
 def test_incremental_components_match_a_full_run(spark, tmp_path):

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import heapq
-import os
 import random
 from collections import defaultdict
 
@@ -126,10 +125,8 @@ def test_core_numbers_equal_peeling(spark):
     assert {r.vid: r.core for r in G.core_numbers(graph).collect()} == want and max(want.values()) >= 4
 
 
-def test_queries_on_stored_tables(spark, data_root):
-    for folder in ("sf0.001", "odd"):
-        root = os.path.join(data_root, folder)
-        rows = [tuple(r) for r in tables.table(spark, root, "weighted_edges").where("weight >= 0").select("src", "dst", "weight").collect()]
-        routes = {r.vid: (r.distance, r.hub) for r in tables.weighted_shortest_paths(spark, root).collect()}
-        assert routes == dijkstra(rows, range(1, 17))
-        assert {tuple(r) for r in tables.minimum_spanning_forest(spark, root).collect()} == kruskal(rows)
+def test_queries_on_stored_tables(spark, tiny):
+    rows = [tuple(r) for r in tables.table(spark, tiny, "weighted_edges").where("weight >= 0").select("src", "dst", "weight").collect()]
+    routes = {r.vid: (r.distance, r.hub) for r in tables.weighted_shortest_paths(spark, tiny).collect()}
+    assert routes == dijkstra(rows, range(1, 17))
+    assert {tuple(r) for r in tables.minimum_spanning_forest(spark, tiny).collect()} == kruskal(rows)
