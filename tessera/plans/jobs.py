@@ -28,9 +28,9 @@ from tessera.operators import graph as G
 from tessera.operators import matrix as M
 from tessera.operators import relational as J
 from tessera.sources import sinks as S
-from tessera.sources.landing import parse_lines, rejected_lines
-from tessera.sources.text import read_lines
-from tessera.session import claim_stage, cut_lineage, path_exists, stage_once
+from tessera.sources.landing import judge_lines, type_fields
+from tessera.sources.text import number_lines, placed_lines
+from tessera.session import claim_stage, cut_lineage, finished_attempt, path_exists, stage_once
 
 LineSource = str | list[str] | DataFrame
 
@@ -39,36 +39,33 @@ class OutputExists(FileExistsError):
     """Raised before any work when a job's output folder already exists."""
 
 
-def load_lines(spark: SparkSession, source: LineSource, *, numbered: bool = False) -> DataFrame:
-    """Raw lines of a source: a DataFrame with ``path`` and ``line`` is used as is.
-
-    Only quarantined lines need their numbers, so files are read without
-    them unless ``numbered``.
-    """
-    if isinstance(source, DataFrame):
-        return source
-    if numbered:
-        return read_lines(spark, source)
-    return spark.read.text(source).select(F.input_file_name().alias("path"), F.col("value").alias("line"))
-
-
 def _require_new(spark: SparkSession, *paths: str) -> None:
     for p in paths:
         if path_exists(spark, p):
             raise OutputExists(f"output folder already exists: {p}")
 
 
-def quarantine(lines: DataFrame, layout: str, path: str) -> None:
-    """Write the lines ``layout`` rejects (identifying columns and reason) as Parquet, once per folder."""
-    stage_once(rejected_lines(lines, layout), path)
-
-
 def _typed(spark: SparkSession, source: LineSource, layout: str, quarantine_dir: str) -> DataFrame:
-    """Accepted lines of a source; the rejected ones are written, unless an earlier run did so for this source."""
-    lines = load_lines(spark, source)
-    claim_stage(spark, quarantine_dir, lines=lines.select("line"))
-    quarantine(load_lines(spark, source, numbered=True), layout, f"{quarantine_dir}/lines")
-    return parse_lines(lines, layout)
+    """Accepted lines of a source.
+
+    The text is read once: that pass writes every line's fields, or why it is
+    rejected, to ``quarantine_dir``.  The rejected lines and a digest of the
+    input are taken from there.  A rerun reads the text only to compare it
+    with that digest.
+    """
+    is_table = isinstance(source, DataFrame)
+    lines = source if is_table else placed_lines(spark, source)
+    place = [] if is_table else ["block", "place"]
+    digest = F.xxhash64("line").alias("line_hash")
+    folder = f"{quarantine_dir}/judged"
+    is_rerun = finished_attempt(spark, folder) is not None
+    judged = stage_once(judge_lines(lines, layout, digest, *place), folder)
+    claim_stage(spark, quarantine_dir, lines=judged.select("line_hash"))
+    if is_rerun:
+        claim_stage(spark, quarantine_dir, lines=lines.select(digest))
+    rejected = judged.where("reason is not null").drop("line_hash", "layout", "fields")
+    stage_once(rejected if is_table else number_lines(rejected, judged), f"{quarantine_dir}/lines")
+    return type_fields(judged, layout)
 
 
 def _entries(spark: SparkSession, source: LineSource, quarantine_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from tessera.operators import graph as G
 from tessera.operators import matrix as M
 from tessera.operators import measurements as R
 from tessera.operators import relational as J
+from tessera.operators import solvers as V
 from tessera.operators import timelines as T
 from tessera.operators import weighted as W
 from tessera.plans import recovery
@@ -241,6 +242,19 @@ def low_rank_factors(spark: SparkSession, root: str) -> DataFrame:
             .unionByName(cols.select(F.lit("col").alias("side"), "id", "factors")))
 
 
+def truncated_svd(spark: SparkSession, root: str) -> DataFrame:
+    """The ten largest singular values of M; the left and right vectors are written as tables."""
+    found = V.truncated_svd(_m(spark, root), 10)
+    found.left.write.parquet(scratch_path(spark, "left-vectors"))
+    found.right.write.parquet(scratch_path(spark, "right-vectors"))
+    return found.values
+
+
+def least_squares_solution(spark: SparkSession, root: str) -> DataFrame:
+    """The ``x`` for which ``N x`` comes closest to the stored vector."""
+    return V.least_squares(_n(spark, root), _x(spark, root))
+
+
 def related_columns(spark: SparkSession, root: str) -> DataFrame:
     return M.related_columns(_m(spark, root))
 

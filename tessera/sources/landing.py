@@ -12,7 +12,7 @@ typing fuse with the scan into one code-generated stage and never shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.lines import (
@@ -25,10 +25,13 @@ def _ids(lines: DataFrame) -> list[str]:
     return [c for c in _ID_COLUMNS if c in lines.columns]
 
 
-def judge_lines(lines: DataFrame, layout: str | None = None) -> DataFrame:
-    """Lines with ``layout``, trimmed ``fields`` and ``reason`` (null when accepted)."""
+def judge_lines(lines: DataFrame, layout: str | None = None, *others: Column | str) -> DataFrame:
+    """Lines with ``layout``, trimmed ``fields`` and ``reason`` (null when accepted).
+
+    With a forced ``layout``, ``others`` are kept beside the identifying columns.
+    """
     if layout is not None:
-        return _judge_fixed(lines, LAYOUTS[layout])
+        return _judge_fixed(lines, LAYOUTS[layout], *others)
     fields = line_fields(F.col("line"))
     judged = lines.select(*_ids(lines), layout_of_path(F.col("path")).alias("layout"), fields.alias("fields"))
     reason = F.lit(UNKNOWN_LAYOUT)
@@ -37,8 +40,8 @@ def judge_lines(lines: DataFrame, layout: str | None = None) -> DataFrame:
     return judged.withColumn("reason", reason)
 
 
-def _judge_fixed(lines: DataFrame, layout: Layout) -> DataFrame:
-    judged = lines.select(*_ids(lines), F.lit(layout.name).alias("layout"),
+def _judge_fixed(lines: DataFrame, layout: Layout, *others: Column | str) -> DataFrame:
+    judged = lines.select(*_ids(lines), *others, F.lit(layout.name).alias("layout"),
                           line_fields(F.col("line")).alias("fields"))
     return judged.withColumn("reason", reject_reason(F.col("fields"), layout))
 
@@ -67,10 +70,13 @@ def landing_file_report(lines: DataFrame) -> DataFrame:
 
 def parse_lines(lines: DataFrame, layout: str) -> DataFrame:
     """Accepted lines typed by ``layout``, keeping the identifying columns."""
-    lay = LAYOUTS[layout]
-    judged = _judge_fixed(lines, lay)
+    return type_fields(_judge_fixed(lines, LAYOUTS[layout]), layout)
+
+
+def type_fields(judged: DataFrame, layout: str) -> DataFrame:
+    """The accepted ones of :func:`judge_lines` typed by ``layout``, keeping the identifying columns."""
     accepted = judged.where(F.col("reason").isNull())
-    return accepted.select(*_ids(lines), *typed_columns(F.col("fields"), lay))
+    return accepted.select(*_ids(judged), *typed_columns(F.col("fields"), LAYOUTS[layout]))
 
 
 def _under(lines: DataFrame, prefix: str) -> DataFrame:

@@ -27,25 +27,32 @@ def read_lines(spark: SparkSession, path: str | list[str], *, relative_to: str |
     ``relative_to`` when that is given.  Line breaks (``\\n``, ``\\r\\n``)
     are removed by the reader; nothing else is changed.
     """
-    paths = [path] if isinstance(path, str) else list(path)
-    raw = (spark.read.text(paths)
-           .select(F.input_file_name().alias("__file"),
-                   F.input_file_block_start().alias("__start"),
-                   F.monotonically_increasing_id().alias("__id"),
-                   F.col("value").alias("line")))
-    splits = raw.groupBy("__file", "__start").agg(
-        F.min("__id").alias("__first"), F.count(F.lit(1)).alias("__n"))
-    before = F.coalesce(F.sum("__n").over(
-        Window.partitionBy("__file").orderBy("__start")
-        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    splits = splits.select("__file", "__start", "__first", before.alias("__before"))
-    numbered = raw.join(splits, ["__file", "__start"])
-    line_no = F.col("__before") + (F.col("__id") - F.col("__first")) + F.lit(1)
-    file_col = F.col("__file")
+    raw = placed_lines(spark, path)
+    numbered = number_lines(raw, raw)
     if relative_to is not None:
         prefix = relative_to.rstrip("/") + "/"
-        file_col = F.regexp_replace(file_col, "^.*?" + _regex_quote(_strip_scheme(prefix)), "")
-    return numbered.select(file_col.alias("path"), line_no.cast("bigint").alias("line_no"), "line")
+        numbered = numbered.withColumn("path", F.regexp_replace("path", "^.*?" + _regex_quote(_strip_scheme(prefix)), ""))
+    return numbered.select("path", "line_no", "line")
+
+
+def placed_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Lines as ``(path, block, place, line)``: their file's URI and split, and a number that ascends within it."""
+    return spark.read.text([path] if isinstance(path, str) else list(path)).select(
+        F.input_file_name().alias("path"), F.input_file_block_start().alias("block"),
+        F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"))
+
+
+def number_lines(rows: DataFrame, every: DataFrame) -> DataFrame:
+    """``rows`` with their ``line_no`` in place of ``block`` and ``place``.
+
+    ``every`` holds these columns for all lines of the files that ``rows`` come from.
+    """
+    splits = every.groupBy("path", "block").agg(F.min("place").alias("__first"), F.count(F.lit(1)).alias("__n"))
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select("path", "block", "__first", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"))
+    line_no = F.col("__before") + (F.col("place") - F.col("__first")) + F.lit(1)
+    return (rows.join(splits, ["path", "block"]).withColumn("line_no", line_no.cast("bigint"))
+            .drop("block", "place", "__first", "__before"))
 
 
 def _strip_scheme(path: str) -> str:

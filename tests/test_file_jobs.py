@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.numtext import number_text
 from tessera.operators import graph as G
-from tessera.plans import jobs, recovery
+from tessera.plans import jobs, recovery, tables
 from tessera.session import StageMismatch
 
 
@@ -38,6 +38,31 @@ def test_multiply_matrix_files_writes_sorted_keyed_lines(spark, tmp_path):
     assert len(rejected) == 2  # the blank line and the "x" field
 
 
+def test_entries_as_keyed_text_lie_in_key_order(spark, tmp_path):
+    # Made-up entries with a repeated place, a null value and odd numbers.
+    rows = [(2, 1, 0.5), (-1, 3, 1e10), (2, 0, -0.0), (10, 0, float("nan")), (2, 1, 7.0), (5, 5, None)]
+    spark.createDataFrame(rows, "i bigint, j bigint, v double").write.parquet(str(tmp_path / "lhs_entries.parquet"))
+    lines = [r["line"] for r in tables.write_entries_keyed_text(spark, str(tmp_path)).collect()]
+    assert sorted(lines[2:4]) == ["2 1 \t0.5", "2 1 \t7.0"]
+    assert lines[:2] + lines[4:] == ["-1 3 \t1.0E10", "2 0 \t-0.0", "10 0 \tNaN"]
+
+
+def test_text_is_read_once(spark, tmp_path, monkeypatch):
+    src = _write(tmp_path / "meas", "m.txt", ["1,2", "x", "1,3", "", "2,5"])
+    reads, original = [], jobs.stage_once
+
+    def staged(df, folder):
+        reads.extend([folder] * df._jdf.queryExecution().toString().count("FileScan text"))
+        return original(df, folder)
+
+    monkeypatch.setattr(jobs, "stage_once", staged)
+    typed = jobs._typed(spark, src, "meas", str(tmp_path / "rejected"))
+    assert reads == [f"{tmp_path}/rejected/judged"] and "FileScan text" not in typed._jdf.queryExecution().toString()
+    assert sorted((r.key, r.value) for r in typed.collect()) == [(1, 2.0), (1, 3.0), (2, 5.0)]
+    bad = spark.read.parquet(f"{tmp_path}/rejected/lines").orderBy("line_no").collect()
+    assert [r.line_no for r in bad] == [2, 4]
+
+
 def test_rerun_refuses_existing_output(spark, tmp_path):
     m = _write(tmp_path / "m", "a.txt", ["0,0,1"])
     out = str(tmp_path / "out")
