@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.ranking import first_rows
+from tessera.llm.ranking import drawn_rows
 
 
 def held_out(id_: Column) -> Column:
@@ -16,4 +16,4 @@ def held_out(id_: Column) -> Column:
 def sample_per_class(rows: DataFrame, label: str, limit: int, id_col: str = "doc_id") -> DataFrame:
     """``(id_col, label)`` of at most ``limit`` rows of each class, picked by a hash of the id."""
     known = rows.where(F.col(label).isNotNull() & F.col(id_col).isNotNull()).select(id_col, label)
-    return first_rows(known, [label], [F.xxhash64(id_col), F.col(id_col)], limit, F.col(id_col), rank="__r").drop("__r")
+    return drawn_rows(known, label, limit, id_col)

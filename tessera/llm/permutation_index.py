@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.ranking import first_rows
+from tessera.llm.ranking import drawn_rows
 from tessera.llm.vectors import matrix, usable_vectors
 
 PIVOTS = 64
@@ -107,7 +107,7 @@ def nearest_vectors(rows: DataFrame, is_query: Column, k: int = 20, *, id_col: s
     if not counts:
         return rows.sparkSession.createDataFrame([], out).withColumn("rank", F.lit(0)).select(
             "query_id", "rank", "vec_id", "score")
-    drawn = first_rows(usable.select("id", "dim"), ["dim"], [F.xxhash64("id"), F.col("id")], pivots, F.col("id"))
+    drawn = drawn_rows(usable.select("id", "dim"), "dim", pivots, "id")
     sample = usable.join(F.broadcast(drawn.select("id")), "id", "left_semi").collect()
     chosen = {}
     for c in counts:

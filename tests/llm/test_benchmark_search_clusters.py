@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tessera.llm import term_search
 from tessera.llm.centroids import cluster_vectors
 from tessera.llm.contamination import find_benchmark_passages
+from tessera.llm.ranking import drawn_rows
 from tessera.llm.term_search import search_terms
 
 
@@ -126,3 +127,11 @@ def test_clusters_equal_plain_k_means(spark):
         assert got == plain_clusters(rows, clusters, 4, 8, 256)
     assert len(cluster_vectors(df.where(F.col("vec_id") < 3), 40, 2, dims=8).collect()) == 3
     assert cluster_vectors(df.limit(0), dims=8).count() == 0
+
+
+def test_drawn_rows_have_the_smallest_hashes(spark):
+    rows = spark.range(20_000).select("id", F.when(F.col("id") % 50 == 0, "rare").otherwise("hot").alias("label"))
+    got = {(r.label, r.id) for r in drawn_rows(rows, "label", 700, "id").collect()}
+    hashed = rows.withColumn("h", F.xxhash64("id")).orderBy("h", "id").collect()
+    want = {(label, i) for label in ("rare", "hot") for i in [r.id for r in hashed if r.label == label][:700]}
+    assert got == want and len(got) == 1100
