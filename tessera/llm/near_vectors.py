@@ -10,8 +10,8 @@ which happens where groups of copies link only to each other, the shard is
 compared in full, in blocks.  If a beam ends up full of links, the vector may
 have more, and is compared with the whole shard as well.
 
-Every vector searches its own shard and all others of its group.  What leaves
-a task is the number of links per vector and one edge per linked cluster, never
+Every vector searches its own shard, and of two shards of a group one searches
+the other.  Each graph is built once and sent once.  What leaves a task is the number of links per vector and one edge per linked cluster, never
 the pairs within a group of copies.  The edges are joined to components.
 """
 
@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.vectors import matrix, usable_vectors
+from tessera.llm.vectors import matrix, search_shards, usable_vectors
 from tessera.operators.components import components_of_edges
 from tessera.session import cut_lineage
 
@@ -226,22 +226,31 @@ def _build_shard(least: float, keep_graph: bool):
             if keep_graph else [None] * len(x)
         return pd.DataFrame({"id": ids, "n": count, "cluster": smallest[cluster], "place": np.arange(len(x)),
                              "layers": layers, "vector": list(rows["vector"]) if keep_graph else [None] * len(x),
-                             "label": rows["label"], "dim": rows["dim"], "shard": rows["shard"]})
+                             "group": rows["group"], "shards": rows["shards"], "shard": rows["shard"]})
     return run
 
 
 def _search_other(least: float):
-    def run(rows: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        if rows.empty or queries.empty:
-            return pd.DataFrame({"id": [], "n": [], "cluster": [], "others": []})
+    """Links between the queries and a shard, counted for both, and the clusters that they connect."""
+    def open_shard(rows: pd.DataFrame):
         rows = rows.sort_values("place")
-        x, q, clusters = _unit(matrix(rows["vector"])), _unit(matrix(queries["vector"])), rows["cluster"].to_numpy()
+        x, ids, clusters = _unit(matrix(rows["vector"])), rows["id"].to_numpy(), rows["cluster"].to_numpy()
         height = max(map(len, rows["layers"]))
         layers = [np.array([np.asarray(r[k]) for r in rows["layers"] if len(r) > k], np.int32) for k in range(height)]
-        found = list(SmallWorld(x, layers).links_of(q, x, least, own=False))
-        return pd.DataFrame({"id": queries["id"], "n": [len(f) for f in found], "cluster": queries["cluster"],
-                             "others": [np.unique(clusters[f]) for f in found]})
-    return run
+        graph = SmallWorld(x, layers)
+
+        def search(queries: pd.DataFrame) -> pd.DataFrame:
+            counts, others, back = [], [], np.zeros(len(x), np.int64)
+            for found in graph.links_of(_unit(matrix(queries["vector"])), x, least, own=False):
+                counts.append(len(found))
+                others.append(np.unique(clusters[found]))
+                back[found] += 1
+            hit = np.flatnonzero(back)
+            return pd.DataFrame({"id": np.append(queries["id"].to_numpy(), ids[hit]), "n": np.append(counts, back[hit]),
+                                 "cluster": np.append(queries["cluster"].to_numpy(), clusters[hit]),
+                                 "others": others + [[]] * len(hit)})
+        return search
+    return open_shard
 
 
 def near_vectors(rows: DataFrame, least: float = 0.93, *, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -256,25 +265,26 @@ def near_vectors(rows: DataFrame, least: float = 0.93, *, id_col: str = "vec_id"
     """
     usable = (usable_vectors(rows, id_col, vector_col, F.col(label_col).alias("label")).where("label is not null")
               .dropDuplicates(["id"]))
-    sizes = usable.groupBy("label", "dim").agg(F.ceil(F.count(F.lit(1)) / shard_rows).cast("int").alias("shards"))
-    dealt = (usable.join(sizes, ["label", "dim"])
-             .withColumn("shard", F.pmod(F.xxhash64("id"), F.col("shards")).cast("int")))
-    label_type = usable.schema["label"].dataType.simpleString()
-    most = sizes.agg(F.max("shards")).collect()[0][0] or 1
-    built = cut_lineage(dealt.groupBy("label", "dim", "shard").applyInPandas(
-        _build_shard(least, most > 1), "id bigint, n bigint, cluster bigint, place int, layers array<array<int>>, "
-        f"vector array<double>, label {label_type}, dim int, shard int"))
+    groups = cut_lineage(usable.groupBy("label", "dim")
+                         .agg(F.ceil(F.count(F.lit(1)) / shard_rows).cast("int").alias("shards"))
+                         .withColumn("group", F.monotonically_increasing_id()))
+    dealt = (usable.join(groups, ["label", "dim"])
+             .select("id", "vector", "group", "shards", F.pmod(F.xxhash64("id"), F.col("shards")).cast("int").alias("shard")))
+    many = groups.where("shards > 1").agg(F.sum("shards")).collect()[0][0] or 0
+    built = cut_lineage(dealt.groupBy("group", "shard").applyInPandas(
+        _build_shard(least, many > 0), "id bigint, n bigint, cluster bigint, place int, layers array<array<int>>, "
+        "vector array<double>, group bigint, shards int, shard int"))
     counts = built.select("id", "n")
     edges = built.select(F.col("id").alias("a"), F.col("cluster").alias("b"))
-    if most > 1:
-        keys = ["label", "dim", "shard", "from"]
-        others = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-        spread = built.join(sizes, ["label", "dim"]).where("shards > 1")
-        index = spread.withColumn("from", others).where(F.col("from") != F.col("shard"))
-        same = [F.col(c).alias(c) for c in ("id", "vector", "cluster", "label", "dim")]
-        asked = (spread.select(*same, F.col("shard").alias("from"), others.alias("shard")).where(F.col("from") != F.col("shard")))
-        found = cut_lineage(index.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(
-            _search_other(least), "id bigint, n bigint, cluster bigint, others array<bigint>"))
+    if many:
+        spread = built.where("shards > 1")
+        index = spread.select("id", "vector", "cluster", "place", "layers", "group", "shard")
+        # Of two shards only one asks the other: each asks the half of the ring that follows it.
+        asked = (spread.withColumn("step", F.explode(F.expr("sequence(1, shards div 2)")))
+                 .where("2 * step < shards or shard < step")
+                 .select("id", "vector", "cluster", "group", F.expr("cast((shard + step) % shards as int)").alias("shard")))
+        found = cut_lineage(search_shards(index, asked, ["group", "shard"], many, _search_other(least),
+                                          "id bigint, n bigint, cluster bigint, others array<bigint>"))
         counts = counts.unionByName(found.select("id", "n")).groupBy("id").agg(F.sum("n").alias("n"))
         edges = edges.unionByName(found.select(F.col("cluster").alias("a"), F.explode("others").alias("b")))
     labels = components_of_edges(edges, "a", "b")

@@ -7,9 +7,9 @@ its own pivots and adds up how far each pivot has moved (Spearman's footrule).
 The vectors with the smallest sums are ranked again by the true measure.
 
 The data is dealt into shards of bounded size, each with its own inverted
-files; queries come in blocks and visit every shard.  How many vectors are
-ranked again is decided in each shard: the share grows until the nearest
-vectors of some test queries agree with a full comparison.
+files, which are built once; queries visit every shard in batches.  How many
+vectors are ranked again is decided for each batch: the share grows until the
+nearest vectors of some test queries agree with a full comparison.
 """
 
 from __future__ import annotations
@@ -20,12 +20,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.ranking import drawn_rows
-from tessera.llm.vectors import matrix, usable_vectors
+from tessera.llm.vectors import matrix, search_shards, usable_vectors
 
 PIVOTS = 64
 PREFIX = 24
 SHARD_ROWS = 16_384
-BLOCK_QUERIES = 4_096
 AUDITED = 48
 
 
@@ -77,23 +76,24 @@ class InvertedFiles:
 
 
 def _search_shard(pivots: dict[int, np.ndarray], prefix: int, k: int, recall: float):
-    def run(key: tuple, index: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        if index.empty or queries.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        index, queries = index.sort_values("id"), queries.sort_values("id")
-        ids, own, q = index["id"].to_numpy(), queries["id"].to_numpy(), matrix(queries["vector"])
-        files = InvertedFiles(matrix(index["vector"]), pivots[key[0]], prefix)
-        share = files.share_needed(q, own, ids, k, recall)
-        found = list(files.search(q, own, ids, k, share))
-        return pd.DataFrame({"query_id": np.repeat(own, [len(r) for r, _ in found]),
-                             "vec_id": ids[np.concatenate([r for r, _ in found])],
-                             "score": np.concatenate([s for _, s in found])})
-    return run
+    def open_shard(index: pd.DataFrame):
+        index = index.sort_values("id")
+        ids = index["id"].to_numpy()
+        files = InvertedFiles(matrix(index["vector"]), pivots[index["dim"].iloc[0]], prefix)
+
+        def search(queries: pd.DataFrame) -> pd.DataFrame:
+            own, q = queries["id"].to_numpy(), matrix(queries["vector"])
+            found = list(files.search(q, own, ids, k, files.share_needed(q, own, ids, k, recall)))
+            return pd.DataFrame({"query_id": np.repeat(own, [len(r) for r, _ in found]),
+                                 "vec_id": ids[np.concatenate([r for r, _ in found])],
+                                 "score": np.concatenate([s for _, s in found])})
+        return search
+    return open_shard
 
 
 def nearest_vectors(rows: DataFrame, is_query: Column, k: int = 20, *, id_col: str = "vec_id",
                     vector_col: str = "embedding", recall: float = 0.97, pivots: int = PIVOTS, prefix: int = PREFIX,
-                    shard_rows: int = SHARD_ROWS, block_queries: int = BLOCK_QUERIES) -> DataFrame:
+                    shard_rows: int = SHARD_ROWS) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: for each query row its ``k`` nearest other rows.
 
     ``is_query`` is a condition on ``id_col``.  The score is the inner product
@@ -115,15 +115,10 @@ def nearest_vectors(rows: DataFrame, is_query: Column, k: int = 20, *, id_col: s
         chosen[c.dim] = p / np.linalg.norm(p, axis=1, keepdims=True)
 
     shards = -(-max(c.n for c in counts) // shard_rows)
-    queries = usable.withColumnRenamed("id", id_col).where(is_query).withColumnRenamed(id_col, "id")
-    blocks = max(1, -(-queries.count() // block_queries))
-    part = lambda n, seed: F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    index = usable.select("id", "vector", "dim", part(shards, 1).alias("shard"), every(blocks).alias("block"))
-    asked = queries.select("id", "vector", "dim", every(shards).alias("shard"), part(blocks, 2).alias("block"))
-    keys = ["dim", "shard", "block"]
-    found = (index.groupBy(*keys).cogroup(asked.groupBy(*keys))
-             .applyInPandas(_search_shard(chosen, prefix, k, recall), out))
+    index = usable.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
+    asked = (usable.withColumnRenamed("id", id_col).where(is_query).withColumnRenamed(id_col, "id")
+             .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))))
+    found = search_shards(index, asked, ["dim", "shard"], shards * len(counts), _search_shard(chosen, prefix, k, recall), out)
     nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

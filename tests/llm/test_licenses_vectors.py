@@ -54,13 +54,22 @@ ODD = [(9001, None), (9002, [0.0] * 16), (9003, [float("nan")] + [1.0] * 15), (9
        (9005, [float("inf")] * 16), (9020, [1.0, 2.0]), (None, [1.0] * 16)]
 
 
+@pytest.fixture
+def small_batches(spark):
+    """Shards and their queries reach a task in many parts."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 30)
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+@pytest.mark.usefixtures("small_batches")
 @pytest.mark.parametrize("shard_rows", [300, 10_000])
 def test_nearest_vectors(spark, shard_rows):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(900, 16)).round(1)
     x[500:520] = x[20]  # ties
     df = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)] + ODD, "vec_id bigint, embedding array<double>")
-    got = nearest_vectors(df, F.col("vec_id") % 20 == 0, 20, shard_rows=shard_rows, block_queries=30).collect()
+    got = nearest_vectors(df, F.col("vec_id") % 20 == 0, 20, shard_rows=shard_rows).collect()
     found = {}
     for r in got:
         found.setdefault(r.query_id, {})[r.rank] = (r.vec_id, r.score)
@@ -122,6 +131,7 @@ def test_groups_of_copies_that_link_only_to_each_other(spark, shard_rows):
     assert got == all_pairs(order, x, [1] * len(x))
 
 
+@pytest.mark.usefixtures("small_batches")
 @pytest.mark.parametrize("shard_rows", [200, 10_000])
 def test_near_vectors_equal_all_pairs(spark, shard_rows):
     rng = np.random.default_rng(2)
