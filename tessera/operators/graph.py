@@ -138,7 +138,7 @@ def graph_profile(graph: DataFrame) -> DataFrame:
     graph = graph.select("vid", "adj")
     per_vid = graph.groupBy("vid").agg(F.count(F.lit(1)).alias("n"),
                                        F.sum(F.size("adj")).alias("entries"))
-    pairs = distinct_edges(graph)
+    pairs = cut_lineage(distinct_edges(graph))
     lined = per_vid.select("vid")
     listed_ids = pairs.select(F.col("dst").alias("vid")).distinct()
     listed_by_other = pairs.where(F.col("src") != F.col("dst")).select(F.col("dst").alias("vid")).distinct()
@@ -404,28 +404,23 @@ def hop_distances(graph: DataFrame, sources: list[int]) -> DataFrame:
     """Fewest listed edges from any of ``sources`` to every reachable vertex: ``(vid, hops)``.
 
     Breadth-first search by frontier: each round joins only the newly
-    reached vertices with the edges and keeps ids not seen before.
+    reached vertices with the edges, and writes only ids not seen before.
     """
     spark = graph.sparkSession
     edges = _prepared_edges(graph)
     wanted = spark.createDataFrame([(int(s),) for s in sources], "vid bigint")
     present = vertices(graph).join(F.broadcast(wanted), "vid")
-    seen = cut_lineage(present.select("vid", F.lit(0).alias("hops")))
-    frontier = seen
-    keeper = RoundKeeper()
+    frontier = seen = cut_lineage(present.select("vid", F.lit(0).alias("hops")))
     hops = 0
-    while True:
+    while (senders := frontier.count()) > 0:
         hops += 1
-        sending = F.broadcast(frontier) if fits_broadcast(frontier) else frontier
+        sending = F.broadcast(frontier) if fits_broadcast(frontier, senders) else frontier
         reached = (edges.join(sending.select(F.col("vid").alias("src")), "src")
                    .select(F.col("dst").alias("vid")).distinct())
-        new = reached.join(seen.select("vid"), "vid", "left_anti").select("vid", F.lit(hops).alias("hops"))
-        seen_next = keeper.keep(seen.unionByName(new))
-        grown = seen_next.count()
-        frontier = seen_next.where(F.col("hops") == hops)
-        seen = seen_next
-        if grown == 0 or frontier.limit(1).count() == 0:
-            break
+        frontier = cut_lineage(reached.join(seen.select("vid"), "vid", "left_anti").select("vid", F.lit(hops).alias("hops")))
+        seen = seen.unionByName(frontier)
+        if hops % 16 == 0:  # on long chains, keep the number of tables small
+            seen = cut_lineage(seen)
     return seen.select("vid", F.col("hops").cast("int"))
 
 

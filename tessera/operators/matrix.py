@@ -363,10 +363,9 @@ def related_columns(m: DataFrame, k: int = 10) -> DataFrame:
     to the smaller column.
     """
     cells = cut_lineage(sum_cells(m).where(~_nonfinite(F.col("v")) & (F.abs("v") >= 1e-9)))
-    products = cut_lineage(gram_matrix(cells))
-    length = products.where("a = b").select("a", F.sqrt("v").alias("length"))
+    length = cells.groupBy(F.col("j").alias("a")).agg(F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("length"))
     similarity = F.round(F.col("v") / (F.col("length") * F.col("other")), 6)
-    pairs = (products.where("a <> b").join(length, "a")
+    pairs = (gram_matrix(cells).where("a <> b").join(length, "a")
              .join(length.select(F.col("a").alias("b"), F.col("length").alias("other")), "b")
              .select("a", "b", similarity.alias("similarity")).where("similarity > 0"))
     place = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("similarity"), "b"))

@@ -30,7 +30,7 @@ from tessera.operators import relational as J
 from tessera.sources import sinks as S
 from tessera.sources.landing import judge_lines, type_fields
 from tessera.sources.text import number_lines, placed_lines
-from tessera.session import claim_stage, cut_lineage, finished_attempt, path_exists, stage_once
+from tessera.session import claim_stage, cut_lineage, finished_attempt, path_exists, scratch_tables, stage_once
 
 LineSource = str | list[str] | DataFrame
 
@@ -96,8 +96,9 @@ def multiply_matrix_files(spark: SparkSession, m_source: LineSource, n_source: L
     (a zero sum is written ``0.0``) and writes the sorted lines.
     """
     _require_new(spark, output)
-    cells = M.sum_cells(_staged_products(spark, m_source, n_source, intermediate))
-    S.write_sorted_lines(cells, output, S.keyed_cell_line(F.col("i"), F.col("j"), F.col("v")), ["i", "j"])
+    with scratch_tables(spark):
+        cells = M.sum_cells(_staged_products(spark, m_source, n_source, intermediate))
+        S.write_sorted_lines(cells, output, S.keyed_cell_line(F.col("i"), F.col("j"), F.col("v")), ["i", "j"])
     return output
 
 
@@ -112,10 +113,11 @@ def multiply_matrix_files_tuples(spark: SparkSession, m_source: LineSource, n_so
     """``M x N`` written unordered as ``((i,j),v)`` lines; a cell of only ``-0.0`` products stays ``-0.0``."""
     _require_new(spark, output)
     rejected = (quarantine_dir or output.rstrip("/") + "-rejected").rstrip("/")
-    m = _entries(spark, m_source, f"{rejected}/m")
-    n = _entries(spark, n_source, f"{rejected}/n")
-    cells = M.matmul(m, n, keep_negative_zero=True)
-    S.write_lines(cells, output, S.tuple_cell_line(F.col("i"), F.col("j"), F.col("v")))
+    with scratch_tables(spark):
+        m = _entries(spark, m_source, f"{rejected}/m")
+        n = _entries(spark, n_source, f"{rejected}/n")
+        cells = M.matmul(m, n, keep_negative_zero=True)
+        S.write_lines(cells, output, S.tuple_cell_line(F.col("i"), F.col("j"), F.col("v")))
     return output
 
 
@@ -149,10 +151,10 @@ def group_sizes_files(spark: SparkSession, graph_source: LineSource, intermediat
     _require_new(spark, output)
     base = intermediate.rstrip("/")
     graph = _typed(spark, graph_source, "graph", f"{base}/rejected").select("vid", "adj")
-    labels = G.propagate(graph, rounds, stage_dir=f"{base}/labels").labels
-    sizes = G.label_sizes(labels)
     line = F.concat(F.col("label").cast("string"), F.lit("\t"), F.col("size").cast("string"))
-    S.write_sorted_lines(sizes, output, line, ["label"])
+    with scratch_tables(spark):
+        labels = G.propagate(graph, rounds, stage_dir=f"{base}/labels").labels
+        S.write_sorted_lines(G.label_sizes(labels), output, line, ["label"])
     return output
 
 

@@ -10,11 +10,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -38,6 +42,34 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/tessera-{name}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that lineage cuts wrote within the block, once it ends.
+
+    For jobs that write their result themselves: do so within the block, since
+    frames made there cannot be read afterwards.  Only folders that the
+    block created are deleted, also if it fails.
+    """
+    paths: list[str] = []
+    outer = _written.set(paths)
+    try:
+        yield
+    finally:
+        _written.reset(outer)
+        for path in paths:
+            _delete_own(spark, path)
+
+
+def _write_scratch(df: DataFrame, name: str) -> str:
+    """Write ``df`` to a new scratch folder, which an open :func:`scratch_tables` block deletes."""
+    path = scratch_path(df.sparkSession, name)
+    block = _written.get()
+    if block is not None:
+        block.append(path)
+    df.write.parquet(path)
+    return path
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet below the checkpoint root and read it back, without lineage.
 
@@ -46,10 +78,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     than from round one.  A columnar, compressed Parquet write is several
     times cheaper than an RDD checkpoint of the same rows.
     """
-    spark = df.sparkSession
-    path = scratch_path(spark, "state")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(_write_scratch(df, "state"))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -132,8 +161,7 @@ class RoundKeeper:
     def keep(self, df: DataFrame) -> DataFrame:
         """Materialise ``df`` as the new state and drop the state it replaces."""
         spark = df.sparkSession
-        path = scratch_path(spark, "round")
-        df.write.parquet(path)
+        path = _write_scratch(df, "round")
         if self._path is not None:
             _delete_own(spark, self._path)
         self.rounds += 1

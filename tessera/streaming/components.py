@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from tessera.operators import graph as G
+from tessera.session import scratch_tables
 from tessera.streaming.common import BatchTable, run_available
 
 LINE_SCHEMA = StructType([StructField("vid", LongType()), StructField("adj", ArrayType(LongType()))])
@@ -43,7 +44,8 @@ def stream_component_labels(spark: SparkSession, source: str, checkpoint: str, o
         state = merged.select(
             "vid", F.least("label", "seed").alias("label"),
             F.col("seed").isNotNull().alias("changed"))
-        labels_table.write(G.converge_from(state, edges), batch_id)
+        with scratch_tables(spark):
+            labels_table.write(G.converge_from(state, edges), batch_id)
 
     query = (spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
              .parquet(source).writeStream.option("checkpointLocation", checkpoint)

@@ -99,6 +99,12 @@ def test_hop_distances(spark):
     assert got == want
 
 
+def test_hop_distances_along_a_chain(spark):
+    chain = spark.createDataFrame([(k, [k + 1]) for k in range(18)] + [(30, [0])], "vid bigint, adj array<bigint>")
+    assert _as_dict(G.hop_distances(chain, [0]), "vid", "hops") == {k: k for k in range(19)}
+    assert G.hop_distances(chain, [99]).count() == 0
+
+
 def test_pagerank_matches_dense_solution(spark):
     got = _as_dict(G.pagerank(_graph(spark)), "vid", "score")
     vs = _vertices()
