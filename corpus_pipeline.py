@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm import bpe, mixing, personal_data, toxicity
 from tessera.llm.near_duplicates import near_duplicates
-from tessera.session import cut_lineage
+from tessera.session import cut_lineage, scratch_path, scratch_tables
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -40,8 +40,10 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat and cut the documents of each source until it has its share of the words."""
-    mixed = mixing.mixed_rows(mixing.mix_sources(docs, mixing.word_count(F.col("text"))))
-    return mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    apart = docs.toDF(*[f"doc_{c}" for c in docs.columns])  # the mix adds columns of its own
+    mixed = mixing.mix_sources(apart, mixing.word_count(F.col("doc_text")), id_col="doc_doc_id", source_col="doc_source")
+    rows = mixing.mixed_rows(mixed, "doc_text").toDF(*docs.columns)
+    return rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -60,8 +62,15 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of a folder."""
+    """Apply all stages to the ``documents`` table of a folder.
+
+    Tables that a stage writes on its way are deleted once its result is written.
+    """
     docs = spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
-    for _, stage in STAGES:
-        docs = cut_lineage(stage(spark, docs, folder))
+    for name, stage in STAGES:
+        path = scratch_path(spark, name)
+        with scratch_tables(spark):
+            result = stage(spark, docs, folder)
+            result.write.parquet(path)
+        docs = spark.read.schema(result.schema).parquet(path)
     return docs
