@@ -20,6 +20,8 @@ from importlib.resources import files as resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.session import cut_lineage
+
 #: Licence ids with the lines that usually announce them in a header, or open their full text.
 TEMPLATES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0"],
@@ -99,9 +101,9 @@ def match_notices(spark: SparkSession, notices: DataFrame, templates: dict[str,
 
 
 def _distinct_texts(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``rows`` with a digest ``note`` in place of ``text``, and the distinct ``(note, text)``."""
+    """``rows`` with a digest ``note`` in place of ``text``, and the distinct ``(note, text)``, written once."""
     marked = rows.withColumn("note", F.md5("text"))
-    return marked.drop("text"), marked.select("note", "text").dropDuplicates(["note"])
+    return marked.drop("text"), cut_lineage(marked.select("note", "text").dropDuplicates(["note"]))
 
 
 def scan_licenses(files: DataFrame, path: Column, text: Column, *, id_col: str, templates: dict[str, list[str]] | None = None,
@@ -131,8 +133,8 @@ def scan_licenses(files: DataFrame, path: Column, text: Column, *, id_col: str,
                      F.regexp_replace("text", r"<[^>\n]*>", " ").alias("text")))
     whole, texts = _distinct_texts(whole)
     same = match_notices(spark, texts, full_texts(), SAME_TEXT)
-    own = (noted.join(matched, "note").withColumn("full", F.lit(False))
-           .unionByName(whole.join(same, "note").withColumn("full", F.lit(True))))
+    own = cut_lineage(noted.join(matched, "note").withColumn("full", F.lit(False))
+                      .unionByName(whole.join(same, "note").withColumn("full", F.lit(True))))
     best = F.max(F.struct("full", "score", "license"))
     per_file = own.groupBy("id", "path").agg(best.alias("own"))
 
