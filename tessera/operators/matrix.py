@@ -102,6 +102,27 @@ def gram_matrix(m: DataFrame, *, pairs_per_salt: int = PAIRS_PER_SALT) -> DataFr
     return upper.select(F.explode(both).alias("c"), "v").select("c.a", "c.b", "v")
 
 
+def merge_products(stored: DataFrame, m: DataFrame, n: DataFrame, more_m: DataFrame, more_n: DataFrame, *,
+                   pairs_per_salt: int = PAIRS_PER_SALT) -> DataFrame:
+    """Bring a stored product ``M x N`` up to date with entries added to M or N.
+
+    ``stored`` is the product of ``m`` and ``n``, ``more_m`` and ``more_n`` are the
+    added entries.  Only pairs that hold an added entry are formed.  Returns every
+    cell of the updated product as ``(i, j, old_v, new_v, touched)``: ``old_v`` is
+    null where nothing was stored, and ``touched`` marks the cells that an added
+    entry takes part in, also if their value stays the same.
+    """
+    both = m.select("i", "j", "v").unionByName(more_m.select("i", "j", "v"))
+    added = (partial_products(more_m, n, pairs_per_salt=pairs_per_salt)
+             .unionByName(partial_products(both, more_n, pairs_per_salt=pairs_per_salt)))
+    cells = (stored.select("i", "j", "v", F.lit(False).alias("added"))
+             .unionByName(added.withColumn("added", F.lit(True))))
+    return cells.groupBy("i", "j").agg(
+        F.sum(F.when(~F.col("added"), F.col("v"))).alias("old_v"),
+        F.sum("v").alias("new_v"),
+        F.bool_or("added").alias("touched"))
+
+
 # -- summaries ----------------------------------------------------------------
 
 
@@ -355,6 +376,11 @@ def sampled_matmul(m: DataFrame, n: DataFrame, *, rate: float = 0.1, seed: int =
     return matmul(kept, n)
 
 
+def _nonzero_cells(m: DataFrame) -> DataFrame:
+    """Summed cells without those that count as zero: not finite, or smaller than 1e-9."""
+    return sum_cells(m).where(~_nonfinite(F.col("v")) & (F.abs("v") >= 1e-9))
+
+
 def related_columns(m: DataFrame, k: int = 10) -> DataFrame:
     """``(a, place, b, similarity)``: for every column, the ``k`` others with the largest cosine above zero.
 
@@ -362,7 +388,7 @@ def related_columns(m: DataFrame, k: int = 10) -> DataFrame:
     than 1e-9, count as zero.  The cosine is rounded to six decimals and ties go
     to the smaller column.
     """
-    cells = cut_lineage(sum_cells(m).where(~_nonfinite(F.col("v")) & (F.abs("v") >= 1e-9)))
+    cells = cut_lineage(_nonzero_cells(m))
     length = cells.groupBy(F.col("j").alias("a")).agg(F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("length"))
     similarity = F.round(F.col("v") / (F.col("length") * F.col("other")), 6)
     pairs = (gram_matrix(cells).where("a <> b").join(length, "a")
@@ -370,3 +396,26 @@ def related_columns(m: DataFrame, k: int = 10) -> DataFrame:
              .select("a", "b", similarity.alias("similarity")).where("similarity > 0"))
     place = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("similarity"), "b"))
     return pairs.withColumn("place", place).where(F.col("place") <= k).select("a", "place", "b", "similarity")
+
+
+def recommended_columns(m: DataFrame, k: int = 10, *, pairs_per_salt: int = PAIRS_PER_SALT) -> DataFrame:
+    """``(i, place, b, score)``: for every row, the ``k`` columns without a value in it that match it best.
+
+    A column ``b`` scores the row's cells in all columns that have ``b`` among their
+    ``k`` :func:`related_columns`, each times that similarity.  Scores are rounded
+    to eight decimals, only those above zero count, and ties go to the smaller
+    column.  Cells that count as zero there do so here.
+
+    The row's own cells travel with the scores as marks, so that one aggregation
+    both adds up the scores and finds the columns to leave out.
+    """
+    cells = cut_lineage(_nonzero_cells(m))
+    related = cut_lineage(related_columns(cells, k).select("a", "b", "similarity"))
+    terms = skew_safe_join(cells, related, ["j"], ["a"], pairs_per_salt=pairs_per_salt).select(
+        "i", "b", (F.col("v") * F.col("similarity")).alias("term"), F.lit(False).alias("has"))
+    own = cells.select("i", F.col("j").alias("b"), F.lit(0.0).alias("term"), F.lit(True).alias("has"))
+    scores = (terms.unionByName(own).groupBy("i", "b")
+              .agg(F.round(F.sum("term"), 8).alias("score"), F.bool_or("has").alias("has"))
+              .where(~F.col("has") & (F.col("score") > 0)))
+    best = top_cells_per_row(scores.select("i", F.col("b").alias("j"), F.col("score").alias("v")), k)
+    return best.select("i", "place", F.col("j").alias("b"), F.col("v").alias("score"))

@@ -145,6 +145,35 @@ SELECT i, place, j, v FROM (
 WHERE place <= 3
 """
 
+UPDATED_PRODUCT_CELLS = JUDGED_LINES_CTE + """
+, landed AS (
+  SELECT path, ints[1] AS i, ints[2] AS j, dbls[3] AS v FROM judged WHERE layout = 'matrix' AND reason IS NULL),
+m AS (SELECT i, j, v, false AS added FROM lhs_entries
+      UNION ALL SELECT i, j, v, true FROM landed WHERE starts_with(path, 'matrix/m/')),
+n AS (SELECT i, j, v, false AS added FROM rhs_entries
+      UNION ALL SELECT i, j, v, true FROM landed WHERE starts_with(path, 'matrix/n/'))
+SELECT m.i, n.j, sum(m.v * n.v) FILTER (NOT m.added AND NOT n.added) AS old_v, sum(m.v * n.v) AS new_v
+FROM m JOIN n ON m.j = n.i GROUP BY m.i, n.j HAVING bool_or(m.added OR n.added)
+"""
+
+RECOMMENDED_COLUMNS = """
+WITH c AS (
+  SELECT i, j, sum(v) AS v FROM lhs_entries GROUP BY i, j HAVING isfinite(sum(v)) AND abs(sum(v)) >= 1e-9),
+lengths AS (SELECT j, sqrt(sum(v * v)) AS size FROM c GROUP BY j),
+dots AS (SELECT x.j AS a, y.j AS b, sum(x.v * y.v) AS dot FROM c x JOIN c y ON x.i = y.i AND x.j <> y.j GROUP BY ALL),
+cosines AS (
+  SELECT a, b, round(dot / (p.size * q.size), 6) AS similarity
+  FROM dots JOIN lengths p ON p.j = a JOIN lengths q ON q.j = b),
+related AS (
+  SELECT * FROM cosines WHERE similarity > 0
+  QUALIFY row_number() OVER (PARTITION BY a ORDER BY similarity DESC, b) <= 10),
+scores AS (
+  SELECT i, b, round(sum(v * similarity), 8) AS score FROM c JOIN related ON j = a
+  WHERE NOT EXISTS (SELECT 1 FROM c own WHERE own.i = c.i AND own.j = b) GROUP BY i, b)
+SELECT i, CAST(row_number() OVER w AS INTEGER) AS place, b, score FROM scores WHERE score > 0
+WINDOW w AS (PARTITION BY i ORDER BY score DESC, b) QUALIFY place <= 10
+"""
+
 INVALID_MATRIX_ENTRIES = """
 SELECT i, j, v, CASE
     WHEN v IS NULL THEN 'null_value'
@@ -443,6 +472,8 @@ BY_QUERY = {
     "matrix_profile": MATRIX_PROFILE,
     "frobenius_norm": FROBENIUS_NORM,
     "matmul_row_top_cells": PRODUCT_ROW_TOP_CELLS,
+    "merge_landed_matrix_lines": UPDATED_PRODUCT_CELLS,
+    "recommended_columns_per_row": RECOMMENDED_COLUMNS,
     "invalid_matrix_entries": INVALID_MATRIX_ENTRIES,
     "init_labels": INITIAL_LABELS,
     "neighbor_edges": NEIGHBOR_EDGES,

@@ -259,6 +259,20 @@ def related_columns(spark: SparkSession, root: str) -> DataFrame:
     return M.related_columns(_m(spark, root))
 
 
+def recommended_columns_per_row(spark: SparkSession, root: str) -> DataFrame:
+    """The ten columns that best match each row of M among those it has no value in."""
+    return M.recommended_columns(_m(spark, root))
+
+
+def merge_landed_matrix_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Cells of M x N that the landed ``matrix/m/`` and ``matrix/n/`` lines touch; writes the whole updated product."""
+    landed = cut_lineage(L.read_matrix_lines(_quarantined(spark, root, "matrix/")).where(F.col("matrix").isin("m", "n")))
+    more_m, more_n = (landed.where(F.col("matrix") == name).select("i", "j", "v") for name in ("m", "n"))
+    m, n = _m(spark, root), _n(spark, root)
+    updated = S.stage_table(M.merge_products(M.matmul(m, n), m, n, more_m, more_n), scratch_path(spark, "updated-product"))
+    return updated.where("touched").select("i", "j", "old_v", "new_v")
+
+
 def sampled_matmul(spark: SparkSession, root: str) -> DataFrame:
     return M.sampled_matmul(_m(spark, root), _n(spark, root))
 

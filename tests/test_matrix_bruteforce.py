@@ -88,3 +88,42 @@ def test_related_columns(spark):
             want[x, place] = (y, -s)
     got = {(r["a"], r["place"]): (r["b"], r["similarity"]) for r in M.related_columns(_entries(spark, rows)).collect()}
     assert got == want
+
+
+def test_merged_product_equals_the_product_of_all_entries(spark):
+    m = [(0, 0, 2.0), (0, 1, 1.0), (1, 1, None), (5, 9, 4.0), (-1, 0, 3.0)]
+    n = [(0, 0, 1.0), (1, 0, -2.0), (1, 3, 5.0)]
+    more_m = [(0, 0, 1.0), (0, 0, 1.0), (7, 1, 2.0), (2, 4, float("nan"))]
+    more_n = [(9, 2, 0.5), (4, 1, 1.0)]
+    stored = M.matmul(_entries(spark, m), _entries(spark, n))
+    got = {(r["i"], r["j"]): (r["old_v"], r["new_v"], r["touched"]) for r in M.merge_products(
+        stored, *(_entries(spark, rows) for rows in (m, n, more_m, more_n)), pairs_per_salt=1).collect()}
+    assert np.isnan(got.pop((2, 1))[1])
+    assert got == {(0, 0): (0.0, 2.0, True), (0, 3): (5.0, 5.0, False), (1, 0): (None, None, False),
+                   (1, 3): (None, None, False), (-1, 0): (3.0, 3.0, False), (7, 0): (None, -4.0, True),
+                   (7, 3): (None, 10.0, True), (5, 2): (None, 2.0, True)}
+    nothing = _entries(spark, [])
+    assert M.merge_products(stored, _entries(spark, m), _entries(spark, n), nothing, nothing).where("touched").isEmpty()
+
+
+def test_recommended_columns_with_a_hot_column(spark):
+    # Column 0 has a value in every row; pairs_per_salt=5 spreads it over several tasks.
+    rng = np.random.default_rng(4)
+    rows = [(i, 0, 1.0) for i in range(20)]
+    rows += [(int(i), int(j), float(rng.integers(-2, 5))) for i in range(20) for j in range(1, 9) if rng.random() < 0.4]
+    rows += [(3, 0, -1.0), (4, 2, float("inf")), (5, 3, None)]
+    a = _dense(rows, (20, 9))
+    related = {(r["a"], r["b"]): r["similarity"] for r in M.related_columns(_entries(spark, rows), 4).collect()}
+    want = {}
+    for i in range(20):
+        scores = [(-round(sum(a[i, x] * s for (x, y), s in related.items() if y == b), 8), b) for b in range(9) if a[i, b] == 0]
+        for place, (score, b) in enumerate(sorted(s for s in scores if s[0] < 0)[:4], 1):
+            want[i, place] = (b, -score)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = {(r["i"], r["place"]): (r["b"], r["score"]) for r in
+               M.recommended_columns(_entries(spark, rows), 4, pairs_per_salt=5).collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert {k: b for k, (b, _) in got.items()} == {k: b for k, (b, _) in want.items()}
+    assert all(got[k][1] == pytest.approx(want[k][1]) for k in want)
