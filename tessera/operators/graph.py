@@ -25,6 +25,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +33,9 @@ from tessera.operators.components import components_of_edges
 from tessera.operators.joins import fits_broadcast, skew_safe_join
 from tessera.session import RoundKeeper, claim_stage, cut_lineage, finished_attempt, stage_once
 
+#: Edges of one vertex that a single task may hold.
+EDGES_PER_TASK = 5_000_000
+
 # -- edges, vertices and cleaning -------------------------------------------------
 
 
@@ -502,6 +506,20 @@ def _extrapolation_weights(products: np.ndarray) -> np.ndarray:
     return weights / weights.sum()
 
 
+def _divided_by_source(edges: DataFrame, most: int) -> tuple[DataFrame, Callable[[], object]]:
+    """Edges kept on the executors, divided and sorted by ``src``, and a function that lets them go.
+
+    If one source has more than ``EDGES_PER_TASK`` edges (``most`` is the largest
+    number), the table stays as it is, so that adaptive execution can split
+    that source among tasks.
+    """
+    if most > EDGES_PER_TASK:
+        return edges, lambda: None
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kept = edges.repartition(parts, "src").sortWithinPartitions("src").persist(StorageLevel.MEMORY_AND_DISK)
+    return kept, kept.unpersist
+
+
 def pagerank(graph: DataFrame, damping: float = 0.85, tolerance: float = 1e-11,
              max_iterations: int = 1000, steps_per_checkpoint: int = 8) -> DataFrame:
     """Stationary PageRank over the distinct listed edges, by power steps and extrapolation.
@@ -513,15 +531,16 @@ def pagerank(graph: DataFrame, damping: float = 0.85, tolerance: float = 1e-11,
     nothing) divided by its sum, so no scalar has to come back to the driver
     between steps.
 
-    Vertices without in-edges keep ``y = 1/n``, so their shares are summed
-    once into a fixed per-target table; the state holds only the vertices
-    with in-edges, and the edges kept for the rounds are those leaving them.
-    A step joins those edges (materialised once) with ``y``, adds the fixed
-    shares and sums per target.
+    Vertices without in-edges keep ``y = 1/n``, so what they send is summed
+    once; the state holds only the vertices with in-edges, and the edges kept
+    for the rounds are those leaving them.  Those edges stay on the executors,
+    divided by source.  A step joins them with ``y``, which lies the same way, and
+    sums per target, so only scores are shuffled.  A lost executor's share is
+    read again from the written table.
 
     ``steps_per_checkpoint`` steps run as one plan.  Every vertex also keeps
     the values of the earlier steps, which travel along an edge from it to
-    itself.  The next batch starts from the combination of these steps whose
+    itself, as does what it gets from vertices without in-edges.  The next batch starts from the combination of these steps whose
     change per step is smallest (reduced rank extrapolation), which takes about
     a third of the plain steps.  A step shrinks the L1 distance to the solution
     by ``damping``, so the last change bounds what is left; iteration stops
@@ -529,54 +548,60 @@ def pagerank(graph: DataFrame, damping: float = 0.85, tolerance: float = 1e-11,
     vertices come back to the driver.
     """
     spark = graph.sparkSession
-    e = distinct_edges(graph)
-    n = vertices(graph).count()
+    e = cut_lineage(distinct_edges(graph))
+    ends = (graph.select("vid", F.lit(0).alias("out"), F.lit(0).alias("in"))
+            .unionByName(e.select(F.col("src").alias("vid"), F.lit(1).alias("out"), F.lit(0).alias("in")))
+            .unionByName(e.select(F.col("dst").alias("vid"), F.lit(0).alias("out"), F.lit(1).alias("in"))))
+    everyone = cut_lineage(ends.groupBy("vid").agg(F.sum("out").alias("out"), (F.sum("in") > 0).alias("stored")))
+    n, stored, most = everyone.agg(F.count(F.lit(1)), F.count_if("stored"), F.max("out")).first()
     if n == 0:
         return spark.createDataFrame([], "vid bigint, score double")
     teleport = F.lit(1.0 / n)
-    outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
-    weighted = e.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("out")).alias("wt"))
-    targets = cut_lineage(e.select(F.col("dst").alias("src")).distinct())
-    stored = targets.count()
-    from_targets = weighted.join(targets, "src", "left_semi").withColumn("keeps", F.lit(False))
-    to_itself = targets.select("src", F.col("src").alias("dst"), F.lit(0.0).alias("wt"), F.lit(True).alias("keeps"))
-    edges = iteration_table(from_targets.unionByName(to_itself))
-    from_sources = weighted.join(targets, "src", "left_anti")
-    fixed = cut_lineage(from_sources.groupBy("dst").agg((F.sum("wt") * teleport).alias("share")))
+    weighted = e.join(everyone.withColumnRenamed("vid", "src"), "src").select(
+        "src", "dst", (F.lit(1.0) / F.col("out")).alias("wt"), "stored")
+    fixed = weighted.where(~F.col("stored")).groupBy(F.col("dst").alias("vid")).agg((F.sum("wt") * teleport).alias("base"))
+    to_itself = everyone.where("stored").join(fixed, "vid", "left").select(
+        F.col("vid").alias("src"), F.col("vid").alias("dst"), F.lit(0.0).alias("wt"),
+        F.coalesce("base", F.lit(0.0)).alias("base"), F.lit(True).alias("keeps"))
+    moving = weighted.where("stored").select("src", "dst", "wt", F.lit(0.0).alias("base"), F.lit(False).alias("keeps"))
+    edges, release = _divided_by_source(iteration_table(moving.unionByName(to_itself)), most)
 
     def step(state: DataFrame, k: int) -> DataFrame:
         """Add ``y<k+1>`` to a state ``(vid, y0, ..., yk)``."""
         earlier = [f"y{i}" for i in range(k + 1)]
-        moved = edges.join(state.withColumnRenamed("vid", "src"), "src").select(
-            "dst", (F.col(f"y{k}") * F.col("wt")).alias("share"), *[F.when(F.col("keeps"), F.col(c)).alias(c) for c in earlier])
-        sums = moved.unionByName(fixed, allowMissingColumns=True).groupBy(F.col("dst").alias("vid")).agg(
-            F.sum("share").alias("inc"), *[F.max(c).alias(c) for c in earlier])
-        return sums.select("vid", *earlier, (teleport + F.lit(damping) * F.col("inc")).alias(f"y{k + 1}"))
+        moved = edges.join(state.hint("merge"), F.col("src") == F.col("vid")).select(
+            "dst", (F.col(f"y{k}") * F.col("wt") + F.col("base")).alias("share"),
+            *[F.when(F.col("keeps"), F.col(c)).alias(c) for c in earlier])
+        return moved.groupBy(F.col("dst").alias("vid")).agg(
+            *[F.max(c).alias(c) for c in earlier], (teleport + F.lit(damping) * F.sum("share")).alias(f"y{k + 1}"))
 
-    y = targets.select(F.col("src").alias("vid"), teleport.alias("y0"))
+    y = everyone.where("stored").select("vid", teleport.alias("y0"))
     keeper = RoundKeeper()
     done = 0
-    while done < max_iterations:
-        batch = min(steps_per_checkpoint, max_iterations - done)
-        for k in range(batch):
-            y = step(y, k)
-        state = keeper.keep(y)
-        done += batch
-        change = [F.col(f"y{k + 1}") - F.col(f"y{k}") for k in range(batch)]
-        pairs = [(a, b) for a in range(batch) for b in range(a + 1)]
-        left, held, *sums = state.agg(F.sum(F.abs(change[-1])), F.sum(f"y{batch}"),
-                                      *[F.sum(change[a] * change[b]) for a, b in pairs]).first()
-        total = (held or 0.0) + (n - stored) / n
-        if (left or 0.0) * damping / (1 - damping) <= tolerance * total:
-            break
-        products = np.zeros((batch, batch))
-        for (a, b), value in zip(pairs, sums):
-            products[a, b] = products[b, a] = value
-        weights = _extrapolation_weights(products)
-        y = state.select("vid", sum(F.lit(float(w)) * F.col(f"y{k + 1}") for k, w in enumerate(weights)).alias("y0"))
-    else:
-        raise RuntimeError(f"the scores have not settled after {max_iterations} steps")
-    scores = vertices(graph).join(state.select("vid", F.col(f"y{batch}").alias("y")), "vid", "left")
+    try:
+        while done < max_iterations:
+            batch = min(steps_per_checkpoint, max_iterations - done)
+            for k in range(batch):
+                y = step(y, k)
+            state = keeper.keep(y)
+            done += batch
+            change = [F.col(f"y{k + 1}") - F.col(f"y{k}") for k in range(batch)]
+            pairs = [(a, b) for a in range(batch) for b in range(a + 1)]
+            left, held, *sums = state.agg(F.sum(F.abs(change[-1])), F.sum(f"y{batch}"),
+                                          *[F.sum(change[a] * change[b]) for a, b in pairs]).first()
+            total = (held or 0.0) + (n - stored) / n
+            if (left or 0.0) * damping / (1 - damping) <= tolerance * total:
+                break
+            products = np.zeros((batch, batch))
+            for (a, b), value in zip(pairs, sums):
+                products[a, b] = products[b, a] = value
+            weights = _extrapolation_weights(products)
+            y = state.select("vid", sum(F.lit(float(w)) * F.col(f"y{k + 1}") for k, w in enumerate(weights)).alias("y0"))
+        else:
+            raise RuntimeError(f"the scores have not settled after {max_iterations} steps")
+    finally:
+        release()
+    scores = everyone.select("vid").join(state.select("vid", F.col(f"y{batch}").alias("y")), "vid", "left")
     return scores.select("vid", (F.coalesce("y", teleport) / F.lit(total)).alias("score"))
 
 

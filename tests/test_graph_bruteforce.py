@@ -129,6 +129,14 @@ def test_pagerank_matches_dense_solution(spark):
     assert sum(got.values()) == pytest.approx(1.0, rel=1e-9)
 
 
+def test_pagerank_is_the_same_with_a_source_too_large_for_one_task(spark, monkeypatch):
+    want = _as_dict(G.pagerank(_graph(spark)), "vid", "score")
+    monkeypatch.setattr(G, "EDGES_PER_TASK", 0)
+    got = _as_dict(G.pagerank(_graph(spark)), "vid", "score")
+    assert got == pytest.approx(want, rel=1e-9)
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
 def test_triangles_and_paths(spark):
     lines = [(1, [2, 3]), (2, [3, 1]), (3, [4]), (4, [1, 1]), (5, [5])]
     g = _graph(spark, lines)
