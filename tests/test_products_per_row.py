@@ -59,3 +59,11 @@ def test_product_with_split_lists_and_crowded_rows(spark, monkeypatch, no_broadc
     got = M.matmul(left, right, pairs_per_salt=6).collect()
     assert len(got) == len(_product(m, n))
     assert {(r.i, r.j): r.v for r in got} == _product(m, n)
+
+
+def test_merging_into_a_product_does_not_shuffle_its_cells_again(spark):
+    m, n, left, right = _wide(spark, 3)
+    more = [(2, 1, 1.5), (40, 3, 1.0)]
+    merged = M.merge_products(M.matmul(left, right), left, right, spark.createDataFrame(more, SCHEMA), right.limit(0))
+    assert not BY_CELL.search(_plan(merged))
+    assert {(r.i, r.j): r.new_v for r in merged.collect()} == _product(m + more, n)
