@@ -67,3 +67,13 @@ def test_merging_into_a_product_does_not_shuffle_its_cells_again(spark):
     merged = M.merge_products(M.matmul(left, right), left, right, spark.createDataFrame(more, SCHEMA), right.limit(0))
     assert not BY_CELL.search(_plan(merged))
     assert {(r.i, r.j): r.new_v for r in merged.collect()} == _product(m + more, n)
+
+
+def test_top_cells_are_found_where_their_row_is_summed_up(spark):
+    m, n, left, right = _wide(spark, 4)
+    top = M.matmul_row_top_cells(left, right, 2)
+    assert _plan(top).count("hashpartitioning(i#") == 1 and not BY_CELL.search(_plan(top))
+    cells = _product(m, n)
+    for i in {i for i, _ in cells}:
+        best = sorted((-v, j) for (r, j), v in cells.items() if r == i and v is not None)[:2]
+        assert [(-r.v, r.j) for r in sorted(top.where(f"i = {i}").collect(), key=lambda r: r.place)] == best
