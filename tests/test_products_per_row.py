@@ -77,3 +77,12 @@ def test_top_cells_are_found_where_their_row_is_summed_up(spark):
     for i in {i for i, _ in cells}:
         best = sorted((-v, j) for (r, j), v in cells.items() if r == i and v is not None)[:2]
         assert [(-r.v, r.j) for r in sorted(top.where(f"i = {i}").collect(), key=lambda r: r.place)] == best
+
+
+def test_sampled_product_is_divided_by_its_number_of_pairs(spark, monkeypatch):
+    monkeypatch.setattr(M, "PAIRS_PER_TASK", 10)
+    m, n, left, right = _wide(spark, 5)
+    sampled = M.sampled_matmul(left, right, rate=1.0)
+    pairs = sum(a is not None and k == k2 for _, k, a in m for k2, _, _ in n)
+    assert f", {-(-pairs // 10)}), REPARTITION_BY_NUM" in _plan(sampled)
+    assert {(r.i, r.j): r.v for r in sampled.collect()} == {c: v for c, v in _product([e for e in m if e[2] is not None], n).items()}
