@@ -1,10 +1,11 @@
 """Group sizes kept current while adjacency lines arrive as a stream.
 
 Labels only ever decrease as lines arrive: a new line adds its own id as a
-candidate for its vertex and new edges along which labels flow.  Each
-micro-batch therefore starts from the previous batch's labels, marks the
-vertices of the new lines as changed, and propagates only from them over
-the edges of all lines received so far.  The final labels equal those of
+candidate for its vertex and new edges along which labels flow.  Vertices that
+list each other always share a label.  Each micro-batch adds its lines to the
+groups of such vertices, takes over the previous batch's labels, marks the groups
+of the new lines as changed, and propagates only from them over the edges
+between groups.  The final labels equal those of
 :func:`tessera.operators.graph.connected_components` over all lines,
 whatever the arrival order or batch sizes.
 """
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from tessera.operators import graph as G
-from tessera.session import scratch_tables
+from tessera.operators.components import components_of_edges
+from tessera.session import cut_lineage, scratch_tables
 from tessera.streaming.common import BatchTable, run_available
 
 LINE_SCHEMA = StructType([StructField("vid", LongType()), StructField("adj", ArrayType(LongType()))])
@@ -30,22 +32,22 @@ def stream_component_labels(spark: SparkSession, source: str, checkpoint: str, o
     base = output.rstrip("/")
     edges_table = BatchTable(f"{base}/edges", EDGE_SCHEMA)
     labels_table = BatchTable(f"{base}/labels", LABEL_SCHEMA)
+    groups_table = BatchTable(f"{base}/groups", LABEL_SCHEMA)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         # Each batch writes only its own edges; an edge repeated in a later
         # batch is harmless, since a label taken twice is still the minimum.
         edges_table.write(G.distinct_edges(batch).where(F.col("src") != F.col("dst")), batch_id)
         edges = edges_table.read(spark, before=batch_id + 1).select("src", "dst")
-        previous = labels_table.latest(spark, before=batch_id)
-        seeds = batch.select("vid").distinct().select("vid", F.col("vid").alias("seed"))
-        if previous is None:
-            previous = spark.createDataFrame([], LABEL_SCHEMA)
-        merged = previous.join(seeds, "vid", "full_outer")
-        state = merged.select(
-            "vid", F.least("label", "seed").alias("label"),
-            F.col("seed").isNotNull().alias("changed"))
+        added = edges_table.latest(spark, before=batch_id + 1)
+        earlier = [table.latest(spark, before=batch_id) for table in (groups_table, labels_table)]
+        groups, labels = (spark.createDataFrame([], LABEL_SCHEMA) if df is None else df for df in earlier)
         with scratch_tables(spark):
-            labels_table.write(G.converge_from(state, edges), batch_id)
+            groups_table.write(_grown_groups(groups, added, edges), batch_id)
+            groups = groups_table.latest(spark, before=batch_id + 1)
+            state = _group_state(labels, batch, groups)
+            settled = G.converge_from(cut_lineage(state), G.edges_between_groups(edges, groups), jump=True)
+            labels_table.write(G.labels_of_members(settled, groups), batch_id)
 
     query = (spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
              .parquet(source).writeStream.option("checkpointLocation", checkpoint)
@@ -54,6 +56,28 @@ def stream_component_labels(spark: SparkSession, source: str, checkpoint: str, o
     return labels_table
 
 
+def _grown_groups(groups: DataFrame, added: DataFrame, edges: DataFrame) -> DataFrame:
+    """Groups of vertices that list each other, once the ``added`` ones among all ``edges`` count too."""
+    back = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    links = groups.select(F.col("vid").alias("src"), F.col("label").alias("dst"))
+    return components_of_edges(links.unionByName(added.join(back, ["src", "dst"], "left_semi")))
+
+
+def _group_state(labels: DataFrame, lines: DataFrame, groups: DataFrame) -> DataFrame:
+    """``(vid, label, changed)`` per group and single vertex; those with new ``lines`` or a new label are changed.
+
+    A label is the id of a vertex, so it too is replaced by that vertex's group, which may be new.
+    """
+    seeds = lines.select("vid").distinct().select("vid", F.col("vid").alias("seed"))
+    known = labels.join(seeds, "vid", "full_outer").select(
+        "vid", F.least("label", "seed").alias("label"), F.col("seed").isNotNull().alias("changed"))
+    group_of = lambda column: groups.select(F.col("vid").alias(column), F.col("label").alias(f"{column}_group"))
+    lower = F.coalesce(F.col("label_group") < F.col("label"), F.lit(False))
+    return (known.join(group_of("vid"), "vid", "left").join(group_of("label"), "label", "left")
+            .groupBy(F.coalesce("vid_group", "vid").alias("vid"))
+            .agg(F.min(F.coalesce("label_group", "label")).alias("label"), F.bool_or(F.col("changed") | lower).alias("changed")))
+
+
 def current_component_sizes(spark: SparkSession, labels_table: BatchTable) -> DataFrame:
     """Vertices per label from the newest labels."""
     latest = labels_table.latest(spark)

@@ -6,6 +6,8 @@ isolated vertices.
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pytest
 
@@ -196,3 +198,54 @@ def test_strongly_connected_components(spark):
 
 def test_strongly_connected_components_of_no_lines(spark):
     assert G.strongly_connected_components(_graph(spark, []).where("false")).count() == 0
+
+
+def _mixed_lines(seed: int) -> list[tuple[int, list[int]]]:
+    """Lines of random vertices, most links listed by both ends, some ids without a line."""
+    draw = random.Random(seed)
+    listed = {v: set() for v in draw.sample(range(60), 50)}
+    for _ in range(45):
+        a, b = draw.sample(sorted(listed), 2)
+        listed[a].add(b)
+        if draw.random() < 0.8:
+            listed[b].add(a)
+    for v in draw.sample(sorted(listed), 8):
+        listed[v].add(draw.randrange(70))
+    return [(v, sorted(ids)) for v, ids in listed.items()]
+
+
+def _reached_from(lines) -> dict[int, int]:
+    """For every vertex the smallest id with a line that reaches it, by plain search."""
+    listed = dict(lines)
+    label = {}
+    for start in sorted(listed):
+        waiting = [start]
+        while waiting:
+            v = waiting.pop()
+            if v not in label:
+                label[v] = start
+                waiting.extend(listed.get(v, []))
+    return label
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_connected_components_with_links_listed_once_and_twice(spark, tmp_path, seed):
+    lines = _mixed_lines(seed)
+    stage = str(tmp_path / "rounds")
+    for _ in range(2):  # the second run goes on from the kept rounds
+        assert _as_dict(G.connected_components(_graph(spark, lines), stage_dir=stage), "vid", "label") == _reached_from(lines)
+
+
+def test_a_long_chain_listed_both_ways_settles_in_one_round(spark, monkeypatch):
+    counts = []
+    run_rounds = G._run_rounds
+
+    def counted(*args, **kwargs):
+        run = run_rounds(*args, **kwargs)
+        counts.append(run.rounds)
+        return run
+
+    monkeypatch.setattr(G, "_run_rounds", counted)
+    chain = [(v, [u for u in (v - 1, v + 1) if 0 <= u < 40]) for v in range(40)]
+    assert set(_as_dict(G.connected_components(_graph(spark, chain)), "vid", "label").values()) == {0}
+    assert counts == [1]

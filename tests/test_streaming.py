@@ -11,6 +11,7 @@ import datetime as dt
 import pandas as pd
 import pytest
 
+from tessera.operators import graph as G
 from tessera.streaming import components, landing, measurements, products
 
 T0 = dt.datetime(2026, 3, 1, 0, 0, tzinfo=dt.timezone.utc)
@@ -133,6 +134,19 @@ def test_incremental_components_match_a_full_run(spark, tmp_path):
     assert got == {0: 4, 3: 4}
 
 
+def test_groups_that_merge_late_pass_their_label_on(spark, tmp_path):
+    # 5 -> 8 -> 9 first; then 9 gets a smaller label from 7, and at last 5 turns out to belong with 2.
+    deliveries = [[(5, [4, 8]), (8, [9]), (9, [10])], [(7, [9]), (4, [10])], [(3, [9]), (2, [5])], [(5, [2])]]
+    source, ck, out = str(tmp_path / "src"), str(tmp_path / "ck"), str(tmp_path / "out")
+    everything = []
+    for batch in deliveries:
+        everything += batch
+        spark.createDataFrame(batch, components.LINE_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        table = components.stream_component_labels(spark, source, ck, out)
+        full = G.connected_components(spark.createDataFrame(everything, components.LINE_SCHEMA))
+        assert sorted(map(tuple, table.latest(spark).collect())) == sorted(map(tuple, full.collect()))
+
+
 def test_row_top_cells_follow_entries_across_restarts(spark, tmp_path):
     inf, nan = float("inf"), float("nan")
     n = spark.createDataFrame([(1, j, float(j)) for j in range(5)] + [(2, 4, 1.0), (3, 0, 1.0), (1, 2, 0.5)],
