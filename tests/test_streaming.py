@@ -169,3 +169,12 @@ def test_row_top_cells_follow_entries_across_restarts(spark, tmp_path):
         top = products.stream_row_top_cells(spark, source, n, ck, out)
         got = {(r["i"], r["place"]): (r["j"], r["v"]) for r in products.current_top_cells(spark, top).collect()}
         assert got == want
+
+
+def test_row_top_cells_keep_entries_rather_than_products(spark, tmp_path):
+    n = spark.createDataFrame([(1, j, float(j)) for j in range(200)], products.ENTRY_SCHEMA)
+    source, ck, out = str(tmp_path / "src"), str(tmp_path / "ck"), tmp_path / "out"
+    spark.createDataFrame([(i, 1, 1.0) for i in range(5)], products.ENTRY_SCHEMA).coalesce(1).write.parquet(source)
+    top = products.stream_row_top_cells(spark, source, n, ck, str(out))
+    assert products.current_top_cells(spark, top).count() == 15
+    assert max(spark.read.parquet(str(table)).count() for table in out.iterdir()) == 15
