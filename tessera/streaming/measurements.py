@@ -24,6 +24,7 @@ from pyspark.sql.types import (DoubleType, LongType, StructField, StructType, Ti
 
 from tessera.operators.measurements import utc_hour
 from tessera.operators.timelines import joined_sessions, reading_blocks
+from tessera.session import cut_lineage, scratch_tables
 from tessera.streaming.common import BatchTable, run_available
 
 READING_SCHEMA = StructType([
@@ -90,20 +91,19 @@ def stream_hourly_mean_with_lateness(spark: SparkSession, source: str, checkpoin
     last_delivery = utc_hour(F.col("recorded_at")) + F.expr("INTERVAL 1 hour") + late_by
 
     def update(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        tables["late"].write(df.where(too_late), batch_id)
-        waiting = df.where(~too_late)
-        held = tables["open"].latest(spark, before=batch_id)
-        if held is not None:
-            waiting = waiting.unionByName(held)
-        waiting = waiting.persist()
-        deliveries = df.select("ingested_at").unionByName(waiting.select("ingested_at"))
-        newest = deliveries.agg(F.max(F.unix_micros("ingested_at"))).first()[0]
-        closed = F.unix_micros(last_delivery + late_by) <= F.lit(newest)
-        tables["windows"].write(_hourly_means(waiting.where(closed)), batch_id)
-        tables["open"].write(waiting.where(~closed), batch_id)
-        for kept in (waiting, df):
-            kept.unpersist()
+        # Tasks report on the whole state of ids as long as their plan holds it, so the batch is written first.
+        with scratch_tables(spark):
+            df = cut_lineage(df)
+            tables["late"].write(df.where(too_late), batch_id)
+            waiting = df.where(~too_late)
+            held = tables["open"].latest(spark, before=batch_id)
+            if held is not None:
+                waiting = waiting.unionByName(held)
+            deliveries = df.select("ingested_at").unionByName(waiting.select("ingested_at"))
+            newest = deliveries.agg(F.max(F.unix_micros("ingested_at"))).first()[0]
+            closed = F.unix_micros(last_delivery + late_by) <= F.lit(newest)
+            tables["windows"].write(_hourly_means(waiting.where(closed)), batch_id)
+            tables["open"].write(waiting.where(~closed), batch_id)
 
     # Copies of a reading are identical rows, delivery time included, so the ids
     # already seen can expire by delivery time.

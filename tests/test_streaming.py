@@ -85,6 +85,19 @@ def test_hourly_means_close_by_delivery_time_across_restarts(spark, tmp_path):
     assert 3 <= len(closed) < len(want)
 
 
+def test_hourly_means_leave_the_state_of_ids_out_of_their_plans(spark, tmp_path, monkeypatch):
+    lineages, write = [], measurements.BatchTable.write
+
+    def watched(table, df, batch_id):
+        lineages.append(df._jdf.queryExecution().toRdd().toDebugString())
+        write(table, df, batch_id)
+
+    monkeypatch.setattr(measurements.BatchTable, "write", watched)
+    _land(spark, str(tmp_path / "src"), DELIVERIES[0])
+    measurements.stream_hourly_mean_with_lateness(spark, str(tmp_path / "src"), str(tmp_path / "ck"), str(tmp_path / "out"))
+    assert lineages and not any("StateStore" in lineage for lineage in lineages)
+
+
 def test_sessions_join_late_readings_across_restarts(spark, tmp_path):
     day = 24 * 60
     deliveries = [[_reading(1, 1, 1.0, 0, 1), _reading(2, 1, None, day, 1), _reading(3, 1, 1.0, 4 * day, 1), _reading(4, 2, 1.0, 7, 1)],
