@@ -1,8 +1,7 @@
 """Streaming aggregates over keyed readings arriving in delivery order.
 
 * :func:`stream_mean_per_key` -- running mean and reading count per key,
-  each ``reading_id`` counted once however far apart its copies arrive
-  (the de-duplication state lives in the checkpoint folder).
+  each ``reading_id`` counted once however far apart its copies arrive.
 * :func:`stream_hourly_mean_with_lateness` -- hourly means by recording
   time; readings delivered more than ``lateness`` after recording go to a
   side table instead; each window is appended once no further reading can be
@@ -11,6 +10,10 @@
 * :func:`stream_reporting_sessions` -- periods in which a key reported
   steadily, whatever order its readings arrive in.
 
+The running mean keeps the ids of delivered readings as a table in the
+checkpoint folder, which grows by one folder per batch, so they take no
+executor memory between batches.
+
 All run as ``availableNow`` micro-batch queries, so a scheduler can start
 them repeatedly; a restart resumes from the checkpoint without losing or
 counting a reading twice.
@@ -20,7 +23,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (DoubleType, LongType, StructField, StructType, TimestampType)
+from pyspark.sql.types import (BooleanType, DoubleType, LongType, StructField, StructType, TimestampType)
 
 from tessera.operators.measurements import utc_hour
 from tessera.operators.timelines import joined_sessions, reading_blocks
@@ -38,6 +41,12 @@ MEAN_SCHEMA = StructType([StructField("key", LongType()), StructField("readings"
 WINDOW_SCHEMA = StructType([StructField("key", LongType()), StructField("window_start", TimestampType()),
                             StructField("readings", LongType()), StructField("mean", DoubleType())])
 
+_ID_SCHEMA = StructType([StructField("reading_id", LongType())])
+
+_TOTAL_SCHEMA = StructType([StructField("key", LongType()), StructField("readings", LongType()),
+                            StructField("valued", LongType()), StructField("total", DoubleType()),
+                            StructField("changed", BooleanType())])
+
 SESSION_SCHEMA = StructType([StructField("key", LongType()), StructField("session_start", TimestampType()),
                              StructField("session_end", TimestampType()), StructField("readings", LongType())])
 
@@ -47,6 +56,15 @@ def _source(spark: SparkSession, source: str, files_per_batch: int) -> DataFrame
             .parquet(source))
 
 
+def _new_readings(batch: DataFrame, checkpoint: str, batch_id: int) -> DataFrame:
+    """The readings of a batch that no earlier batch delivered, once each; notes the batch's ids for later ones."""
+    delivered = BatchTable(f"{checkpoint.rstrip('/')}/delivered", _ID_SCHEMA)
+    delivered.write(batch, batch_id)
+    once = batch.dropDuplicates(["reading_id"])
+    earlier = delivered.read(batch.sparkSession, before=batch_id)
+    return once.join(earlier.select("reading_id"), "reading_id", "left_anti")
+
+
 def stream_mean_per_key(spark: SparkSession, source: str, checkpoint: str, output: str,
                         files_per_batch: int = 1) -> BatchTable:
     """Maintain ``(key, readings, mean)`` over the readings landing in ``source``.
@@ -55,13 +73,22 @@ def stream_mean_per_key(spark: SparkSession, source: str, checkpoint: str, outpu
     the current result is the newest row per key (:func:`current_means`).
     """
     table = BatchTable(output, MEAN_SCHEMA)
-    readings = _source(spark, source, files_per_batch).dropDuplicates(["reading_id"])
-    means = readings.groupBy("key").agg(F.count(F.lit(1)).alias("readings"), F.avg("value").alias("mean"))
-    query = (means.writeStream.outputMode("update")
-             .option("checkpointLocation", checkpoint)
-             .foreachBatch(lambda df, batch_id: table.write(df, batch_id))
-             .trigger(availableNow=True).start())
-    run_available(query)
+    totals = BatchTable(f"{checkpoint.rstrip('/')}/totals", _TOTAL_SCHEMA)
+
+    def update(df: DataFrame, batch_id: int) -> None:
+        sums = _new_readings(df, checkpoint, batch_id).groupBy("key").agg(
+            F.count(F.lit(1)).alias("readings"), F.count("value").alias("valued"), F.sum("value").alias("total"),
+            F.lit(True).alias("changed"))
+        earlier = totals.latest(spark, before=batch_id)
+        if earlier is not None:
+            sums = sums.unionByName(earlier.withColumn("changed", F.lit(False))).groupBy("key").agg(
+                *[F.sum(c).alias(c) for c in ("readings", "valued", "total")], F.bool_or("changed").alias("changed"))
+        totals.write(sums, batch_id)
+        table.write(totals.latest(spark, before=batch_id + 1).where("changed")
+                    .withColumn("mean", F.try_divide("total", "valued")), batch_id)
+
+    run_available(_source(spark, source, files_per_batch).writeStream.option("checkpointLocation", checkpoint)
+                  .foreachBatch(update).trigger(availableNow=True).start())
     return table
 
 

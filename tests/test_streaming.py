@@ -98,6 +98,22 @@ def test_hourly_means_leave_the_state_of_ids_out_of_their_plans(spark, tmp_path,
     assert lineages and not any("StateStore" in lineage for lineage in lineages)
 
 
+@pytest.mark.parametrize("job", ["stream_mean_per_key"])
+def test_delivered_ids_are_kept_in_files_not_in_executor_memory(spark, tmp_path, monkeypatch, job):
+    lineages, write = [], measurements.BatchTable.write
+
+    def watched(table, df, batch_id):
+        lineages.append(df._jdf.queryExecution().toRdd().toDebugString())
+        write(table, df, batch_id)
+
+    monkeypatch.setattr(measurements.BatchTable, "write", watched)
+    for batch in DELIVERIES[:2]:
+        _land(spark, str(tmp_path / "src"), batch)
+    getattr(measurements, job)(spark, str(tmp_path / "src"), str(tmp_path / "ck"), str(tmp_path / "out"))
+    assert lineages and not any("StateStore" in lineage for lineage in lineages)
+    assert sorted(r.reading_id for r in spark.read.parquet(str(tmp_path / "ck" / "delivered")).collect()) == [1, 2, 2, 3, 4, 5]
+
+
 def test_sessions_join_late_readings_across_restarts(spark, tmp_path):
     day = 24 * 60
     deliveries = [[_reading(1, 1, 1.0, 0, 1), _reading(2, 1, None, day, 1), _reading(3, 1, 1.0, 4 * day, 1), _reading(4, 2, 1.0, 7, 1)],
