@@ -10,7 +10,7 @@
 * :func:`stream_reporting_sessions` -- periods in which a key reported
   steadily, whatever order its readings arrive in.
 
-The running mean keeps the ids of delivered readings as a table in the
+The first and the last keep the ids of delivered readings as a table in the
 checkpoint folder, which grows by one folder per batch, so they take no
 executor memory between batches.
 
@@ -164,12 +164,11 @@ def stream_reporting_sessions(spark: SparkSession, source: str, checkpoint: str,
     table = BatchTable(output, SESSION_SCHEMA)
 
     def update(df: DataFrame, batch_id: int) -> None:
-        parts = reading_blocks(df, gap)
+        parts = reading_blocks(_new_readings(df, checkpoint, batch_id), gap)
         earlier = table.latest(spark, before=batch_id)
         table.write(joined_sessions(parts if earlier is None else parts.unionByName(earlier), gap), batch_id)
 
-    distinct = _source(spark, source, files_per_batch).dropDuplicates(["reading_id"])
-    run_available(distinct.writeStream.option("checkpointLocation", checkpoint)
+    run_available(_source(spark, source, files_per_batch).writeStream.option("checkpointLocation", checkpoint)
                   .foreachBatch(update).trigger(availableNow=True).start())
     return table
 

@@ -98,7 +98,7 @@ def test_hourly_means_leave_the_state_of_ids_out_of_their_plans(spark, tmp_path,
     assert lineages and not any("StateStore" in lineage for lineage in lineages)
 
 
-@pytest.mark.parametrize("job", ["stream_mean_per_key"])
+@pytest.mark.parametrize("job", ["stream_mean_per_key", "stream_reporting_sessions"])
 def test_delivered_ids_are_kept_in_files_not_in_executor_memory(spark, tmp_path, monkeypatch, job):
     lineages, write = [], measurements.BatchTable.write
 
