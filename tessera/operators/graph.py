@@ -292,24 +292,38 @@ def _run_rounds(seed: DataFrame, edges: DataFrame, rounds: int | None, *, stage_
 # -- vertices that list each other ------------------------------------------------
 
 
-def mutual_groups(edges: DataFrame) -> DataFrame:
-    """``(vid, label)``: vertices joined by edges that are listed in both directions, with their group's smallest id.
+def linked_pairs(edges: DataFrame) -> DataFrame:
+    """``(a, b, forth, back)`` per pair ``a < b`` that edges join: whether ``a`` lists ``b``, and ``b`` lists ``a``."""
+    return (edges.where("src <> dst").groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
+            .agg(F.bool_or(F.col("src") < F.col("dst")).alias("forth"), F.bool_or(F.col("src") > F.col("dst")).alias("back")))
 
-    ``edges`` are distinct.  All vertices of a group reach each other, so whatever
-    reaches one reaches all.  Groups are found in few rounds however long their chains are.
-    """
-    both_ways = (edges.groupBy(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-                 .agg(F.count(F.lit(1)).alias("n")).where("n = 2"))
-    return cut_lineage(components_of_edges(both_ways))
+
+def one_way_edges(pairs: DataFrame) -> DataFrame:
+    """The edges ``(src, dst)`` of :func:`linked_pairs` that are listed in one direction only."""
+    return pairs.where("forth <> back").select(
+        F.when(F.col("forth"), F.col("a")).otherwise(F.col("b")).alias("src"),
+        F.when(F.col("forth"), F.col("b")).otherwise(F.col("a")).alias("dst"))
 
 
-def edges_between_groups(edges: DataFrame, groups: DataFrame) -> DataFrame:
-    """The distinct edges that are left when every group is one vertex, named by its label."""
+def between_groups(edges: DataFrame, groups: DataFrame) -> DataFrame:
+    """The edges that are left when every group is one vertex, named by its label; repeats are kept."""
     group_of = lambda end: groups.select(F.col("vid").alias(end), F.col("label").alias(f"{end}_group"))
-    return iteration_table(
-        edges.join(group_of("src"), "src", "left").join(group_of("dst"), "dst", "left")
-        .select(F.coalesce("src_group", "src").alias("src"), F.coalesce("dst_group", "dst").alias("dst"))
-        .where("src <> dst").distinct())
+    return (edges.join(group_of("src"), "src", "left").join(group_of("dst"), "dst", "left")
+            .select(F.coalesce("src_group", "src").alias("src"), F.coalesce("dst_group", "dst").alias("dst"))
+            .where("src <> dst"))
+
+
+def mutual_groups(graph: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Groups of vertices joined by edges that are listed in both directions, and the distinct edges between groups.
+
+    Groups are ``(vid, label)`` with the smallest id as label.  All vertices of a
+    group reach each other, so whatever reaches one reaches all.  Groups are found
+    in few rounds however long their chains are.  An edge listed in both directions
+    lies within a group, so only the others are looked at again.
+    """
+    pairs = iteration_table(linked_pairs(neighbor_edges(graph)))
+    groups = cut_lineage(components_of_edges(pairs.where("forth and back"), "a", "b"))
+    return groups, iteration_table(between_groups(one_way_edges(pairs), groups).distinct())
 
 
 def labels_of_members(labels: DataFrame, groups: DataFrame) -> DataFrame:
@@ -334,10 +348,9 @@ def connected_components(graph: DataFrame, stage_dir: str | None = None) -> Data
     graph = graph.select("vid", "adj")
     if stage_dir is not None:
         claim_stage(graph.sparkSession, stage_dir, merged=graph)
-    edges = _prepared_edges(graph)
-    groups = mutual_groups(edges)
+    groups, edges = mutual_groups(graph)
     seed = init_labels(graph).join(groups.where("vid <> label").select("vid"), "vid", "left_anti")
-    run = _run_rounds(seed, edges_between_groups(edges, groups), None, stage_dir=stage_dir, jump=True)
+    run = _run_rounds(seed, edges, None, stage_dir=stage_dir, jump=True)
     return labels_of_members(run.labels, groups)
 
 
@@ -404,9 +417,7 @@ def strongly_connected_components(graph: DataFrame) -> DataFrame:
     smallest ids, forwards and backwards; all other edges are dropped, and the
     rest goes through the same steps until no edge remains.
     """
-    edges = _prepared_edges(graph)
-    merged = mutual_groups(edges)
-    rest = edges_between_groups(edges, merged)
+    merged, rest = mutual_groups(graph)
 
     found = merged.where(F.lit(False))
     while not rest.isEmpty():

@@ -5,7 +5,7 @@ candidate for its vertex and new edges along which labels flow.  Vertices that
 list each other always share a label.  Each micro-batch adds its lines to the
 groups of such vertices, takes over the previous batch's labels, marks the groups
 of the new lines as changed, and propagates only from them over the edges
-between groups.  The final labels equal those of
+between groups.  Of all earlier lines, only these edges are kept.  The final labels equal those of
 :func:`tessera.operators.graph.connected_components` over all lines,
 whatever the arrival order or batch sizes.
 """
@@ -30,23 +30,22 @@ def stream_component_labels(spark: SparkSession, source: str, checkpoint: str, o
                             files_per_batch: int = 1) -> BatchTable:
     """Maintain converged labels under ``output/labels`` as lines land in ``source``."""
     base = output.rstrip("/")
-    edges_table = BatchTable(f"{base}/edges", EDGE_SCHEMA)
+    edges_table = BatchTable(f"{base}/between", EDGE_SCHEMA)
     labels_table = BatchTable(f"{base}/labels", LABEL_SCHEMA)
     groups_table = BatchTable(f"{base}/groups", LABEL_SCHEMA)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        # Each batch writes only its own edges; an edge repeated in a later
-        # batch is harmless, since a label taken twice is still the minimum.
-        edges_table.write(G.distinct_edges(batch).where(F.col("src") != F.col("dst")), batch_id)
-        edges = edges_table.read(spark, before=batch_id + 1).select("src", "dst")
-        added = edges_table.latest(spark, before=batch_id + 1)
-        earlier = [table.latest(spark, before=batch_id) for table in (groups_table, labels_table)]
-        groups, labels = (spark.createDataFrame([], LABEL_SCHEMA) if df is None else df for df in earlier)
+        earlier = [table.latest(spark, before=batch_id) for table in (groups_table, labels_table, edges_table)]
+        schemas = (LABEL_SCHEMA, LABEL_SCHEMA, EDGE_SCHEMA)
+        groups, labels, edges = (spark.createDataFrame([], schema) if df is None else df for df, schema in zip(earlier, schemas))
         with scratch_tables(spark):
-            groups_table.write(_grown_groups(groups, added, edges), batch_id)
+            added = G.between_groups(G.neighbor_edges(batch), groups)
+            pairs = cut_lineage(G.linked_pairs(added.unionByName(edges)))
+            groups_table.write(_grown_groups(groups, pairs), batch_id)
             groups = groups_table.latest(spark, before=batch_id + 1)
+            edges_table.write(G.between_groups(G.one_way_edges(pairs), groups).distinct(), batch_id)
             state = _group_state(labels, batch, groups)
-            settled = G.converge_from(cut_lineage(state), G.edges_between_groups(edges, groups), jump=True)
+            settled = G.converge_from(cut_lineage(state), edges_table.latest(spark, before=batch_id + 1), jump=True)
             labels_table.write(G.labels_of_members(settled, groups), batch_id)
 
     query = (spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
@@ -56,11 +55,12 @@ def stream_component_labels(spark: SparkSession, source: str, checkpoint: str, o
     return labels_table
 
 
-def _grown_groups(groups: DataFrame, added: DataFrame, edges: DataFrame) -> DataFrame:
-    """Groups of vertices that list each other, once the ``added`` ones among all ``edges`` count too."""
-    back = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    links = groups.select(F.col("vid").alias("src"), F.col("label").alias("dst"))
-    return components_of_edges(links.unionByName(added.join(back, ["src", "dst"], "left_semi")))
+def _grown_groups(groups: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``groups`` after those that list each other among ``pairs`` of groups and single vertices have merged."""
+    merged = cut_lineage(components_of_edges(pairs.where("forth and back"), "a", "b"))
+    new_label = merged.select(F.col("vid").alias("label"), F.col("label").alias("merged"))
+    grown = groups.join(new_label, "label", "left").select("vid", F.coalesce("merged", "label").alias("label"))
+    return grown.unionByName(merged.join(groups.select("vid"), "vid", "left_anti"))
 
 
 def _group_state(labels: DataFrame, lines: DataFrame, groups: DataFrame) -> DataFrame:

@@ -163,6 +163,17 @@ def test_incremental_components_match_a_full_run(spark, tmp_path):
     assert got == {0: 4, 3: 4}
 
 
+def test_component_stream_keeps_only_edges_between_groups(spark, tmp_path):
+    source, ck, out = str(tmp_path / "src"), str(tmp_path / "ck"), str(tmp_path / "out")
+    left = [{(1, 2), (3, 4)}, {(3, 4)}, {(1, 3)}]
+    for lines, edges in zip([[(1, [2]), (3, [4])], [(2, [1])], [(4, [3, 1])]], left):
+        spark.createDataFrame(lines, components.LINE_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        labels = components.stream_component_labels(spark, source, ck, out)
+        kept = components.BatchTable(f"{out}/between", components.EDGE_SCHEMA).latest(spark)
+        assert {(min(r), max(r)) for r in kept.collect()} == edges
+    assert {r.label: r.size for r in components.current_component_sizes(spark, labels).collect()} == {1: 2, 3: 2}
+
+
 def test_groups_that_merge_late_pass_their_label_on(spark, tmp_path):
     # 5 -> 8 -> 9 first; then 9 gets a smaller label from 7, and at last 5 turns out to belong with 2.
     deliveries = [[(5, [4, 8]), (8, [9]), (9, [10])], [(7, [9]), (4, [10])], [(3, [9]), (2, [5])], [(5, [2])]]
