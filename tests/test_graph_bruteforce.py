@@ -11,6 +11,7 @@ import random
 import numpy as np
 import pytest
 
+from tessera.operators import components
 from tessera.operators import graph as G
 
 LINES = [
@@ -249,3 +250,30 @@ def test_a_long_chain_listed_both_ways_settles_in_one_round(spark, monkeypatch):
     chain = [(v, [u for u in (v - 1, v + 1) if 0 <= u < 40]) for v in range(40)]
     assert set(_as_dict(G.connected_components(_graph(spark, chain)), "vid", "label").values()) == {0}
     assert counts == [1]
+
+
+def test_settled_components_take_no_part_in_later_rounds(spark, monkeypatch):
+    kept, keep = [], components.RoundKeeper.keep
+
+    def watched(keeper, df):
+        state = keep(keeper, df)
+        kept.append(state.count())
+        return state
+
+    monkeypatch.setattr(components.RoundKeeper, "keep", watched)
+    stars = [(100 * s, 100 * s + k) for s in range(5) for k in range(1, 20)]
+    chain = [(k, k + 1) for k in range(1000, 1200)]
+    got = components.components_of_edges(spark.createDataFrame(stars + chain, "src bigint, dst bigint"))
+    assert _as_dict(got, "vid", "label") == {**{v: v // 100 * 100 for edge in stars for v in edge},
+                                             **{v: 1000 for edge in chain for v in edge}}
+    assert kept[0] == len(stars) + len(chain) and kept[1] <= len(chain) and kept[-1] == 0
+    assert len(kept) < 25
+
+
+def test_edges_listed_both_ways_are_not_looked_at_again(spark, monkeypatch):
+    seen, between = [], G.between_groups
+    monkeypatch.setattr(G, "between_groups", lambda edges, groups: seen.append(edges.count()) or between(edges, groups))
+    lines = [(1, [2]), (2, [1, 3]), (3, [2, 4]), (4, [4]), (5, [6]), (6, [5, 3])]
+    got = G.connected_components(spark.createDataFrame(lines, "vid bigint, adj array<bigint>"))
+    assert _as_dict(got, "vid", "label") == {1: 1, 2: 1, 3: 1, 4: 1, 5: 5, 6: 5}
+    assert seen == [2]
