@@ -434,8 +434,9 @@ def sampled_matmul(m: DataFrame, n: DataFrame, *, rate: float = 0.1, seed: int =
         raise ValueError("rate must be above 0 and at most 1")
     sizes = n.groupBy(F.col("i").alias("__k")).agg(F.sum(F.abs("v")).alias("__s"))
     a = m.where(F.col("v").isNotNull()).select("i", "j", "v")
-    weighed = skew_safe_join(a, sizes, ["j"], ["__k"]).select(
-        "i", "j", "v", (F.abs("v") * F.coalesce("__s", F.lit(0.0))).alias("w"))
+    # Written once, since both the mean and every step of the product read it.
+    weighed = cut_lineage(skew_safe_join(a, sizes, ["j"], ["__k"]).select(
+        "i", "j", "v", (F.abs("v") * F.coalesce("__s", F.lit(0.0))).alias("w")))
     finite = F.when(~_nonfinite(F.col("w")), F.col("w"))
     mean = weighed.agg(F.avg(finite).alias("mean")).first()["mean"] or 0.0
     share = F.lit(1.0) if mean == 0.0 else F.least(F.lit(1.0), F.lit(rate / mean) * finite)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators import joins
 from tessera.operators.joins import fits_broadcast, hot_keys, skew_safe_join
 
 
@@ -30,6 +31,15 @@ def test_salts_follow_the_pairs_of_both_sides(sides):
     assert hot_keys(big, small, ["k"], ["k2"], 18_000).isEmpty()
 
 
+def test_a_key_with_many_rows_is_divided_though_it_forms_few_pairs(sides, monkeypatch):
+    big, small = sides
+    once = small.dropDuplicates(["k2"])
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 100)
+    assert [tuple(r) for r in hot_keys(big, once, ["k"], ["k2"], 18_000).collect()] == [(0, 6)]
+    salted = skew_safe_join(big, once.select("k2"), ["k"], ["k2"], allow_broadcast=False)
+    assert sorted(tuple(r) for r in salted.collect()) == sorted([(0, x, 0) for x in range(600)] + [(1, 1, 1)])
+
+
 def test_small_file_with_many_rows_is_not_broadcast(spark, tmp_path):
     path = str(tmp_path / "lists")
     lists = spark.range(50).select("id", F.sequence(F.lit(0), F.lit(40_000)).alias("xs"))
