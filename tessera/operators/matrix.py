@@ -22,6 +22,8 @@ from tessera.session import RoundKeeper, cut_lineage
 PAIRS_PER_TASK = 3_000_000
 #: Entries of one row that travel as one list.
 ENTRIES_PER_PACK = 1_000
+#: Entries that one task groups by cell.
+ENTRIES_PER_TASK = 500_000
 #: Entries of one row that a single task may take.
 ENTRIES_PER_ROW_TASK = 2_000_000
 
@@ -214,10 +216,14 @@ def matrix_profile(m: DataFrame, name: str) -> DataFrame:
 
     entries, distinct cells, distinct row and column indices, cells stored on
     several rows, null values, NaN or infinite values, zeros, and rows with a
-    negative index.  Two aggregations: per cell (map-side combined), then one
-    global row over the cells.
+    negative index.  Two aggregations: per cell, then one global row over the
+    cells.  Few entries share a cell, so they are divided by cell before they are
+    grouped; a task then holds a bounded number, whatever the size of the files.
     """
     v = F.col("v")
+    tasks = math.ceil(m.count() / ENTRIES_PER_TASK)
+    if tasks > 1:
+        m = m.repartition(tasks, "i", "j")
     per_cell = m.groupBy("i", "j").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(v.isNull()).alias("nulls"),

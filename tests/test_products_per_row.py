@@ -86,3 +86,12 @@ def test_sampled_product_is_divided_by_its_number_of_pairs(spark, monkeypatch):
     pairs = sum(a is not None and k == k2 for _, k, a in m for k2, _, _ in n)
     assert f", {-(-pairs // 10)}), REPARTITION_BY_NUM" in _plan(sampled)
     assert {(r.i, r.j): r.v for r in sampled.collect()} == {c: v for c, v in _product([e for e in m if e[2] is not None], n).items()}
+
+
+def test_profile_divides_entries_by_cell_before_it_groups_them(spark, monkeypatch):
+    left = _wide(spark, 6)[2]
+    want = M.matrix_profile(left, "m").collect()
+    monkeypatch.setattr(M, "ENTRIES_PER_TASK", 10)
+    divided = M.matrix_profile(left, "m")
+    assert f", {-(-left.count() // 10)}), REPARTITION_BY_NUM" in _plan(divided)
+    assert divided.collect() == want
