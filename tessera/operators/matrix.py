@@ -19,7 +19,7 @@ from tessera.operators.joins import PAIRS_PER_SALT, broadcast_threshold, fits_br
 from tessera.session import RoundKeeper, cut_lineage
 
 #: Products that one task sums up.
-PAIRS_PER_TASK = 3_000_000
+PAIRS_PER_TASK = 1_000_000
 #: Entries of one row that travel as one list.
 ENTRIES_PER_PACK = 1_000
 #: Entries that one task groups by cell.

@@ -88,6 +88,10 @@ def test_sampled_product_is_divided_by_its_number_of_pairs(spark, monkeypatch):
     assert {(r.i, r.j): r.v for r in sampled.collect()} == {c: v for c, v in _product([e for e in m if e[2] is not None], n).items()}
 
 
+def test_a_task_sums_up_at_most_a_million_products(spark):
+    assert M._tasks_for(spark.range(1), 300_000_000) == 300
+
+
 def test_profile_divides_entries_by_cell_before_it_groups_them(spark, monkeypatch):
     left = _wide(spark, 6)[2]
     want = M.matrix_profile(left, "m").collect()
