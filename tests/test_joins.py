@@ -40,6 +40,15 @@ def test_a_key_with_many_rows_is_divided_though_it_forms_few_pairs(sides, monkey
     assert sorted(tuple(r) for r in salted.collect()) == sorted([(0, x, 0) for x in range(600)] + [(1, 1, 1)])
 
 
+@pytest.mark.parametrize("pairs_per_salt", [1000, 20_000])
+def test_tasks_are_numbered_by_the_pairs(sides, monkeypatch, pairs_per_salt):
+    big, small = sides
+    monkeypatch.setattr(joins, "PAIRS_PER_TASK", 100)
+    joined = skew_safe_join(big, small, ["k"], ["k2"], pairs_per_salt=pairs_per_salt, allow_broadcast=False)
+    assert joined._jdf.queryExecution().executedPlan().toString().count(", 181), REPARTITION_BY_NUM") == 2
+    assert sorted(joined.collect()) == sorted(big.join(small, big["k"] == small["k2"]).collect())
+
+
 def test_small_file_with_many_rows_is_not_broadcast(spark, tmp_path):
     path = str(tmp_path / "lists")
     lists = spark.range(50).select("id", F.sequence(F.lit(0), F.lit(40_000)).alias("xs"))
