@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +25,8 @@ PAIRS_PER_TASK = 1_000_000
 ENTRIES_PER_PACK = 1_000
 #: Entries that one task groups by cell.
 ENTRIES_PER_TASK = 500_000
+#: Length up to which a vector with a number per column is sent to every executor.
+COLUMNS_TO_BROADCAST = 8_000_000
 #: Entries of one row that a single task may take.
 ENTRIES_PER_ROW_TASK = 2_000_000
 
@@ -316,12 +319,17 @@ def dominant_singular_value(m: DataFrame, *, tolerance: float = 1e-12,
     iteration stops once the sum of all changes to come is below ``tolerance``
     times the estimate.  Absent cells are zero; cells that are null or not
     finite are left out.
+
+    The cells stay on the executors, divided by row, and every executor gets the
+    vector ``x`` with one number per column.  ``u`` then arises where its rows
+    are used, and a step shuffles only sums per column.  With more than
+    ``COLUMNS_TO_BROADCAST`` columns, or a row too large for one task, the cells are
+    shuffled instead.
     """
     spark = m.sparkSession
     stored = cut_lineage(_finite_cells(m))
     # The vectors hold one row per distinct column (x) or row (u) of M, so
-    # their size is known before the loop: broadcast them when that bound
-    # is within the threshold and the cells are never shuffled.
+    # their size is known before the loop.
     dims = stored.agg(F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("fro"),
                       F.count_distinct("i").alias("rows"), F.count_distinct("j").alias("cols")).collect()[0]
     fro = dims["fro"]
@@ -333,11 +341,18 @@ def dominant_singular_value(m: DataFrame, *, tolerance: float = 1e-12,
         .select(F.col("j"), (F.lit(1.0) + (F.pmod(F.xxhash64("j"), F.lit(997)) / F.lit(997.0))).alias("x")))
     limit = broadcast_threshold(cells)
     wide = 32  # bytes per (index, value) row, with overhead
+    by_row = dims["cols"] <= COLUMNS_TO_BROADCAST and limit > 0 and _crowded_rows(cells) is None
+    if by_row:
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        cells = cells.repartition(parts, "i").sortWithinPartitions("i").persist(StorageLevel.MEMORY_AND_DISK)
 
     def side(df: DataFrame, rows: int) -> DataFrame:
         return F.broadcast(df) if 0 < rows * wide <= limit else df
 
     def step(x: DataFrame) -> DataFrame:
+        if by_row:
+            u = cells.join(F.broadcast(x), "j").groupBy("i").agg(F.sum(F.col("v") * F.col("x")).alias("u"))
+            return cells.join(u.hint("merge"), "i").groupBy("j").agg(F.sum(F.col("v") * F.col("u")).alias("x"))
         u = cells.join(side(x, dims["cols"]), "j").groupBy("i").agg(F.sum(F.col("v") * F.col("x")).alias("u"))
         return cells.join(side(u, dims["rows"]), "i").groupBy("j").agg(
             F.sum(F.col("v") * F.col("u")).alias("x"))
@@ -345,28 +360,32 @@ def dominant_singular_value(m: DataFrame, *, tolerance: float = 1e-12,
     sigma, last_change = 0.0, math.inf
     keeper = RoundKeeper()
     done = 0
-    while done < max_iterations:
-        batch = min(steps_per_checkpoint, max_iterations - done)
-        for _ in range(batch):
-            x = step(x)
-        state = keeper.keep(x)
-        done += batch
-        a = state.agg(F.sum(F.col("x") * F.col("x")).alias("a")).collect()[0]["a"] or 0.0
-        if a == 0.0:
-            sigma = 0.0
-            break
-        # From a vector of length one, each step grows it towards sigma^2 times.
-        estimate = a ** (0.25 / batch)
-        x = state.select("j", (F.col("x") / F.lit(a ** 0.5)).alias("x"))
-        change = abs(estimate - sigma)
-        shrinks = change / last_change if last_change else 0.0
-        sigma, last_change = estimate, change
-        # Near the rounding error the factor means nothing, but then the change itself is small enough.
-        if change <= tolerance * estimate or (
-                0 < shrinks < 0.1 and change * shrinks / (1 - shrinks) <= tolerance * estimate):
-            break
-    else:
-        raise RuntimeError(f"the singular value has not settled after {max_iterations} steps")
+    try:
+        while done < max_iterations:
+            batch = min(steps_per_checkpoint, max_iterations - done)
+            for _ in range(batch):
+                x = step(x)
+            state = keeper.keep(x)
+            done += batch
+            a = state.agg(F.sum(F.col("x") * F.col("x")).alias("a")).collect()[0]["a"] or 0.0
+            if a == 0.0:
+                sigma = 0.0
+                break
+            # From a vector of length one, each step grows it towards sigma^2 times.
+            estimate = a ** (0.25 / batch)
+            x = state.select("j", (F.col("x") / F.lit(a ** 0.5)).alias("x"))
+            change = abs(estimate - sigma)
+            shrinks = change / last_change if last_change else 0.0
+            sigma, last_change = estimate, change
+            # Near the rounding error the factor means nothing, but then the change itself is small enough.
+            if change <= tolerance * estimate or (
+                    0 < shrinks < 0.1 and change * shrinks / (1 - shrinks) <= tolerance * estimate):
+                break
+        else:
+            raise RuntimeError(f"the singular value has not settled after {max_iterations} steps")
+    finally:
+        if by_row:
+            cells.unpersist()
     return spark.createDataFrame([(float(sigma * fro),)], "sigma double")
 
 

@@ -38,6 +38,16 @@ def test_dominant_singular_value(spark):
     assert sigma == pytest.approx(want, rel=1e-6)
 
 
+def test_dominant_singular_value_is_the_same_when_the_cells_are_shuffled(spark, monkeypatch):
+    m = _entries(spark, [(i, (i * k) % 7, float(i - k)) for i in range(9) for k in range(1, 4)])
+    kept = lambda: set(spark.sparkContext._jsc.getPersistentRDDs())
+    before = kept()
+    want = M.dominant_singular_value(m).first()["sigma"]
+    assert kept() <= before
+    monkeypatch.setattr(M, "COLUMNS_TO_BROADCAST", 0)
+    assert M.dominant_singular_value(m).first()["sigma"] == pytest.approx(want, rel=1e-9)
+
+
 def test_sampled_matmul_is_exact_at_rate_one(spark):
     rng = np.random.default_rng(5)
     m = [(int(i), int(k), float(rng.integers(-3, 4))) for i in range(6) for k in range(5) if rng.random() < 0.6]
