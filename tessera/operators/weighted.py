bridge_edges: follow only some steps of a tree's walk to its end

Symptom: bridge_edges read, shuffled and rewrote every step of its walk round the spanning trees about 20 times to find how many steps follow each one, and scanned it once more after every time to see whether to go on.
Evidence: Event log of one run on 380,000 vertices and 1.05 million directed links (local session, 6 cores): 56.9 million rows read, 919 MB shuffled, 346 MB written, 269 CPU seconds, 295 stages. Half of the CPU time went to joining and writing the walk.
Fix: Steps are counted to the next of some stops, which the hash of a link picks, and only the stops are followed to the end. Links are joined by their two ids instead of a struct, and the write itself counts the steps that go on.
Effect: at 1 GB of input CPU 1880 -> 1143 s, shuffle 9.96 -> 5.89 GB, spill 0.00 -> 0.00 GB, read 8.49 -> 4.70 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 504 -> 159 MB; at 6 GB of input CPU 9556 -> 4333 s, shuffle 68.97 -> 39.16 GB, spill 3.44 -> 0.00 GB, read 51.95 -> 27.91 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 948 -> 772 MB; with hot keys, at 1 GB of input CPU 1688 -> 1415 s, shuffle 9.96 -> 5.89 GB, spill 0.00 -> 0.00 GB, read 8.49 -> 4.70 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 504 -> 159 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.joins import fits_broadcast
@@ -128,33 +128,60 @@ def spanning_forest(links: DataFrame) -> SpanningForest:
 # -- bridges ----------------------------------------------------------------------------
 
 
+#: One step of a walk in so many is a stop, on average.
+STEPS_PER_STOP = 8
+
+
+def _is_stop(src: str, dst: str) -> Column:
+    return F.pmod(F.xxhash64(src, dst), F.lit(STEPS_PER_STOP)) == 0
+
+
+def _followed(steps: DataFrame, to_stops: bool) -> DataFrame:
+    """``steps`` that each point to the next stop, or nowhere if the walk ends before; ``left`` is how many steps lead there.
+
+    Every join doubles how far a step sees.  Without ``to_stops`` all steps
+    are followed to the end of their walk.
+    """
+    passes = F.col("next_src").isNotNull() & (~_is_stop("next_src", "next_dst") if to_stops else F.lit(True))
+    ahead_of = lambda state: state.where(~_is_stop("src", "dst")) if to_stops else state
+    keeper, going = RoundKeeper(), Observation()
+    state = keeper.keep(steps.observe(going, F.count_if(passes).alias("steps")))
+    while going.get["steps"]:
+        ahead = ahead_of(state).toDF("next_src", "next_dst", "further_src", "further_dst", "more")
+        onward = lambda end: F.when(F.col("more").isNull(), F.col(f"next_{end}")).otherwise(F.col(f"further_{end}")).alias(f"next_{end}")
+        going = Observation()
+        state = keeper.keep(state.join(ahead, ["next_src", "next_dst"], "left")
+                            .select("src", "dst", onward("src"), onward("dst"), (F.col("left") + F.coalesce("more", F.lit(0))).alias("left"))
+                            .observe(going, F.count_if(passes).alias("steps")))
+    return state
+
+
 def _tour(tree: DataFrame, groups: DataFrame) -> DataFrame:
     """Walks round every tree: ``(src, dst, left)`` for both directions of each link.
 
     ``left`` is how many steps of the walk, which starts at the vertex that
     labels the group, follow.  From the link into a vertex the walk takes the
-    next link out of it in the order of ids.  Steps are counted by doubling
-    how far each link sees.
+    next link out of it in the order of ids.  Steps are first counted to the
+    next of some stops, which the hash of a link picks, and only the stops are
+    followed to the end, so most joins see a small part of the walk.
     """
     both = tree.select("a", "b").unionByName(tree.select(F.col("b").alias("a"), F.col("a").alias("b"))).toDF("src", "dst")
     low = F.min("dst")
     around = with_carry(in_slices(both, "src", "dst"), "src", {"lowest": low, "next": low},
                         earlier={"lowest": F.min("lowest")}, later={"next": F.min("next")})
     here = Window.partitionBy("src", SLICE)
-    last = F.col("following").isNull()
+    # The link that comes in from dst goes on to the next one; at the root, the last one ends the walk.
+    goes_on = F.col("following").isNotNull() | F.col("is_root").isNull()
     steps = (around.withColumn("following", F.coalesce(F.lead("dst").over(here.orderBy("dst")), "next"))
              .withColumn("first", F.coalesce("lowest", low.over(here)))
              .join(groups.where("vid = label").select(F.col("vid").alias("src"), F.lit(True).alias("is_root")), "src", "left")
-             # The link that comes in from dst goes on to the next one; at the root, the last one ends the walk.
-             .select(F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")).alias("step"),
-                     F.when(~last | F.col("is_root").isNull(), F.struct("src", F.coalesce("following", "first").alias("dst"))).alias("next")))
-    keeper = RoundKeeper()
-    state = keeper.keep(steps.withColumn("left", F.when(F.col("next").isNull(), 0).otherwise(1).cast("bigint")))
-    while not state.where("next is not null").isEmpty():
-        ahead = state.select(F.col("step").alias("next"), F.col("next").alias("further"), F.col("left").alias("more"))
-        state = keeper.keep(state.join(ahead, "next", "left").select(
-            "step", F.col("further").alias("next"), (F.col("left") + F.coalesce("more", F.lit(0))).alias("left")))
-    return state.select("step.src", "step.dst", "left")
+             .select(F.col("dst").alias("src"), F.col("src").alias("dst"), F.when(goes_on, F.col("src")).alias("next_src"),
+                     F.when(goes_on, F.coalesce("following", "first")).alias("next_dst"), goes_on.cast("bigint").alias("left")))
+    near = _followed(steps, to_stops=True)
+    stops = _followed(near.where(_is_stop("src", "dst")), to_stops=False)
+    rest = stops.select(F.col("src").alias("next_src"), F.col("dst").alias("next_dst"), F.col("left").alias("rest"))
+    return (near.join(rest, ["next_src", "next_dst"], "left")
+            .select("src", "dst", (F.col("left") + F.coalesce("rest", F.lit(0))).alias("left")))
 
 
 def bridge_edges(links: DataFrame) -> DataFrame:

@@ -105,6 +105,27 @@ def test_bridges_equal_removing_each_link(spark):
     assert len(got) == len(set(got)) and set(got) == want and len(want) > 10 and len(want) < len(pairs) - 10
 
 
+def test_bridges_follow_only_stops_to_the_end_of_a_long_walk(spark, monkeypatch):
+    sizes, keep = [], W.RoundKeeper.keep
+
+    def watched(keeper, df):
+        kept = keep(keeper, df)
+        if "left" in df.columns:
+            sizes.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(W.RoundKeeper, "keep", watched)
+    chain = frame(spark, [(k, k + 1, 1) for k in range(300)])
+    assert {tuple(r) for r in W.bridge_edges(chain).collect()} == {(k, k + 1, min(k + 1, 300 - k)) for k in range(300)}
+    assert sizes[0] == 600 and sizes[-1] < 150
+
+
+def test_bridges_of_odd_links(spark):
+    rows = [(None, 1, 1), (1, None, 1), (3, 3, 1), (4, 5, 1), (5, 4, 1), (4, 5, 1), (6, 7, None), (7, 8, 1), (8, 6, 1), (8, 9, 1)]
+    assert sorted(tuple(r) for r in W.bridge_edges(frame(spark, rows)).collect()) == [(4, 5, 1), (8, 9, 1)]
+    assert W.bridge_edges(frame(spark, rows[:3])).collect() == []
+
+
 def test_core_numbers_equal_peeling(spark):
     rows = made_up_links(4, links=240)
     near = defaultdict(set)
