@@ -21,7 +21,7 @@ counting a reading twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DoubleType, LongType, StructField, StructType, TimestampType)
 
@@ -116,18 +116,21 @@ def stream_hourly_mean_with_lateness(spark: SparkSession, source: str, checkpoin
               "open": BatchTable(f"{base}/open", READING_SCHEMA)}
     too_late = F.col("ingested_at") > F.col("recorded_at") + late_by
     last_delivery = utc_hour(F.col("recorded_at")) + F.expr("INTERVAL 1 hour") + late_by
+    newest_delivery = F.max(F.unix_micros("ingested_at")).alias("newest")
 
     def update(df: DataFrame, batch_id: int) -> None:
         # Tasks report on the whole state of ids as long as their plan holds it, so the batch is written first.
         with scratch_tables(spark):
-            df = cut_lineage(df)
+            written = Observation()
+            df = cut_lineage(df.observe(written, newest_delivery))
+            deliveries = [written.get["newest"]]
             tables["late"].write(df.where(too_late), batch_id)
             waiting = df.where(~too_late)
             held = tables["open"].latest(spark, before=batch_id)
             if held is not None:
                 waiting = waiting.unionByName(held)
-            deliveries = df.select("ingested_at").unionByName(waiting.select("ingested_at"))
-            newest = deliveries.agg(F.max(F.unix_micros("ingested_at"))).first()[0]
+                deliveries.append(held.agg(newest_delivery).first()["newest"])
+            newest = max((d for d in deliveries if d is not None), default=None)
             closed = F.unix_micros(last_delivery + late_by) <= F.lit(newest)
             tables["windows"].write(_hourly_means(waiting.where(closed)), batch_id)
             tables["open"].write(waiting.where(~closed), batch_id)

@@ -98,6 +98,34 @@ def test_hourly_means_leave_the_state_of_ids_out_of_their_plans(spark, tmp_path,
     assert lineages and not any("StateStore" in lineage for lineage in lineages)
 
 
+def test_hourly_means_read_a_batch_once_per_table(spark, tmp_path, monkeypatch):
+    read, cut = spark.sparkContext.accumulator(0), measurements.cut_lineage
+
+    def counted(df):
+        def seen(row):
+            read.add(1)
+            return row
+        return spark.createDataFrame(cut(df).rdd.map(seen), df.schema)
+
+    monkeypatch.setattr(measurements, "cut_lineage", counted)
+    _land(spark, str(tmp_path / "src"), DELIVERIES[0])
+    measurements.stream_hourly_mean_with_lateness(spark, str(tmp_path / "src"), str(tmp_path / "ck"), str(tmp_path / "out"))
+    assert read.value == 3 * len(DELIVERIES[0])
+
+
+def test_hourly_means_with_missing_and_older_delivery_times(spark, tmp_path):
+    # Made up: one delivery has no times at all, and the last one is older than the one before.
+    deliveries = [[_reading(1, 10, 1.0, 0, 1), _reading(2, 10, 3.0, 300, 1)], [(3, 10, 5.0, None, None), (4, None, None, T0, None)],
+                  [_reading(5, 10, 7.0, 290, 1)]]
+    source, ck, out = str(tmp_path / "src"), str(tmp_path / "ck"), str(tmp_path / "out")
+    for batch in deliveries:
+        _land(spark, source, batch)
+        tables = measurements.stream_hourly_mean_with_lateness(spark, source, ck, out)
+    rows = measurements.final_hourly_means(spark, tables).collect()
+    assert sorted((r.key, r.window_start.hour, r.readings, r.mean) for r in rows) == [(10, 0, 1, 1.0), (10, 4, 1, 7.0), (10, 5, 1, 3.0)]
+    assert tables["late"].read(spark).count() == 0
+
+
 @pytest.mark.parametrize("job", ["stream_mean_per_key", "stream_reporting_sessions"])
 def test_delivered_ids_are_kept_in_files_not_in_executor_memory(spark, tmp_path, monkeypatch, job):
     lineages, write = [], measurements.BatchTable.write
